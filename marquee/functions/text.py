@@ -48,7 +48,7 @@ def whole_number(c: Column | str, type_name: str = "bigint") -> Column:
 
 def parse_date(c: Column | str, fmt: str = "yyyy-MM-dd") -> Column:
     """Parse a date; NULL when blank or not a date."""
-    return F.try_to_date(_col(c), F.lit(fmt))
+    return F.try_to_date(_col(c), fmt)
 
 
 def decimal_share(c: Column | str) -> Column:
