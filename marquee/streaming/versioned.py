@@ -1,0 +1,83 @@
+"""A table kept as immutable, numbered Parquet versions, one per stream batch.
+
+Stream batch ``n`` writes version ``n`` into a folder of its own named
+``v<n>-<token>``; the version counts once Spark's job commit has left its
+``_SUCCESS`` marker. Readers take the newest committed version. A batch that
+is replayed after a failure finds its version already committed and skips
+the write, or -- if the earlier attempt died half-way -- writes a fresh
+folder computed from the same previous version, so every committed folder
+of one batch holds the same rows. Nothing is ever deleted or overwritten.
+"""
+
+from __future__ import annotations
+
+import re
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+_NAME = re.compile(r"^v(\d{12})-([0-9a-f]+)$")
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.path)
+        return jvm, p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def versions(self) -> list[tuple[int, str]]:
+        """Committed versions as ``(batch, folder)``, oldest first."""
+        jvm, root, fs = self._fs()
+        if not fs.exists(root):
+            return []
+        found: dict[int, str] = {}
+        for st in fs.listStatus(root):
+            name = st.getPath().getName()
+            m = _NAME.match(name)
+            if not (st.isDirectory() and m):
+                continue
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                n = int(m.group(1))
+                found.setdefault(n, f"{self.path}/{name}")
+        return sorted(found.items())
+
+    def latest(self, before: int | None = None) -> str | None:
+        """Folder of the newest committed version, optionally older than batch ``before``."""
+        vs = [(n, p) for n, p in self.versions() if before is None or n < before]
+        return vs[-1][1] if vs else None
+
+    def committed(self, batch: int) -> bool:
+        return any(n == batch for n, _ in self.versions())
+
+    def read(self, before: int | None = None, schema=None) -> DataFrame | None:
+        p = self.latest(before)
+        if p is None:
+            return None
+        r = self.spark.read
+        if schema is not None:
+            r = r.schema(schema)
+        return r.parquet(p)
+
+    def write(self, df: DataFrame, batch: int) -> str:
+        """Write version ``batch`` unless it is already committed; returns its folder."""
+        for n, p in self.versions():
+            if n == batch:
+                return p
+        target = f"{self.path}/v{batch:012d}-{uuid.uuid4().hex[:16]}"
+        df.write.mode("errorifexists").parquet(target)
+        return target
+
+
+def stream_source(spark: SparkSession, path: str) -> str:
+    """Path a file stream can watch: a folder as is, or a single landed file
+    through a glob that matches only it (file streams watch folders)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
