@@ -24,11 +24,18 @@ import urllib.request
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee import schemas
 
+# The fetch function and transports run on executors; ship this module's code
+# with the task so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 @dataclass(frozen=True)
 class Response:
