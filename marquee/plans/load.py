@@ -81,6 +81,18 @@ def ambiguous_titles(spark: SparkSession, root: str) -> DataFrame:
     return C.ambiguous_titles(read_table(spark, root, "movie_code"))
 
 
+def catalog_unmatched_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog title keys that do not load, with the reason: no code, several codes,
+    or several distinct catalog rows."""
+    return C.catalog_match_report(read_table(spark, root, "catalog_rows"), read_table(spark, root, "movie_code"))
+
+
+def chart_rejected_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct chart rows that do not become sales rows, each with its reason."""
+    _, rejected = C.sales_rows(read_table(spark, root, "chart_rows"), read_table(spark, root, "movie_master"))
+    return rejected
+
+
 def sales_load_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """New chart-derived sales rows whose movie and month are already stored."""
     accepted, _ = C.sales_rows(read_table(spark, root, "chart_rows"), read_table(spark, root, "movie_master"))
@@ -260,6 +272,38 @@ SALES_LOAD_CONFLICTS_SQL = _SALES_TYPED + """,
     FROM u JOIN s ON u.movie_id = s.movie_id AND u.m = s.month
 """
 
+CATALOG_UNMATCHED_TITLES_SQL = """
+    WITH cat AS (SELECT replace(movie_name, ' ', '') AS title_key, count(*) AS catalog_rows
+                 FROM (SELECT DISTINCT * FROM catalog_rows) c GROUP BY 1),
+    codes AS (SELECT replace(trim(movie_name, ' '), ' ', '') AS k, count(*) AS n FROM movie_code GROUP BY 1),
+    j AS (SELECT cat.title_key, CAST(coalesce(codes.n, 0) AS BIGINT) AS codes,
+                 CAST(cat.catalog_rows AS BIGINT) AS catalog_rows
+          FROM cat LEFT JOIN codes ON cat.title_key = codes.k)
+    SELECT title_key,
+           CASE WHEN codes = 0 THEN 'no_code' WHEN codes > 1 THEN 'several_codes'
+                ELSE 'several_catalog_rows' END AS reason,
+           codes, catalog_rows
+    FROM j WHERE codes <> 1 OR catalog_rows > 1
+"""
+
+CHART_REJECTED_ROWS_SQL = _SALES_TYPED + """,
+    r AS (SELECT *, CASE WHEN n = 0 THEN 'unmatched' WHEN n > 1 THEN 'ambiguous'
+                         WHEN sa IS NULL OR csa IS NULL OR ac IS NULL OR cac IS NULL OR sc IS NULL
+                              OR sgc IS NULL OR sh IS NULL THEN 'bad_number'
+                         WHEN sh < 0 OR sh > 100 THEN 'share_out_of_range'
+                         WHEN sc < 0 OR sgc < 0 THEN 'negative_count' END AS reason
+          FROM t)
+    SELECT month, rank, movie_name, release_date, sales_amount, sales_share, cumulative_sales_amount,
+           audience_count, cumulative_audience_count, screen_count, screening_count, main_nation,
+           nations, distributors, reason
+    FROM r WHERE reason IS NOT NULL
+    UNION ALL
+    SELECT month, rank, movie_name, release_date, sales_amount, sales_share, cumulative_sales_amount,
+           audience_count, cumulative_audience_count, screen_count, screening_count, main_nation,
+           nations, distributors, 'duplicate_key'
+    FROM kept WHERE (movie_id, m) NOT IN (SELECT (movie_id, m) FROM u)
+"""
+
 CONFORM_CHART_ROWS_SQL = f"""
     SELECT trim(month) AS month, {_num('rank', 'INTEGER')} AS rank, movie_name,
            replace(movie_name, ' ', '') AS title_key,

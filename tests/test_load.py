@@ -17,6 +17,8 @@ CASES = [
     (P.conform_chart_rows, P.CONFORM_CHART_ROWS_SQL, False),
     (P.chart_unmatched_titles, P.CHART_UNMATCHED_TITLES_SQL, True),
     (P.ambiguous_titles, P.AMBIGUOUS_TITLES_SQL, True),
+    (P.catalog_unmatched_titles, P.CATALOG_UNMATCHED_TITLES_SQL, False),
+    (P.chart_rejected_rows, P.CHART_REJECTED_ROWS_SQL, False),
 ]
 
 
