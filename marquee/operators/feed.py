@@ -48,19 +48,31 @@ def crawl_day_status(responses: DataFrame) -> DataFrame:
             .select(*_DAY_KEY, "status", "n_rows"))
 
 
-def feed_entries(responses: DataFrame) -> DataFrame:
-    """One row per list element of every 'ok' day, before any filtering, in list order."""
-    c = classified(responses).where(F.col("status") == FF.OK)
-    exploded = c.select(*_DAY_KEY, "fetched_at", F.posexplode("entries").alias("pos", "e"))
-    return (exploded.select(
-        *_DAY_KEY,
+def _exploded(responses: DataFrame) -> DataFrame:
+    """One row per list element of every 'ok' day (copies of a landed row included).
+
+    ``entries`` is NULL unless the day is 'ok', and the outer explode keeps
+    the filter on the generated position above the explode: a filter on the
+    status or an inferred non-empty-list filter would be pushed below the
+    parsing projection and parse each body again.
+    """
+    c = classified(responses)
+    e = c.select(*_DAY_KEY, "fetched_at", F.posexplode_outer("entries").alias("pos", "e"))
+    return e.where(F.col("pos").isNotNull()).select(
+        *_DAY_KEY, "fetched_at",
         (F.col("pos") + 1).cast("int").alias("position"),
         F.col("e.movieCd").alias("movie_cd"),
         F.col("e.movieNm").alias("movie_nm"),
         F.col("e.openDt").alias("open_dt"),
         F.col("e.rank").alias("rank"),
-        "fetched_at",
-    ).dropDuplicates([*_DAY_KEY, "position"]))
+    )
+
+
+def feed_entries(responses: DataFrame) -> DataFrame:
+    """One row per list element of every 'ok' day, before any filtering, in list order."""
+    return (_exploded(responses)
+            .select(*_DAY_KEY, "position", "movie_cd", "movie_nm", "open_dt", "rank", "fetched_at")
+            .dropDuplicates([*_DAY_KEY, "position"]))
 
 
 def kept_entries(entries: DataFrame) -> DataFrame:
@@ -69,15 +81,7 @@ def kept_entries(entries: DataFrame) -> DataFrame:
 
 
 def _entries_no_dedup(responses: DataFrame) -> DataFrame:
-    c = classified(responses).where(F.col("status") == FF.OK)
-    e = c.select(*_DAY_KEY, "fetched_at", F.posexplode("entries").alias("pos", "e"))
-    return e.select(
-        *_DAY_KEY, "fetched_at",
-        (F.col("pos") + 1).cast("int").alias("position"),
-        F.col("e.movieCd").alias("movie_cd"),
-        F.col("e.movieNm").alias("movie_nm"),
-        F.col("e.openDt").alias("open_dt"),
-    )
+    return _exploded(responses).drop("rank")
 
 
 def sighting_candidates(responses: DataFrame, start: str = schemas.COLLECT_START,
