@@ -140,24 +140,39 @@ def genre_list(sales: DataFrame, master: DataFrame, start: str = START,
 # --------------------------------------------------------------------------- aggregates
 
 
+def monthly_from_rows(rows: DataFrame) -> DataFrame:
+    """Audience per month of joined rows."""
+    return (rows.groupBy("month")
+            .agg(F.sum("audience_count").cast("bigint").alias("audience_count"))
+            .orderBy("month"))
+
+
 def monthly_audience(sales: DataFrame, master: DataFrame, months: Sequence[str] | None = None,
                      genres: Sequence[str] | None = None, start: str = START,
                      end: str = END) -> DataFrame:
     """Audience per month; months without rows are absent."""
-    rows = joined_rows(sales, master, months, genres, start, end)
-    return (rows.groupBy("month")
-            .agg(F.sum("audience_count").cast("bigint").alias("audience_count"))
-            .orderBy("month"))
+    return monthly_from_rows(joined_rows(sales, master, months, genres, start, end))
 
 
-def _by_nation(sales: DataFrame, master: DataFrame, measure: str, months, genres,
-               start: str, end: str) -> DataFrame:
-    totals = per_movie_totals(sales, master, months, genres, start, end)
+def nation_from_totals(totals: DataFrame, measure: str) -> DataFrame:
+    """``measure`` per nation group, in display order, from rows carrying ``main_nation``."""
     out = (totals.groupBy(nation_group().alias("nation_group"))
            .agg(F.sum(measure).cast("bigint").alias(measure)))
     return out.orderBy(category_position("nation_group", schemas.NATION_ORDER))
 
 
+def totals_from_rows(rows: DataFrame) -> DataFrame:
+    """Joined rows summed per movie, keeping the movie's master attributes."""
+    return (rows.groupBy("movie_id", "genre_production_status", "main_nation")
+            .agg(F.sum("sales_amount").alias("sales_amount"),
+                 F.sum("audience_count").alias("audience_count")))
+
+
+def _by_nation(sales: DataFrame, master: DataFrame, measure: str, months, genres,
+               start: str, end: str) -> DataFrame:
+    return nation_from_totals(per_movie_totals(sales, master, months, genres, start, end), measure)
+
+
 def nation_audience(sales: DataFrame, master: DataFrame, months: Sequence[str] | None = None,
                     genres: Sequence[str] | None = None, start: str = START,
                     end: str = END) -> DataFrame:
@@ -182,8 +197,12 @@ def genre_sales(sales: DataFrame, master: DataFrame, months: Sequence[str] | Non
     genres are kept, so a movie's other genres disappear; movies without
     genres drop out.
     """
+    return genre_sales_from_totals(per_movie_totals(sales, master, months, None, start, end), genres)
+
+
+def genre_sales_from_totals(totals: DataFrame, genres: Sequence[str] | None = None) -> DataFrame:
+    """Per-genre sales from rows carrying ``genre_production_status`` and ``sales_amount``."""
     selected = clean_values(genres)
-    totals = per_movie_totals(sales, master, months, None, start, end)
     g = genre_array()
     if selected:
         g = F.filter(g, lambda x: x.isin(selected))
@@ -224,19 +243,9 @@ def sales_by_distributor(sales: DataFrame, master: DataFrame, distribution: Data
 # --------------------------------------------------------------------------- detail and KPIs
 
 
-def movie_month_detail(sales: DataFrame, master: DataFrame, months: Sequence[str] | None = None,
-                       genres: Sequence[str] | None = None, start: str = START,
-                       end: str = END, ordered: bool = True,
-                       require_genre: bool = False) -> DataFrame:
-    """One labelled row per joined sales row, for the scatter chart and the KPIs.
-
-    Blank titles, nations and genres get display labels; measures are bigint
-    with NULL as 0. ``raw_name`` (master's untrimmed title) is kept for tie
-    breaking by callers and dropped from the ordered output.
-    """
-    rows = (joined_rows(sales, master, months, genres, start, end, require_genre)
-            .where(F.trim("month") != ""))
-    detail = rows.select(
+def detail_from_rows(rows: DataFrame) -> DataFrame:
+    """Labelled detail rows (unordered) from joined rows; keeps ``raw_name`` for tie breaking."""
+    return rows.where(F.trim("month") != "").select(
         "month",
         "movie_id",
         label_blank("movie_name", schemas.LABEL_UNTITLED).alias("movie_name"),
@@ -247,13 +256,28 @@ def movie_month_detail(sales: DataFrame, master: DataFrame, months: Sequence[str
         label_blank(genre_text(), schemas.LABEL_UNCLASSIFIED).alias("genre"),
         F.col("movie_name").alias("raw_name"),
     )
-    if not ordered:
-        return detail
-    return (detail.orderBy("month", F.desc("audience_count"), F.asc_nulls_last("raw_name"),
-                           "movie_id")
+
+
+def order_detail(detail: DataFrame) -> DataFrame:
+    """Detail in display order: month, audience descending, raw title, movie_id."""
+    return (detail.orderBy("month", F.desc("audience_count"), F.asc_nulls_last("raw_name"), "movie_id")
             .drop("raw_name"))
 
 
+def movie_month_detail(sales: DataFrame, master: DataFrame, months: Sequence[str] | None = None,
+                       genres: Sequence[str] | None = None, start: str = START,
+                       end: str = END, ordered: bool = True,
+                       require_genre: bool = False) -> DataFrame:
+    """One labelled row per joined sales row, for the scatter chart and the KPIs.
+
+    Blank titles, nations and genres get display labels; measures are bigint
+    with NULL as 0. Unordered output keeps ``raw_name`` (master's untrimmed
+    title) for tie breaking by callers.
+    """
+    detail = detail_from_rows(joined_rows(sales, master, months, genres, start, end, require_genre))
+    return order_detail(detail) if ordered else detail
+
+
 def kpis(detail: DataFrame) -> DataFrame:
     """The four headline figures over detail rows (built with ``ordered=False``).
 

@@ -12,8 +12,7 @@ The render returns one long table so a client fetches a single result:
 * ``scatter``: ``label`` display nation, ``movie_id``, ``month``, ``x`` screens,
   ``y`` audience in units of 10^4.
 
-Every section is built from the same filtered rows; the repeated join and
-its shuffles are identical sub-plans, which Spark computes once and reuses.
+Every section is built from the same filtered, joined rows, computed once.
 """
 
 from __future__ import annotations
@@ -25,6 +24,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.text import clean_values
 from marquee.operators import reports as R
+from marquee.session import work_dir
 from marquee.sources.tables import read_table
 
 COLUMNS = ("section", "label", "movie_id", "month", "x", "y", "text")
@@ -43,39 +43,50 @@ def _rows(df: DataFrame, section: str, label: Column | None = None, movie_id: Co
                      s(month).alias("month"), d(x).alias("x"), d(y).alias("y"), s(text).alias("text"))
 
 
+def _kpi_rows(k: DataFrame) -> DataFrame:
+    """The one-row KPI result as four (name, value, text) rows, from a single aggregation."""
+    def item(name: str, value: Column | None, text: Column | None) -> Column:
+        return F.struct(F.lit(name).alias("name"),
+                        (value if value is not None else F.lit(None)).cast("double").alias("value"),
+                        (text if text is not None else F.lit(None)).cast("string").alias("text"))
+
+    return k.select(F.inline(F.array(
+        item("total_audience", F.col("total_audience"), None),
+        item("movie_count", F.col("movie_count"), None),
+        item("avg_sales", F.col("avg_sales"), None),
+        item("top_movie", None, F.col("top_movie")),
+    )))
+
+
 def render_dashboard(sales: DataFrame, master: DataFrame, months: Sequence[str] | None = None,
                      genres: Sequence[str] | None = None, all_genres: bool = False) -> DataFrame:
     """Everything one dashboard page shows for a month and genre selection.
 
     ``all_genres`` selects every offered genre (the page's default), which
-    keeps exactly the movies that have a genre.
+    keeps exactly the movies that have a genre. The selected rows are joined
+    once and checkpointed to the session's checkpoint folder; every section
+    reads that copy, so the scan and join run once per render and a lost
+    executor does not replay them.
     """
-    months = clean_values(months)
-    genres = clean_values(genres)
-    m = master.where(F.size(R.genre_array()) > 0) if all_genres else master
+    rows = R.joined_rows(sales, master, clean_values(months), clean_values(genres),
+                         require_genre=all_genres)
+    base = rows.checkpoint(eager=True)
+    totals = R.totals_from_rows(base)
+    nation_aud = R.nation_from_totals(totals, "audience_count")
+    detail = R.detail_from_rows(base)
+    k = R.kpis(detail)
     parts = [
         _rows(R.month_list(sales), "month_option", label=F.col("month")),
         _rows(R.genre_list(sales, master), "genre_option", label=F.col("genre")),
-        _rows(R.monthly_audience(sales, m, months, genres), "monthly_audience",
-              label=F.col("month"), x=F.col("audience_count")),
-    ]
-    nation_aud = R.nation_audience(sales, m, months, genres)
-    parts += [
+        _rows(R.monthly_from_rows(base), "monthly_audience", label=F.col("month"), x=F.col("audience_count")),
         _rows(nation_aud, "nation_audience", label=F.col("nation_group"), x=F.col("audience_count")),
         _rows(R.nation_audience_share(nation_aud), "nation_share", label=F.col("nation_group"),
               x=F.col("audience_count"), y=F.col("share_pct")),
-        _rows(R.nation_sales(sales, m, months, genres), "nation_sales",
+        _rows(R.nation_from_totals(totals, "sales_amount"), "nation_sales",
               label=F.col("nation_group"), x=F.col("sales_amount")),
-        _rows(R.genre_sales(sales, m, months, genres), "genre_sales",
+        _rows(R.genre_sales_from_totals(totals, genres), "genre_sales",
               label=F.col("genre"), x=F.col("sales_amount")),
-    ]
-    detail = R.movie_month_detail(sales, m, months, genres, ordered=False)
-    k = R.kpis(detail)
-    parts += [
-        _rows(k, "kpi", label=F.lit("total_audience"), x=F.col("total_audience")),
-        _rows(k, "kpi", label=F.lit("movie_count"), x=F.col("movie_count")),
-        _rows(k, "kpi", label=F.lit("avg_sales"), x=F.col("avg_sales")),
-        _rows(k, "kpi", label=F.lit("top_movie"), text=F.col("top_movie")),
+        _rows(_kpi_rows(k), "kpi", label=F.col("name"), x=F.col("value"), text=F.col("text")),
         _rows(R.screen_audience_points(detail), "scatter", label=F.col("main_nation"),
               movie_id=F.col("movie_id"), month=F.col("month"), x=F.col("screen_count"),
               y=F.col("audience_10k")),
@@ -88,6 +99,7 @@ def render_dashboard(sales: DataFrame, master: DataFrame, months: Sequence[str]
 
 def dashboard_render(spark: SparkSession, root: str) -> DataFrame:
     """The default page: every month, every offered genre selected."""
+    work_dir(spark)  # make sure the session has a checkpoint folder
     sales = read_table(spark, root, "movie_sales")
     master = read_table(spark, root, "movie_master")
     return render_dashboard(sales, master, all_genres=True)
