@@ -19,7 +19,7 @@ from marquee import schemas
 from marquee.operators import conform as C
 from marquee.operators import integrity as I
 from marquee.operators import registry as OR
-from marquee.session import run_dir
+from marquee.session import run_dir, work_dir
 from marquee.sources.tables import (
     CheckFailed,
     append_checked,
@@ -108,8 +108,12 @@ def checked_append(spark: SparkSession, warehouse: str, name: str, new_rows: Dat
     after checking keys, references, ranges, NOT NULL and lengths over the
     stored rows plus the new ones. Raises ``CheckFailed`` and writes nothing
     when any rule breaks. Returns the stored table after the append.
+
+    The new rows are computed once and checkpointed to the session's
+    checkpoint folder; the check and the append both read that copy.
     """
-    stamped = to_stored(new_rows, name, now, LOADER)
+    work_dir(spark)
+    stamped = to_stored(new_rows, name, now, LOADER).checkpoint(eager=True)
     stored = read_table(spark, warehouse, name)
     combined = stored.unionByName(stamped)
     tables = {name: combined}
