@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from marquee import schemas
 from marquee.functions import feed as FF
+from marquee.session import work_dir
 
 _DAY_KEY = ("crawl_id", "target_date")
 
@@ -188,3 +189,42 @@ def crawl_day_status_with_time(responses: DataFrame) -> DataFrame:
     return (classified(responses)
             .select(*_DAY_KEY, "fetched_at", "status", "n_rows")
             .dropDuplicates(list(_DAY_KEY)))
+
+
+def daily_feed_sales(responses: DataFrame) -> DataFrame:
+    """Per day and movie code, the feed's own figures from the newest successful fetch.
+
+    For each ``target_date`` the 'ok' fetch with the latest ``fetched_at``
+    (then the larger crawl) is the day's answer; its kept entries give one
+    row per code (the smaller list position if a code is listed twice) with
+    rank, title, sales and audience as whole numbers (NULL when not a number).
+
+    The bodies are parsed once into narrow entry rows, which are
+    checkpointed; the day-level choice and the per-code pick both read that
+    copy instead of parsing every body twice.
+    """
+    work_dir(responses.sparkSession)
+    c = classified(responses)
+    rows = (c.select(*_DAY_KEY, "fetched_at", "status",
+                     F.posexplode_outer("entries").alias("pos", "e"))
+            .select(*_DAY_KEY, "fetched_at", "status", "pos",
+                    F.col("e.movieCd").alias("movie_cd"), F.col("e.movieNm").alias("movie_nm"),
+                    F.col("e.rank").alias("rank"), F.col("e.salesAmt").alias("sales_amt"),
+                    F.col("e.audiCnt").alias("audi_cnt"))
+            .checkpoint(eager=True))
+    newest = (rows.groupBy("target_date")
+              .agg(F.max(F.when(F.col("status") == FF.OK, F.struct("fetched_at", "crawl_id"))).alias("n"))
+              .where(F.col("n").isNotNull())
+              .select(F.col("target_date").alias("_day"), F.col("n.fetched_at").alias("_at"),
+                      F.col("n.crawl_id").alias("_crawl")))
+    kept = kept_entries(rows.where(F.col("pos").isNotNull()))
+    chosen = kept.join(newest, (F.col("target_date") == F.col("_day")) & (F.col("fetched_at") == F.col("_at"))
+                       & (F.col("crawl_id") == F.col("_crawl")), "left_semi")
+    best = F.min(F.struct("pos", "movie_nm", "rank", "sales_amt", "audi_cnt")).alias("b")
+    return (chosen.groupBy("target_date", "movie_cd").agg(best)
+            .select("target_date", "movie_cd",
+                    F.col("b.movie_nm").alias("movie_nm"),
+                    F.col("b.rank").try_cast("int").alias("rank"),
+                    F.col("b.sales_amt").try_cast("bigint").alias("sales_amount"),
+                    F.col("b.audi_cnt").try_cast("bigint").alias("audience_count"))
+            .orderBy("target_date", "rank", "movie_cd"))

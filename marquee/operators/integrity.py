@@ -83,6 +83,29 @@ def validate_tables(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).select(*VIOLATION_COLUMNS)
 
 
+def append_violations(name: str, stored: DataFrame, new: DataFrame,
+                      parents: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Violations an append of ``new`` to ``stored`` would add.
+
+    Stored rows already met the rules when they were appended, so only the
+    new rows are checked: their range, NOT NULL and length rules, their
+    references, and their keys -- repeated among themselves or already
+    stored. Only key columns of the stored table are read, so the cost
+    follows the size of the append, not of the table.
+    """
+    keys = list(schemas.PRIMARY_KEYS[name])
+    within = primary_key_violations(name, new)
+    clash = (new.select(*keys).distinct()
+             .join(stored.select(*keys).distinct(), keys, "left_semi")
+             .select(F.lit(name).alias("table_name"), F.lit("primary_key").alias("rule"),
+                     F.col("movie_id"), _other_key(name).alias("other_key")))
+    parts = [within, clash, row_rule_violations(name, new)]
+    parent = schemas.FOREIGN_KEYS.get(name)
+    if parent and parents and parent in parents:
+        parts.append(foreign_key_violations(name, new, parents[parent]))
+    return reduce(DataFrame.unionByName, parts).select(*VIOLATION_COLUMNS).distinct()
+
+
 def load_join_audit(master: DataFrame, distribution: DataFrame, production: DataFrame,
                     sales: DataFrame) -> DataFrame:
     """The three join counts run beside a load.

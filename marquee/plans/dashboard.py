@@ -70,6 +70,7 @@ def render_dashboard(sales: DataFrame, master: DataFrame, months: Sequence[str]
     """
     rows = R.joined_rows(sales, master, clean_values(months), clean_values(genres),
                          require_genre=all_genres)
+    work_dir(sales.sparkSession)
     base = rows.checkpoint(eager=True)
     totals = R.totals_from_rows(base)
     nation_aud = R.nation_from_totals(totals, "audience_count")
@@ -99,7 +100,6 @@ def render_dashboard(sales: DataFrame, master: DataFrame, months: Sequence[str]
 
 def dashboard_render(spark: SparkSession, root: str) -> DataFrame:
     """The default page: every month, every offered genre selected."""
-    work_dir(spark)  # make sure the session has a checkpoint folder
     sales = read_table(spark, root, "movie_sales")
     master = read_table(spark, root, "movie_master")
     return render_dashboard(sales, master, all_genres=True)

@@ -42,6 +42,11 @@ def feed_gap_days(spark: SparkSession, root: str) -> DataFrame:
     return OF.feed_gap_days(spark, _responses(spark, root))
 
 
+def daily_feed_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Daily audience and sales per movie from the newest successful fetch of each day."""
+    return OF.daily_feed_sales(_responses(spark, root))
+
+
 def export_registry(registry: DataFrame, path: str, single_file: bool = False) -> int:
     """Write the registry CSV (header, byte-order mark, CRLF) sorted by code,
     replacing earlier output; returns the number of movies written.
@@ -147,3 +152,30 @@ FEED_GAP_DAYS_SQL = f"""
     WHERE coalesce(agg.ok_fetches, 0) = 0
     ORDER BY days.target_date
 """
+
+DAILY_FEED_SALES_SQL = f"""
+    WITH c AS ({_CLASSIFIED}),
+    newest AS (SELECT target_date, max({{'f': fetched_at, 'c': crawl_id}}) AS n FROM c
+               WHERE status = 'ok' GROUP BY target_date),
+    ok AS (SELECT c.crawl_id, c.target_date, c.vb,
+                  CASE WHEN json_type(c.vb, '$.boxOfficeResult.dailyBoxOfficeList') = 'ARRAY'
+                       THEN json_array_length(c.vb, '$.boxOfficeResult.dailyBoxOfficeList') ELSE 0 END AS len
+           FROM c JOIN newest ON c.target_date = newest.target_date
+                              AND c.fetched_at = newest.n.f AND c.crawl_id = newest.n.c
+           WHERE c.status = 'ok'),
+    p AS (SELECT target_date, vb, unnest(range(0, CAST(len AS BIGINT))) AS i FROM ok),
+    e AS (SELECT target_date, i,
+                 json_extract_string(vb, '$.boxOfficeResult.dailyBoxOfficeList[' || i || '].movieCd') AS movie_cd,
+                 json_extract_string(vb, '$.boxOfficeResult.dailyBoxOfficeList[' || i || '].movieNm') AS movie_nm,
+                 json_extract_string(vb, '$.boxOfficeResult.dailyBoxOfficeList[' || i || '].rank') AS rank,
+                 json_extract_string(vb, '$.boxOfficeResult.dailyBoxOfficeList[' || i || '].salesAmt') AS sa,
+                 json_extract_string(vb, '$.boxOfficeResult.dailyBoxOfficeList[' || i || '].audiCnt') AS ac
+          FROM p),
+    k AS (SELECT *, row_number() OVER (PARTITION BY target_date, movie_cd ORDER BY i) AS rn FROM e
+          WHERE length(movie_cd) > 0 AND length(movie_nm) > 0)
+    SELECT target_date, movie_cd, movie_nm,
+           CASE WHEN regexp_full_match(trim(rank), '[+-]?[0-9]+') THEN TRY_CAST(trim(rank) AS INTEGER) END AS rank,
+           CASE WHEN regexp_full_match(trim(sa), '[+-]?[0-9]+') THEN TRY_CAST(trim(sa) AS BIGINT) END AS sales_amount,
+           CASE WHEN regexp_full_match(trim(ac), '[+-]?[0-9]+') THEN TRY_CAST(trim(ac) AS BIGINT) END AS audience_count
+    FROM k WHERE rn = 1
+"""

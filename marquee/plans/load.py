@@ -103,23 +103,27 @@ def sales_load_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def checked_append(spark: SparkSession, warehouse: str, name: str, new_rows: DataFrame,
-                   now: dt.datetime | None = None, parents: tuple[str, ...] = ()) -> DataFrame:
+                   now: dt.datetime | None = None, parents: tuple[str, ...] = (),
+                   full_check: bool = False) -> DataFrame:
     """Append ``new_rows`` to table ``name`` in ``warehouse`` with audit columns,
-    after checking keys, references, ranges, NOT NULL and lengths over the
-    stored rows plus the new ones. Raises ``CheckFailed`` and writes nothing
-    when any rule breaks. Returns the stored table after the append.
+    after checking keys, references, ranges, NOT NULL and lengths of the
+    stored plus new rows. Raises ``CheckFailed`` and writes nothing when any
+    rule breaks. Returns the stored table after the append.
 
+    By default only what the append adds is checked (the stored rows passed
+    when they were appended); ``full_check`` re-validates the whole table.
     The new rows are computed once and checkpointed to the session's
     checkpoint folder; the check and the append both read that copy.
     """
     work_dir(spark)
     stamped = to_stored(new_rows, name, now, LOADER).checkpoint(eager=True)
     stored = read_table(spark, warehouse, name)
-    combined = stored.unionByName(stamped)
-    tables = {name: combined}
-    for p in parents:
-        tables[p] = read_table(spark, warehouse, p)
-    violations = I.validate_tables(tables).where(F.col("table_name") == name)
+    parent_tables = {p: read_table(spark, warehouse, p) for p in parents}
+    if full_check:
+        tables = {name: stored.unionByName(stamped), **parent_tables}
+        violations = I.validate_tables(tables).where(F.col("table_name") == name)
+    else:
+        violations = I.append_violations(name, stored, stamped, parent_tables)
     append_checked(stamped, table_path(warehouse, name), violations,
                    partition_by="month" if name == "movie_sales" else None)
     return read_table(spark, warehouse, name)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from marquee import schemas
 from marquee.operators import feed as OF
@@ -25,25 +26,36 @@ def read_feed_stream(spark: SparkSession, source: str, files_per_batch: int | No
     return r.parquet(stream_source(spark, source))
 
 
-def run_crawl_status_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
-                            files_per_batch: int | None = None) -> DataFrame:
-    """Process every response available under ``source`` into the day-status table.
+def _trigger(processing_time: str | None) -> dict:
+    return {"processingTime": processing_time} if processing_time else {"availableNow": True}
+
+
+def start_crawl_status_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
+                              files_per_batch: int | None = None,
+                              processing_time: str | None = None) -> StreamingQuery:
+    """Start maintaining the day-status table from responses landing under ``source``.
 
     Each (crawl, day) is classified where it is read and deduplicated by the
     stream's state, so a row landed twice neither adds a row nor changes a
     count. The Parquet sink commits each batch exactly once, also across
-    restarts. Returns the table as stored.
+    restarts. With ``processing_time`` (e.g. ``"10 minutes"``) the query keeps
+    running; without it, it processes what is available and stops.
     """
     stream = read_feed_stream(spark, source, files_per_batch)
     status = (OF.classified(stream)
               .select("crawl_id", "target_date", "status", "n_rows")
               .dropDuplicates(["crawl_id", "target_date"]))
-    q = (status.writeStream.format("parquet")
-         .option("checkpointLocation", checkpoint)
-         .outputMode("append")
-         .trigger(availableNow=True)
-         .start(table))
-    q.awaitTermination()
+    return (status.writeStream.format("parquet")
+            .option("checkpointLocation", checkpoint)
+            .outputMode("append")
+            .trigger(**_trigger(processing_time))
+            .start(table))
+
+
+def run_crawl_status_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
+                            files_per_batch: int | None = None) -> DataFrame:
+    """Process every response available under ``source``; returns the table as stored."""
+    start_crawl_status_stream(spark, source, table, checkpoint, files_per_batch).awaitTermination()
     return spark.read.parquet(table).select("crawl_id", "target_date", "status", "n_rows")
 
 
@@ -68,30 +80,34 @@ def _merge_sightings(spark: SparkSession, table: VersionedTable):
     return merge
 
 
-def run_first_sightings_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
-                               files_per_batch: int | None = None) -> DataFrame:
-    """Keep the registry of first sightings current from responses under ``source``.
+def start_first_sightings_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
+                                 files_per_batch: int | None = None,
+                                 processing_time: str | None = None) -> StreamingQuery:
+    """Start keeping the registry of first sightings current from responses under ``source``.
 
     The stream keeps, per code, the smallest (day, position, fetch time,
     crawl) sighting in its state store; each batch emits the codes it
     touched with their current best sighting, and those codes are replaced
     in the registry table. A later-arriving but earlier sighting therefore
-    replaces the stored one; arrival order never decides. Returns the
-    newest registry version.
+    replaces the stored one; arrival order never decides.
     """
     stream = read_feed_stream(spark, source, files_per_batch)
     best = (OF.sighting_candidates(stream)
             .groupBy("movie_cd")
             .agg(F.min(F.struct("target_date", "position", "fetched_at", "crawl_id",
                                 "movie_nm", "open_dt")).alias("b")))
-    vt = VersionedTable(spark, table)
-    q = (best.writeStream.outputMode("update")
-         .option("checkpointLocation", checkpoint)
-         .foreachBatch(_merge_sightings(spark, vt))
-         .trigger(availableNow=True)
-         .start())
-    q.awaitTermination()
-    out = vt.read()
+    return (best.writeStream.outputMode("update")
+            .option("checkpointLocation", checkpoint)
+            .foreachBatch(_merge_sightings(spark, VersionedTable(spark, table)))
+            .trigger(**_trigger(processing_time))
+            .start())
+
+
+def run_first_sightings_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
+                               files_per_batch: int | None = None) -> DataFrame:
+    """Process every response available under ``source``; returns the newest registry."""
+    start_first_sightings_stream(spark, source, table, checkpoint, files_per_batch).awaitTermination()
+    out = VersionedTable(spark, table).read()
     if out is None:
         return spark.createDataFrame([], ", ".join(f"{c} string" for c in REGISTRY_COLUMNS))
     return out.select(*REGISTRY_COLUMNS)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from marquee import schemas
 from marquee.operators import registry as OR
@@ -41,12 +42,14 @@ def _apply(base: DataFrame, state: VersionedTable, refused: VersionedTable):
     return apply
 
 
-def run_code_upsert_stream(spark: SparkSession, movie_code: DataFrame, source: str, table: str,
-                           checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
-    """Apply registry batches landing under ``source`` to ``movie_code``.
+def start_code_upsert_stream(spark: SparkSession, movie_code: DataFrame, source: str, table: str,
+                             checkpoint: str, files_per_batch: int | None = None,
+                             processing_time: str | None = None) -> StreamingQuery:
+    """Start applying registry batches landing under ``source`` to ``movie_code``.
 
     The code table's versions live under ``table``/state and refused batches
-    under ``table``/refused. Returns the newest code table.
+    under ``table``/refused. With ``processing_time`` the query keeps running;
+    without it, it processes what is available and stops.
     """
     r = spark.readStream.schema(schemas.REGISTRY_ROWS)
     if files_per_batch:
@@ -54,13 +57,19 @@ def run_code_upsert_stream(spark: SparkSession, movie_code: DataFrame, source: s
     stream = r.parquet(stream_source(spark, source))
     state = VersionedTable(spark, f"{table}/state")
     refused = VersionedTable(spark, f"{table}/refused")
-    q = (stream.writeStream
-         .option("checkpointLocation", checkpoint)
-         .foreachBatch(_apply(movie_code, state, refused))
-         .trigger(availableNow=True)
-         .start())
-    q.awaitTermination()
-    cur = state.read(schema=STATE_SCHEMA)
+    trigger = {"processingTime": processing_time} if processing_time else {"availableNow": True}
+    return (stream.writeStream
+            .option("checkpointLocation", checkpoint)
+            .foreachBatch(_apply(movie_code, state, refused))
+            .trigger(**trigger)
+            .start())
+
+
+def run_code_upsert_stream(spark: SparkSession, movie_code: DataFrame, source: str, table: str,
+                           checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
+    """Apply every batch available under ``source``; returns the newest code table."""
+    start_code_upsert_stream(spark, movie_code, source, table, checkpoint, files_per_batch).awaitTermination()
+    cur = VersionedTable(spark, f"{table}/state").read(schema=STATE_SCHEMA)
     return OR.code_table(cur if cur is not None else OR.initial_state(movie_code))
 
 

@@ -79,3 +79,12 @@ def test_append_is_refused_when_a_rule_breaks(spark, tmp_path):
     orphan = spark.createDataFrame([("M2", "x")], "movie_id string, movie_name string")
     with pytest.raises(CheckFailed):
         checked_append(spark, wh, "movie_master", orphan, parents=("movie_code",))
+    again = spark.createDataFrame([("M1", "c", None)], "movie_id string, movie_name string, release_date date")
+    for full in (False, True):
+        with pytest.raises(CheckFailed):
+            checked_append(spark, wh, "movie_code", again, full_check=full)
+    ok_master = spark.createDataFrame([("M1", "a", 1800)], "movie_id string, movie_name string, production_year smallint")
+    checked_append(spark, wh, "movie_master", ok_master, parents=("movie_code",))
+    bad_year = spark.createDataFrame([("M1", "a", 2101)], "movie_id string, movie_name string, production_year smallint")
+    with pytest.raises(CheckFailed):
+        checked_append(spark, wh, "movie_production", bad_year, parents=("movie_master",))

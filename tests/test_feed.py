@@ -15,6 +15,7 @@ CASES = [
     (P.feed_entries, P.FEED_ENTRIES_SQL, False),
     (P.crawl_run_summary, P.CRAWL_RUN_SUMMARY_SQL, False),
     (P.feed_gap_days, P.FEED_GAP_DAYS_SQL, True),
+    (P.daily_feed_sales, P.DAILY_FEED_SALES_SQL, False),
 ]
 
 
