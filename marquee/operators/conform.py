@@ -267,3 +267,22 @@ def sales_load_conflicts(new_sales: DataFrame, movie_sales: DataFrame) -> DataFr
     return (new.join(stored, ["movie_id", "month"], "inner")
             .select("movie_id", "month", "stored_sales_amount", "new_sales_amount",
                     "stored_audience_count", "new_audience_count"))
+
+
+def movie_chart_runs(chart_rows: DataFrame, movie_master: DataFrame) -> DataFrame:
+    """Per master movie tied to chart rows: first and last charting month, months
+    charted, best rank and the number of distinct chart rows.
+
+    Chart rows tie to a movie as in the distribution and sales loads; months
+    are compared stripped of whitespace.
+    """
+    c = chart_rows.distinct().select(
+        "movie_name", strip_ws("month").alias("m"), whole_number("rank", "int").alias("r"))
+    matched = chart_with_match(c, movie_master).where(F.col("n") == 1)
+    return (matched.groupBy("movie_id")
+            .agg(F.first("master_name").alias("movie_name"),
+                 F.min("m").alias("first_month"), F.max("m").alias("last_month"),
+                 F.count_distinct("m").alias("months_charted"),
+                 F.min("r").alias("best_rank"),
+                 F.count(F.lit(1)).alias("chart_rows"))
+            .orderBy("movie_id"))

@@ -240,6 +240,30 @@ def sales_by_distributor(sales: DataFrame, master: DataFrame, distribution: Data
             .orderBy(F.desc("sales_amount"), "distributor"))
 
 
+def distributor_monthly_share(sales: DataFrame, master: DataFrame, distribution: DataFrame,
+                              start: str = START, end: str = END) -> DataFrame:
+    """Per month and distributor: sales of the distributor's movies and their share
+    of the month's joined sales.
+
+    A movie counts in full for each of its distributors, so shares within a
+    month need not add up to 100. The month total counts each joined row once.
+    """
+    rows = joined_rows(sales, master, None, None, start, end).select("movie_id", "month", "sales_amount")
+    per_movie_month = rows.groupBy("movie_id", "month").agg(F.sum("sales_amount").alias("sales_amount"))
+    month_total = rows.groupBy("month").agg(F.sum("sales_amount").alias("month_sales"))
+    d = distribution.select("movie_id", "distributor")
+    by_dist = (per_movie_month.join(d, "movie_id", "inner")
+               .groupBy("month", "distributor")
+               .agg(F.sum("sales_amount").alias("sales_amount")))
+    return (by_dist.join(month_total, "month", "inner")
+            .select("month", "distributor",
+                    F.col("sales_amount").cast("bigint").alias("sales_amount"),
+                    F.col("month_sales").cast("bigint").alias("month_sales"),
+                    F.when(F.col("month_sales") != 0,
+                           F.lit(100.0) * F.col("sales_amount") / F.col("month_sales")).alias("share_pct"))
+            .orderBy("month", F.desc("sales_amount"), "distributor"))
+
+
 # --------------------------------------------------------------------------- detail and KPIs
 
 

@@ -81,6 +81,11 @@ def ambiguous_titles(spark: SparkSession, root: str) -> DataFrame:
     return C.ambiguous_titles(read_table(spark, root, "movie_code"))
 
 
+def movie_chart_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Per movie tied to chart rows: its charting run and best rank."""
+    return C.movie_chart_runs(read_table(spark, root, "chart_rows"), read_table(spark, root, "movie_master"))
+
+
 def catalog_unmatched_titles(spark: SparkSession, root: str) -> DataFrame:
     """Catalog title keys that do not load, with the reason: no code, several codes,
     or several distinct catalog rows."""
@@ -347,3 +352,14 @@ AMBIGUOUS_TITLES_SQL = """
     FROM movie_code GROUP BY 1 HAVING count(DISTINCT movie_id) >= 2
     ORDER BY title_key
 """
+
+MOVIE_CHART_RUNS_SQL = f"""
+    WITH {_MASTER_MATCH},
+    c AS (SELECT DISTINCT * FROM chart_rows),
+    m AS (SELECT mu.movie_id, mu.master_name, trim(c.month) AS mo, {_num('c.rank', 'INTEGER')} AS r
+          FROM c JOIN mu ON replace(c.movie_name, ' ', '') = mu.k)
+    SELECT movie_id, any_value(master_name) AS movie_name, min(mo) AS first_month, max(mo) AS last_month,
+           CAST(count(DISTINCT mo) AS BIGINT) AS months_charted, min(r) AS best_rank,
+           CAST(count(*) AS BIGINT) AS chart_rows
+    FROM m GROUP BY movie_id
+"""

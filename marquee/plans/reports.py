@@ -121,6 +121,12 @@ def sales_by_distributor(spark: SparkSession, root: str) -> DataFrame:
     return R.sales_by_distributor(sales, master, read_table(spark, root, "movie_distribution"))
 
 
+def distributor_monthly_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per month and distributor: sales and share of the month's sales."""
+    sales, master = _sales_master(spark, root)
+    return R.distributor_monthly_share(sales, master, read_table(spark, root, "movie_distribution"))
+
+
 def approx_movie_count(spark: SparkSession, root: str) -> DataFrame:
     """Estimated number of distinct display titles."""
     sales, master = _sales_master(spark, root)
@@ -289,3 +295,16 @@ SALES_BY_DISTRIBUTOR_SQL = f"""
     FROM ({_JOINED}) j JOIN movie_distribution d ON j.movie_id = d.movie_id
     GROUP BY d.distributor
 """
+
+DISTRIBUTOR_MONTHLY_SHARE_SQL = f"""
+    WITH j AS ({_JOINED}),
+    mt AS (SELECT month, sum(sales_amount) AS month_sales FROM j GROUP BY month),
+    bd AS (SELECT j.month, d.distributor, sum(j.sales_amount) AS sales_amount
+           FROM j JOIN movie_distribution d ON j.movie_id = d.movie_id GROUP BY j.month, d.distributor)
+    SELECT bd.month, bd.distributor, CAST(bd.sales_amount AS BIGINT) AS sales_amount,
+           CAST(mt.month_sales AS BIGINT) AS month_sales,
+           CASE WHEN mt.month_sales <> 0
+                THEN CAST(100.0 AS DOUBLE) * CAST(bd.sales_amount AS DOUBLE) / CAST(mt.month_sales AS DOUBLE)
+           END AS share_pct
+    FROM bd JOIN mt ON bd.month = mt.month
+"""

@@ -19,6 +19,7 @@ CASES = [
     (P.ambiguous_titles, P.AMBIGUOUS_TITLES_SQL, True),
     (P.catalog_unmatched_titles, P.CATALOG_UNMATCHED_TITLES_SQL, False),
     (P.chart_rejected_rows, P.CHART_REJECTED_ROWS_SQL, False),
+    (P.movie_chart_runs, P.MOVIE_CHART_RUNS_SQL, False),
 ]
 
 

@@ -27,6 +27,7 @@ CASES = [
     (P.genre_sales_months, P.GENRE_SALES_MONTHS_SQL, False),
     (P.audience_by_production_year, P.AUDIENCE_BY_PRODUCTION_YEAR_SQL, False),
     (P.sales_by_distributor, P.SALES_BY_DISTRIBUTOR_SQL, False),
+    (P.distributor_monthly_share, P.DISTRIBUTOR_MONTHLY_SHARE_SQL, False),
 ]
 
 
