@@ -131,3 +131,15 @@ def registry_batch_effects(movie_code: DataFrame, registry_rows: DataFrame) -> D
                     F.coalesce("inserted", F.lit(0)).cast("bigint").alias("inserted"),
                     (F.col("rows") - F.coalesce("inserted", F.lit(0))).cast("bigint").alias("updated"))
             .orderBy("batch_id"))
+
+
+def registry_name_changes(registry_rows: DataFrame) -> DataFrame:
+    """Every applied batch row of codes whose trimmed name or release date differs
+    between applied batches, in batch order: a code's rename history."""
+    rows = applied_rows(registry_rows).select("movie_id", "batch_id", "batch_at", "movie_name", "release_date")
+    changed = (rows.groupBy("movie_id")
+               .agg(F.count_distinct(F.struct("movie_name", "release_date")).alias("variants"))
+               .where(F.col("variants") > 1)
+               .select("movie_id"))
+    return (rows.join(changed, "movie_id", "left_semi")
+            .orderBy("movie_id", "batch_at", "batch_id"))

@@ -37,6 +37,11 @@ def registry_batch_effects(spark: SparkSession, root: str) -> DataFrame:
                                      read_table(spark, root, "registry_rows"))
 
 
+def registry_name_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Rename and release-date history of codes that changed between registry batches."""
+    return OR.registry_name_changes(read_table(spark, root, "registry_rows"))
+
+
 # --------------------------------------------------------------------------- DuckDB statements
 
 _ROWS = """
@@ -87,3 +92,11 @@ REGISTRY_BATCH_EFFECTS_SQL = f"""
            CAST(tot.n - coalesce(ins.inserted, 0) AS BIGINT) AS updated
     FROM tot LEFT JOIN ins ON tot.batch_id = ins.batch_id
 """
+
+REGISTRY_NAME_CHANGES_SQL = f"""
+    WITH a AS ({_APPLIED}),
+    v AS (SELECT movie_id FROM a GROUP BY movie_id
+          HAVING count(DISTINCT {{'n': movie_name, 'd': release_date}}) > 1)
+    SELECT movie_id, batch_id, batch_at, movie_name, release_date
+    FROM a WHERE movie_id IN (SELECT movie_id FROM v)
+"""

@@ -83,7 +83,7 @@ def append_checked(new_rows: DataFrame, path: str, violations: DataFrame,
     """Append ``new_rows`` to the table at ``path`` only if ``violations`` is empty.
 
     ``violations`` is computed over stored plus new rows by the caller. Only a
-    sample of at most 20 violations reaches the driver for the error message.
+    sample of at most 20 violations reaches the Spark driver for the error message.
     Returns the table path.
     """
     sample = violations.limit(20).collect()

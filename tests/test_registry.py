@@ -16,6 +16,7 @@ CASES = [
     (P.refused_registry_batches, P.REFUSED_REGISTRY_BATCHES_SQL),
     (P.upsert_movie_codes, P.UPSERT_MOVIE_CODES_SQL),
     (P.registry_batch_effects, P.REGISTRY_BATCH_EFFECTS_SQL),
+    (P.registry_name_changes, P.REGISTRY_NAME_CHANGES_SQL),
 ]
 
 
