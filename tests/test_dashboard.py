@@ -102,3 +102,17 @@ def test_render_agrees_with_reports(spark):
     assert total == k.total_audience
     nations = sum(r.x for r in page.where("section = 'nation_audience'").collect())
     assert nations == k.total_audience
+
+
+def test_render_with_a_selection(sm):
+    sales, master = sm
+    page = render_dashboard(sales, master, months=["2026-01", " 2026-02 ", ""], genres=["drama"])
+    got = {}
+    for r in page.collect():
+        got.setdefault(r.section, []).append(r)
+    assert sorted(r.label for r in got["month_option"]) == ["2026-01", "2026-02", "2026-03", "2026-06"]
+    assert sorted((r.label, r.x) for r in got["monthly_audience"]) == [("2026-01", 60.0), ("2026-02", 80.0)]
+    assert [(r.label, r.x) for r in got["genre_sales"]] == [("drama", 2100.0)]
+    kpi = {r.label: (r.x, r.text) for r in got["kpi"]}
+    assert kpi["total_audience"][0] == 140 and kpi["movie_count"][0] == 1 and kpi["top_movie"][1] == "Alpha"
+    assert sorted(r.movie_id for r in got["scatter"]) == ["M1", "M1", "M3"]
