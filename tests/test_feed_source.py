@@ -45,3 +45,12 @@ def test_fetch_lands_one_row_per_day_and_scrubs_key(spark):
     status = {r.target_date: r.status for r in OF.crawl_day_status(landed).collect()}
     assert status == {"20260101": "ok", "20260102": "timeout", "20260103": "http_error",
                       "20260104": "request_error", "20260105": "http_error"}
+
+
+def test_month_predicates_cover_every_row_once():
+    from marquee.sources.jdbc import month_predicates
+
+    preds = month_predicates(["2026-01", "2026-02"])
+    assert preds == ["month = '2026-01'", "month = '2026-02'",
+                     "month IS NULL OR month NOT IN ('2026-01', '2026-02')"]
+    assert month_predicates([]) == ["1 = 1"]
