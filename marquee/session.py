@@ -10,14 +10,22 @@ from pyspark.sql import SparkSession
 
 def build_session(app: str = "marquee", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with the settings the jobs expect (AQE on, UTC, no UI)."""
+    """A session with the settings the jobs expect.
+
+    Adaptive execution with skew-join splitting; UTC; no web UI; streaming
+    state in RocksDB with changelog checkpoints, so per-code and per-day
+    stream state can outgrow memory and each batch uploads only its changes.
+    """
     b = SparkSession.builder.appName(app)
     if master:
         b = b.master(master)
     b = (b.config("spark.sql.adaptive.enabled", "true")
          .config("spark.sql.adaptive.skewJoin.enabled", "true")
          .config("spark.sql.session.timeZone", "UTC")
-         .config("spark.ui.enabled", "false"))
+         .config("spark.ui.enabled", "false")
+         .config("spark.sql.streaming.stateStore.providerClass",
+                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+         .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true"))
     if shuffle_partitions:
         b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return b.getOrCreate()
