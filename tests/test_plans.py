@@ -54,3 +54,40 @@ def test_no_python_udf_or_pairing_without_key(spark, job):
     plan = physical(job(spark, sf_dir("sf0.01")))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan, (bad, plan)
+
+
+HOT_KEY_JOBS = [
+    (feed.collect_first_sightings, "partial_min"),
+    (registry.upsert_movie_codes, "partial_max"),
+    (load.load_movie_master, "partial_max"),
+    (load.load_movie_sales, "partial_max"),
+    (reports.genre_sales, "partial_sum"),
+    (feed.crawl_day_status, "partial_first"),
+]
+
+
+@pytest.mark.parametrize("job,partial", HOT_KEY_JOBS, ids=[j.__name__ for j, _ in HOT_KEY_JOBS])
+def test_hot_keys_combine_before_the_shuffle(spark, job, partial):
+    root = sf_dir("sf0.01")
+    if job is registry.upsert_movie_codes:
+        from marquee.operators import registry as OR
+        df = OR.upsert_movie_codes(spark.read.parquet(f"{root}/movie_code.parquet"),
+                                   spark.read.parquet(f"{root}/registry_rows.parquet"))
+    elif job is feed.collect_first_sightings:
+        from marquee.operators import feed as OF
+        df = OF.collect_first_sightings(spark.read.parquet(f"{root}/feed_responses.parquet"))
+    elif job is load.load_movie_sales:
+        from marquee.operators import conform as C
+        df, _ = C.sales_rows(spark.read.parquet(f"{root}/chart_rows.parquet"),
+                             spark.read.parquet(f"{root}/movie_master.parquet"))
+    else:
+        df = job(spark, root)
+    plan = physical(df)
+    assert partial in plan, plan
+
+
+def test_feed_bodies_are_parsed_once(spark):
+    from marquee.operators import feed as OF
+    df = OF.collect_first_sightings(spark.read.parquet(f"{sf_dir('sf0.01')}/feed_responses.parquet"))
+    plan = physical(df)
+    assert plan.count("from_json(") == 1, plan
