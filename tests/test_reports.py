@@ -36,3 +36,22 @@ CASES = [
 def test_report_matches_sql(spark, sf, job, sql, ordered):
     root = sf_dir(sf)
     assert_matches(job(spark, root), root, sql, ordered=ordered)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "sf0.1", "odd"])
+def test_estimates_within_five_percent(spark, sf):
+    from pyspark.sql import functions as F
+
+    from marquee.operators import reports as R
+
+    root = sf_dir(sf)
+    sales = spark.read.parquet(f"{root}/movie_sales.parquet")
+    master = spark.read.parquet(f"{root}/movie_master.parquet")
+    exact = R.dashboard_kpis(sales, master).first().movie_count
+    est = P.approx_movie_count(spark, root).first().movie_count_est
+    assert abs(est - exact) <= 0.05 * exact
+    exact_m = {r.month: r.n for r in R.joined_rows(sales, master).groupBy("month")
+               .agg(F.count_distinct("movie_id").alias("n")).collect()}
+    got = {r.month: r.movies_est for r in P.approx_monthly_movies(spark, root).collect()}
+    assert set(got) == set(exact_m)
+    assert all(abs(got[m] - exact_m[m]) <= 0.05 * exact_m[m] for m in exact_m)
