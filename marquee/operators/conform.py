@@ -196,14 +196,16 @@ def sales_candidates(chart_rows: DataFrame, movie_master: DataFrame) -> DataFram
     return j.withColumn("reason", first_reason)
 
 
-def sales_rows(chart_rows: DataFrame, movie_master: DataFrame) -> tuple[DataFrame, DataFrame]:
+def sales_rows(chart_rows: DataFrame, movie_master: DataFrame,
+               candidates: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """New sales rows from chart rows, and the quarantined chart rows with a reason.
 
     Among rows that pass the value checks, a (movie, month) held by two or
     more distinct chart rows rejects all of them: the chart cannot say which
-    one is right. Months outside any analysis window are kept.
+    one is right. Months outside any analysis window are kept. ``candidates``
+    may pass in ``sales_candidates`` computed (and stored) once.
     """
-    cand = sales_candidates(chart_rows, movie_master)
+    cand = candidates if candidates is not None else sales_candidates(chart_rows, movie_master)
     kept = cand.where(F.col("reason").isNull())
     payload = ["master_name", *[f"_{n}" for n, _ in _MEASURE_TYPES], "_sales_share"]
     per_key = (kept.groupBy("movie_id", F.col("_month").alias("month"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -162,27 +163,39 @@ def build_movie_database(spark: SparkSession, inputs: str, warehouse: str,
     registry = read_table(spark, inputs, "registry_rows")
     catalog = read_table(spark, inputs, "catalog_rows")
     chart = read_table(spark, inputs, "chart_rows")
-    status: dict[str, str] = {}
 
-    def step(name: str, rows_fn, parents: tuple[str, ...] = ()) -> None:
+    def step(name: str, rows_fn, parents: tuple[str, ...] = ()) -> str:
         try:
             checked_append(spark, warehouse, name, rows_fn(), now, parents)
-            status[name] = "loaded"
+            return "loaded"
         except CheckFailed as err:
             log.warning("%s not loaded: %s", name, err)
-            status[name] = "refused"
+            return "refused"
 
-    step("movie_code", lambda: OR.code_table(
-        OR.merge_batches(OR.initial_state(empty_table(spark, "movie_code")), OR.applied_rows(registry))))
+    status = {"movie_code": step("movie_code", lambda: OR.code_table(
+        OR.merge_batches(OR.initial_state(empty_table(spark, "movie_code")), OR.applied_rows(registry))))}
     codes = read_table(spark, warehouse, "movie_code")
-    matched = C.matched_catalog(catalog, codes)
-    step("movie_master", lambda: C.master_rows(matched), ("movie_code",))
+    matched = C.matched_catalog(catalog, codes).checkpoint(eager=True)
+    status["movie_master"] = step("movie_master", lambda: C.master_rows(matched), ("movie_code",))
     master = read_table(spark, warehouse, "movie_master")
-    step("movie_production", lambda: C.production_rows(matched), ("movie_master",))
-    step("movie_distribution", lambda: C.distribution_rows(chart, master), ("movie_master",))
-    accepted, rejected = C.sales_rows(chart, master)
-    write_snapshot(rejected, f"{warehouse}/_quarantine/movie_sales")
-    step("movie_sales", lambda: accepted)
+
+    def sales_step() -> str:
+        cand = C.sales_candidates(chart, master).checkpoint(eager=True)
+        accepted, rejected = C.sales_rows(chart, master, candidates=cand)
+        write_snapshot(rejected, f"{warehouse}/_quarantine/movie_sales")
+        return step("movie_sales", lambda: accepted)
+
+    # Production, distribution and sales depend only on master: run them as
+    # concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        futures = {
+            "movie_production": pool.submit(step, "movie_production", lambda: C.production_rows(matched),
+                                            ("movie_master",)),
+            "movie_distribution": pool.submit(step, "movie_distribution",
+                                              lambda: C.distribution_rows(chart, master), ("movie_master",)),
+            "movie_sales": pool.submit(sales_step),
+        }
+        status.update({name: f.result() for name, f in futures.items()})
 
     counts = [read_table(spark, warehouse, n).select(
         F.lit(n).alias("table_name"), F.lit(status[n]).alias("status"))
