@@ -66,15 +66,14 @@ def cascade_rekey_movies(spark: SparkSession, root: str, snapshot_to: str | None
                .select(F.col("movie_id").alias("old_movie_id"),
                        F.concat(F.lit("R"), F.col("movie_id")).alias("new_movie_id")))
     changed, rekeyed = I.cascade_rekey(mapping, t)
-    new_dups = [I.primary_key_violations(n, df) for n, df in rekeyed.items()]
-    old_dups = [I.primary_key_violations(n, df) for n, df in t.items()]
-    created = new_dups[0]
-    for d in new_dups[1:]:
+    # A key repeated only after the change must carry one of the new ids.
+    new_ids = mapping.select(F.col("new_movie_id").alias("movie_id"))
+    clashes = [I.primary_key_violations(n, df).join(new_ids, "movie_id", "left_semi")
+               for n, df in rekeyed.items()]
+    created = clashes[0]
+    for d in clashes[1:]:
         created = created.unionByName(d)
-    before = old_dups[0]
-    for d in old_dups[1:]:
-        before = before.unionByName(d)
-    sample = created.exceptAll(before).limit(20).collect()
+    sample = created.limit(20).collect()
     if sample:
         raise CheckFailed(f"re-keying would repeat keys: {sample}")
     _write_all(spark, rekeyed, snapshot_to)

@@ -73,3 +73,20 @@ def test_cascade_delete_leaves_sales(spark, tmp_path):
     after = spark.read.parquet(f"{out}/movie_master.parquet").count()
     assert before - after == n_master > 0
     assert deleted.where("table_name = 'movie_sales'").count() == 0
+
+
+def test_rekey_refuses_a_clash_and_writes_nothing(spark, tmp_path):
+    from marquee.schemas import MOVIE_DISTRIBUTION, MOVIE_PRODUCTION
+    from marquee.sources.tables import CheckFailed
+
+    root = str(tmp_path / "tables")
+    spark.createDataFrame([("X", "x", None, T, T), ("RX", "rx", dt.date(2026, 1, 1), T, T)],
+                          MOVIE_CODE).write.parquet(f"{root}/movie_code.parquet")
+    spark.createDataFrame([], MOVIE_MASTER).write.parquet(f"{root}/movie_master.parquet")
+    spark.createDataFrame([], MOVIE_DISTRIBUTION).write.parquet(f"{root}/movie_distribution.parquet")
+    spark.createDataFrame([], MOVIE_PRODUCTION).write.parquet(f"{root}/movie_production.parquet")
+    out = str(tmp_path / "snap")
+    with pytest.raises(CheckFailed):
+        P.cascade_rekey_movies(spark, root, snapshot_to=out)
+    import os
+    assert not os.path.exists(out)
