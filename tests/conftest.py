@@ -14,7 +14,12 @@ def data_dir() -> str:
 
 
 def sf_dir(sf: str) -> str:
-    return os.path.join(data_dir(), sf)
+    """A scale folder under the test data folder; the small table set with
+    nulls and repeats (``odd``) is optional and its cases skip without it."""
+    path = os.path.join(data_dir(), sf)
+    if sf == "odd" and not os.path.isdir(path):
+        pytest.skip("no odd table set next to the scale folders")
+    return path
 
 
 @pytest.fixture(scope="session")
