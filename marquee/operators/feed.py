@@ -116,9 +116,29 @@ def collect_first_sightings(responses: DataFrame, start: str = schemas.COLLECT_S
     return first_sightings(sighting_candidates(responses, start, end)).orderBy("movie_cd")
 
 
+def parsed_rows(responses: DataFrame) -> DataFrame:
+    """Every landed row parsed once into narrow rows, checkpointed.
+
+    One row per list element of 'ok' days and one row (``pos`` NULL) for
+    every other landed row or empty list, carrying the day's status and list
+    length. Jobs that need both day-level and entry-level figures read this
+    copy instead of parsing each body twice.
+    """
+    work_dir(responses.sparkSession)
+    c = classified(responses)
+    return (c.select(*_DAY_KEY, "fetched_at", "status", "n_rows",
+                     F.posexplode_outer("entries").alias("pos", "e"))
+            .select(*_DAY_KEY, "fetched_at", "status", "n_rows", "pos",
+                    F.col("e.movieCd").alias("movie_cd"), F.col("e.movieNm").alias("movie_nm"),
+                    F.col("e.openDt").alias("open_dt"), F.col("e.rank").alias("rank"),
+                    F.col("e.salesAmt").alias("sales_amt"), F.col("e.audiCnt").alias("audi_cnt"))
+            .checkpoint(eager=True))
+
+
 def crawl_run_summary(responses: DataFrame) -> DataFrame:
     """Per crawl run: days asked, successful requests, entries and distinct movies kept."""
-    days = crawl_day_status(responses)
+    rows = parsed_rows(responses)
+    days = rows.select(*_DAY_KEY, "status", "n_rows").dropDuplicates(list(_DAY_KEY))
     ok = F.col("status") == FF.OK
     per_run = days.groupBy("crawl_id").agg(
         F.count(F.lit(1)).alias("days_requested"),
@@ -127,7 +147,7 @@ def crawl_run_summary(responses: DataFrame) -> DataFrame:
         F.min("target_date").alias("first_day"),
         F.max("target_date").alias("last_day"),
     )
-    movies = (kept_entries(_entries_no_dedup(responses))
+    movies = (kept_entries(rows.where(F.col("pos").isNotNull()))
               .groupBy("crawl_id")
               .agg(F.count_distinct("movie_cd").alias("movies_collected")))
     return (per_run.join(movies, "crawl_id", "left")
@@ -203,15 +223,7 @@ def daily_feed_sales(responses: DataFrame) -> DataFrame:
     checkpointed; the day-level choice and the per-code pick both read that
     copy instead of parsing every body twice.
     """
-    work_dir(responses.sparkSession)
-    c = classified(responses)
-    rows = (c.select(*_DAY_KEY, "fetched_at", "status",
-                     F.posexplode_outer("entries").alias("pos", "e"))
-            .select(*_DAY_KEY, "fetched_at", "status", "pos",
-                    F.col("e.movieCd").alias("movie_cd"), F.col("e.movieNm").alias("movie_nm"),
-                    F.col("e.rank").alias("rank"), F.col("e.salesAmt").alias("sales_amt"),
-                    F.col("e.audiCnt").alias("audi_cnt"))
-            .checkpoint(eager=True))
+    rows = parsed_rows(responses)
     newest = (rows.groupBy("target_date")
               .agg(F.max(F.when(F.col("status") == FF.OK, F.struct("fetched_at", "crawl_id"))).alias("n"))
               .where(F.col("n").isNotNull())
