@@ -10,9 +10,11 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marquee import schemas
 from marquee.operators import feed as OF
 from marquee.session import run_dir
 from marquee.sources.csv_files import write_csv_layout
+from marquee.sources.feed_source import land_daily_feed
 from marquee.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -73,6 +75,23 @@ def collect_first_sightings(spark: SparkSession, root: str, export_to: str | Non
     return registry
 
 
+def run_crawl(spark: SparkSession, transport, start: str, end: str, landing: str, export_to: str,
+              crawl_id: int, today=None, pause_s: float = 0.2, tasks: int | None = None) -> tuple[DataFrame, int]:
+    """One crawl end to end: fetch every day from ``start`` to the earlier of
+    ``end`` and yesterday, land the raw responses under ``landing``, rebuild the
+    first-sightings registry from everything landed so far and export it.
+
+    Returns the registry and the number of movies collected.
+    """
+    days = OF.date_spine(spark, start, end, today=today)
+    land_daily_feed(spark, days, transport, crawl_id, landing, pause_s, tasks)
+    landed = spark.read.schema(schemas.FEED_RESPONSES).parquet(landing).select(
+        *schemas.FEED_RESPONSES.fieldNames())
+    registry = OF.collect_first_sightings(landed, start.replace("-", ""), end.replace("-", ""))
+    n = export_registry(registry, export_to)
+    return registry, n
+
+
 # --------------------------------------------------------------------------- DuckDB statements
 
 # One row per (crawl, day) with the body checked as JSON.

@@ -54,3 +54,43 @@ def test_month_predicates_cover_every_row_once():
     assert preds == ["month = '2026-01'", "month = '2026-02'",
                      "month IS NULL OR month NOT IN ('2026-01', '2026-02')"]
     assert month_predicates([]) == ["1 = 1"]
+
+
+def test_crawl_end_to_end(spark, tmp_path):
+    import os
+
+    from marquee.plans.feed import run_crawl
+
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "registry")
+    registry, n = run_crawl(spark, ScriptedTransport(), "20260101", "20260110", landing, out,
+                            crawl_id=1, today=dt.date(2026, 1, 6), pause_s=0.0, tasks=2)
+    assert n == registry.count() == 0  # the scripted day with a list has no entries
+    assert sorted(os.listdir(landing)) == ["crawl_id=1"]
+    landed = spark.read.parquet(landing)
+    assert landed.count() == 5
+
+
+@dataclass(frozen=True)
+class ListTransport:
+    """Every day lists the same two made-up movies; day 3 renames one."""
+
+    def fetch(self, target_date: str) -> Response:
+        name = "Renamed" if target_date == "20260103" else "Alpha"
+        body = ('{"boxOfficeResult": {"dailyBoxOfficeList": ['
+                f'{{"movieCd": "M1", "movieNm": "{name}", "openDt": "2025-12-30"}}, '
+                f'{{"movieCd": "M{target_date[-1]}", "movieNm": "Day {target_date}"}}]}}}}')
+        return Response(200, body, None)
+
+
+def test_crawl_registry_from_two_crawls(spark, tmp_path):
+    from marquee.plans.feed import run_crawl
+
+    landing = str(tmp_path / "landing")
+    run_crawl(spark, ListTransport(), "20260103", "20260104", landing, str(tmp_path / "r1"),
+              crawl_id=1, pause_s=0.0, tasks=2)
+    registry, n = run_crawl(spark, ListTransport(), "20260101", "20260104", landing, str(tmp_path / "r2"),
+                            crawl_id=2, pause_s=0.0, tasks=2)
+    got = {r.movie_cd: (r.movie_nm, r.open_dt, r.first_collected_dt) for r in registry.collect()}
+    assert got["M1"] == ("Alpha", "2025-12-30", "20260101")
+    assert got["M3"] == ("Day 20260103", "", "20260103")
+    assert n == 4
