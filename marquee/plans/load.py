@@ -21,6 +21,7 @@ from marquee.operators import conform as C
 from marquee.operators import integrity as I
 from marquee.operators import registry as OR
 from marquee.session import run_dir, work_dir
+from marquee.sources.csv_files import read_csv_layout
 from marquee.sources.tables import (
     CheckFailed,
     append_checked,
@@ -148,21 +149,47 @@ def create_tables(spark: SparkSession, warehouse: str) -> None:
 def build_movie_database(spark: SparkSession, inputs: str, warehouse: str,
                          now: dt.datetime | None = None) -> DataFrame:
     """Create the five tables in ``warehouse`` and fill them from the registry,
-    catalog and chart inputs under ``inputs``, in dependency order:
+    catalog and chart tables under ``inputs``; see ``build_movie_database_from``."""
+    return build_movie_database_from(
+        spark, read_table(spark, inputs, "registry_rows"), read_table(spark, inputs, "catalog_rows"),
+        read_table(spark, inputs, "chart_rows"), warehouse, now)
+
+
+def build_movie_database_from_csv(spark: SparkSession, registry_csv: str, catalog_csv: str, chart_csv: str,
+                                  warehouse: str, batch_id: int, batch_at: dt.datetime,
+                                  chart_layout: str = "raw_chart",
+                                  now: dt.datetime | None = None) -> DataFrame:
+    """The same load from CSV files: a registry file (applied as one batch),
+    a catalog file and monthly chart files in the raw or final chart layout."""
+    reg = read_csv_layout(spark, registry_csv, "registry").select(
+        F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(None).cast("int").alias("row_no"),
+        "movie_cd", "movie_nm", "open_dt", "first_collected_dt",
+        F.lit(batch_at).cast("timestamp_ntz").alias("batch_at"))
+    catalog = read_csv_layout(spark, catalog_csv, "catalog")
+    chart = read_csv_layout(spark, chart_csv, chart_layout)
+    if "main_nation" not in chart.columns:
+        chart = chart.withColumn("main_nation", F.lit(None).cast("string"))
+    chart = chart.select(*schemas.CHART_ROWS.fieldNames())
+    return build_movie_database_from(spark, reg, catalog, chart, warehouse, now)
+
+
+def build_movie_database_from(spark: SparkSession, registry: DataFrame, catalog: DataFrame,
+                              chart: DataFrame, warehouse: str,
+                              now: dt.datetime | None = None) -> DataFrame:
+    """Create the five tables in ``warehouse`` and fill them from registry rows,
+    catalog rows and chart rows, in dependency order:
 
     1. movie codes, by applying every registry batch to an empty code table;
     2. master, from catalog rows tied to one code;
-    3. production (same matches) and distribution (chart rows tied to one master);
-    4. sales, from chart rows tied to one master, rejects quarantined.
+    3. production (same matches), distribution and sales (chart rows tied to
+       one master, rejected sales rows quarantined), run concurrently.
 
     Each step appends only if the rules hold over stored plus new rows; a
     refused step is reported and the later steps still see the earlier tables.
     Returns ``(table_name, status, rows)`` read back from the warehouse.
     """
+    work_dir(spark)
     create_tables(spark, warehouse)
-    registry = read_table(spark, inputs, "registry_rows")
-    catalog = read_table(spark, inputs, "catalog_rows")
-    chart = read_table(spark, inputs, "chart_rows")
 
     def step(name: str, rows_fn, parents: tuple[str, ...] = ()) -> str:
         try:

@@ -88,3 +88,28 @@ def test_append_is_refused_when_a_rule_breaks(spark, tmp_path):
     bad_year = spark.createDataFrame([("M1", "a", 2101)], "movie_id string, movie_name string, production_year smallint")
     with pytest.raises(CheckFailed):
         checked_append(spark, wh, "movie_production", bad_year, parents=("movie_master",))
+
+
+def test_database_load_from_csv_files(spark, tmp_path):
+    from marquee.operators.feed import collect_first_sightings
+    from marquee.plans.feed import export_registry
+    from marquee.plans.load import build_movie_database_from_csv
+
+    root = sf_dir("sf0.01")
+    registry = collect_first_sightings(spark.read.parquet(f"{root}/feed_responses.parquet"))
+    n_codes = export_registry(registry, str(tmp_path / "registry"))
+    cols = layout_schema("catalog").fieldNames()
+    write_csv_layout(spark.read.parquet(f"{root}/catalog_rows.parquet").select(*cols),
+                     str(tmp_path / "catalog"), "catalog")
+    cols = layout_schema("final_chart").fieldNames()
+    write_csv_layout(spark.read.parquet(f"{root}/chart_rows.parquet").select(*cols),
+                     str(tmp_path / "chart"), "final_chart")
+    wh = str(tmp_path / "wh")
+    summary = {r.table_name: (r.status, r.rows) for r in build_movie_database_from_csv(
+        spark, str(tmp_path / "registry"), str(tmp_path / "catalog"), str(tmp_path / "chart"), wh,
+        batch_id=1, batch_at=dt.datetime(2026, 8, 1), chart_layout="final_chart",
+        now=dt.datetime(2026, 8, 1)).collect()}
+    assert summary["movie_code"] == ("loaded", n_codes)
+    assert all(status == "loaded" and rows > 0 for status, rows in summary.values()), summary
+    tables = {n: read_table(spark, wh, n) for n in summary}
+    assert I.validate_tables(tables).count() == 0
