@@ -377,22 +377,28 @@ def scale_units(df: DataFrame, measure: str, divisor: int, name: str) -> DataFra
     return df.withColumn(name, (F.col(measure) / F.lit(divisor)).cast("double"))
 
 
-def approx_movie_count(detail: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct display titles; exactly 0 with no rows.
+def distinct_estimate(c: str, lg_k: int = 14) -> Column:
+    """HyperLogLog estimate of distinct values of ``c`` (a DataSketches HLL sketch).
 
-    ``rsd`` is the relative standard deviation; 0.01 keeps the estimate well
-    inside a 5% error while each partial sketch stays a few kilobytes.
+    ``lg_k`` = 14 keeps 2^14 buckets: a relative standard error of about 0.8%,
+    so a 5% error bound sits beyond six standard errors, while each partial
+    sketch stays a few kilobytes whatever the data size. Sketches merge, so
+    per-partition and per-group partials combine on the map side.
     """
-    return detail.agg(
-        F.approx_count_distinct("movie_name", rsd).cast("double").alias("movie_count_est"))
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)), F.lit(0)).cast("double")
+
+
+def approx_movie_count(detail: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated number of distinct display titles; exactly 0 with no rows."""
+    return detail.agg(distinct_estimate("movie_name", lg_k).alias("movie_count_est"))
 
 
 def approx_monthly_movies(sales: DataFrame, master: DataFrame, start: str = START,
-                          end: str = END, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct movies per month in the window."""
+                          end: str = END, lg_k: int = 14) -> DataFrame:
+    """Estimated number of distinct movies per month in the window."""
     rows = joined_rows(sales, master, None, None, start, end)
     return (rows.groupBy("month")
-            .agg(F.approx_count_distinct("movie_id", rsd).cast("double").alias("movies_est"))
+            .agg(distinct_estimate("movie_id", lg_k).alias("movies_est"))
             .orderBy("month"))
 
 

@@ -55,3 +55,13 @@ def test_estimates_within_five_percent(spark, sf):
     got = {r.month: r.movies_est for r in P.approx_monthly_movies(spark, root).collect()}
     assert set(got) == set(exact_m)
     assert all(abs(got[m] - exact_m[m]) <= 0.05 * exact_m[m] for m in exact_m)
+
+
+def test_estimate_is_zero_without_rows(spark):
+    from marquee.operators import reports as R
+
+    root = sf_dir("sf0.01")
+    sales = spark.read.parquet(f"{root}/movie_sales.parquet")
+    master = spark.read.parquet(f"{root}/movie_master.parquet")
+    empty = R.movie_month_detail(sales, master, months=["2026-07"], ordered=False)
+    assert R.approx_movie_count(empty).first().movie_count_est == 0.0
