@@ -29,29 +29,43 @@ class VersionedTable:
         p = jvm.org.apache.hadoop.fs.Path(self.path)
         return jvm, p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def versions(self) -> list[tuple[int, str]]:
-        """Committed versions as ``(batch, folder)``, oldest first."""
-        jvm, root, fs = self._fs()
+    def _folders(self) -> list[tuple[int, str]]:
+        """Version folders as ``(batch, name)``, newest first, committed or not (one listing)."""
+        _, root, fs = self._fs()
         if not fs.exists(root):
             return []
-        found: dict[int, str] = {}
+        found = []
         for st in fs.listStatus(root):
-            name = st.getPath().getName()
-            m = _NAME.match(name)
-            if not (st.isDirectory() and m):
-                continue
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                n = int(m.group(1))
-                found.setdefault(n, f"{self.path}/{name}")
+            m = _NAME.match(st.getPath().getName())
+            if st.isDirectory() and m:
+                found.append((int(m.group(1)), m.group(0)))
+        return sorted(found, reverse=True)
+
+    def _is_committed(self, name: str) -> bool:
+        jvm, root, fs = self._fs()
+        return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}/_SUCCESS")))
+
+    def versions(self) -> list[tuple[int, str]]:
+        """Committed versions as ``(batch, folder)``, oldest first."""
+        found: dict[int, str] = {}
+        for n, name in self._folders():
+            if self._is_committed(name):
+                found[n] = f"{self.path}/{name}"
         return sorted(found.items())
 
     def latest(self, before: int | None = None) -> str | None:
-        """Folder of the newest committed version, optionally older than batch ``before``."""
-        vs = [(n, p) for n, p in self.versions() if before is None or n < before]
-        return vs[-1][1] if vs else None
+        """Folder of the newest committed version, optionally older than batch ``before``.
+
+        Only folders from the newest down to the first committed one are
+        checked, so the cost does not grow with the number of versions.
+        """
+        for n, name in self._folders():
+            if (before is None or n < before) and self._is_committed(name):
+                return f"{self.path}/{name}"
+        return None
 
     def committed(self, batch: int) -> bool:
-        return any(n == batch for n, _ in self.versions())
+        return any(n == batch and self._is_committed(name) for n, name in self._folders())
 
     def read(self, before: int | None = None, schema=None) -> DataFrame | None:
         p = self.latest(before)
@@ -64,9 +78,9 @@ class VersionedTable:
 
     def write(self, df: DataFrame, batch: int) -> str:
         """Write version ``batch`` unless it is already committed; returns its folder."""
-        for n, p in self.versions():
-            if n == batch:
-                return p
+        for n, name in self._folders():
+            if n == batch and self._is_committed(name):
+                return f"{self.path}/{name}"
         target = f"{self.path}/v{batch:012d}-{uuid.uuid4().hex[:16]}"
         df.write.mode("errorifexists").parquet(target)
         return target

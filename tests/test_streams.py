@@ -75,3 +75,19 @@ def test_code_upsert_resume_with_late_batches(spark, tmp_path):
     assert sorted(got.collect()) == sorted(expected.collect())
     assert sorted(r.batch_id for r in refused_log(spark, table).collect()) == \
         sorted(r.batch_id for r in OR.refused_batches(reg).collect())
+
+
+def test_versioned_table_ignores_unfinished_and_never_rewrites(spark, tmp_path):
+    import os
+
+    from marquee.streaming.versioned import VersionedTable
+
+    vt = VersionedTable(spark, str(tmp_path / "t"))
+    assert vt.read() is None
+    p1 = vt.write(spark.createDataFrame([(1,)], "x int"), 1)
+    p2 = vt.write(spark.createDataFrame([(2,)], "x int"), 2)
+    os.makedirs(tmp_path / "t" / "v000000000003-dead")  # an attempt that died before its commit
+    assert vt.latest() == p2 and vt.latest(before=2) == p1
+    assert not vt.committed(3) and vt.committed(2)
+    assert vt.write(spark.createDataFrame([(99,)], "x int"), 2) == p2
+    assert [r.x for r in vt.read().collect()] == [2]
