@@ -41,30 +41,33 @@ def foreign_key_violations(name: str, child: DataFrame, parent: DataFrame) -> Da
 
 
 def row_rule_violations(name: str, df: DataFrame) -> DataFrame:
-    """Range, NOT NULL and length violations of one table, found in a single scan."""
+    """Range, NOT NULL and length violations of one table, found in a single scan.
+
+    A plain OR of the rule predicates filters the rows first, so the list of
+    broken rules is built only for the few rows that break one.
+    """
     cols = set(df.columns)
-    checks: list[Column] = []
+    rules: list[tuple[Column, str]] = []
     lo, hi = schemas.YEAR_RANGE
     if "production_year" in cols:
-        checks.append(F.when(~F.col("production_year").between(lo, hi), F.lit("production_year")))
+        rules.append((~F.col("production_year").between(lo, hi), "production_year"))
     if "sales_share" in cols:
         s_lo, s_hi = schemas.SHARE_RANGE
-        checks.append(F.when((F.col("sales_share") < s_lo) | (F.col("sales_share") > s_hi),
-                             F.lit("sales_share")))
+        rules.append(((F.col("sales_share") < s_lo) | (F.col("sales_share") > s_hi), "sales_share"))
     for c in ("screen_count", "screening_count"):
         if c in cols:
-            checks.append(F.when(F.col(c) < 0, F.lit(c)))
+            rules.append((F.col(c) < 0, c))
     for c in schemas.NOT_NULL[name]:
         if c in cols:
-            checks.append(F.when(F.col(c).isNull(), F.lit("not_null")))
+            rules.append((F.col(c).isNull(), "not_null"))
     for c, limit in schemas.LENGTH_LIMITS.items():
         if c in cols:
-            checks.append(F.when(F.length(c) > limit, F.lit("length")))
-    broken = F.array_compact(F.array(*checks))
-    return (df.select(F.col("movie_id"), _other_key(name).alias("other_key"), broken.alias("_b"))
-            .where(F.size("_b") > 0)
-            .select(F.lit(name).alias("table_name"), F.explode("_b").alias("rule"),
-                    "movie_id", "other_key"))
+            rules.append((F.length(c) > limit, "length"))
+    any_broken = reduce(lambda a, b: a | b, [F.coalesce(cond, F.lit(False)) for cond, _ in rules])
+    broken = F.array_compact(F.array(*[F.when(cond, F.lit(rule)) for cond, rule in rules]))
+    return (df.where(any_broken)
+            .select(F.lit(name).alias("table_name"), F.explode(broken).alias("rule"),
+                    F.col("movie_id"), _other_key(name).alias("other_key")))
 
 
 def validate_tables(tables: dict[str, DataFrame]) -> DataFrame:
