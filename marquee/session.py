@@ -14,7 +14,9 @@ def build_session(app: str = "marquee", master: str | None = None,
 
     Adaptive execution with skew-join splitting; UTC; no web UI; streaming
     state in RocksDB with changelog checkpoints, so per-code and per-day
-    stream state can outgrow memory and each batch uploads only its changes.
+    stream state can outgrow memory and each batch uploads only its changes;
+    checkpoint files of DataFrames that are no longer referenced are removed
+    by Spark's cleaner, so repeated renders and loads do not pile them up.
     """
     b = SparkSession.builder.appName(app)
     if master:
@@ -25,7 +27,8 @@ def build_session(app: str = "marquee", master: str | None = None,
          .config("spark.ui.enabled", "false")
          .config("spark.sql.streaming.stateStore.providerClass",
                  "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-         .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true"))
+         .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true"))
     if shuffle_partitions:
         b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return b.getOrCreate()
