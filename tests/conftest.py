@@ -24,18 +24,18 @@ def sf_dir(sf: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    checkpoints = tmp_path_factory.mktemp("checkpoints")
     session = (
         SparkSession.builder.master("local[4]")
         .appName("marquee-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.checkpoint.dir", str(checkpoints))
         .config("spark.sql.streaming.stopTimeout", "60s")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
     session.stop()
 
