@@ -6,7 +6,9 @@ same tables registered as views under their own names.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,17 +51,21 @@ def daily_feed_sales(spark: SparkSession, root: str) -> DataFrame:
     return OF.daily_feed_sales(_responses(spark, root))
 
 
-def export_registry(registry: DataFrame, path: str, single_file: bool = False) -> int:
-    """Write the registry CSV (header, byte-order mark, CRLF) sorted by code,
-    replacing earlier output; returns the number of movies written.
+def export_registry(registry: DataFrame, folder: str, single_file: bool = False) -> tuple[str, int]:
+    """Export the registry CSV (header, byte-order mark, CRLF) sorted by code.
 
-    The count comes from an accumulator-free second pass over the written
-    files, so what is reported is what was exported.
+    Each export goes to a new subfolder of ``folder`` named by its UTC time,
+    so the newest subfolder is the current registry and replaces the earlier
+    ones for readers, while nothing already written is removed. Returns the
+    export's path and the number of movies in it, counted from the written
+    files.
     """
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    path = f"{folder.rstrip('/')}/registry-{stamp}-{uuid.uuid4().hex[:8]}"
     write_csv_layout(registry.orderBy("movie_cd"), path, "registry", single_file=single_file)
     n = registry.sparkSession.read.option("header", True).csv(path).count()
     log.info("collected %d movies into %s", n, path)
-    return n
+    return path, n
 
 
 def collect_first_sightings(spark: SparkSession, root: str, export_to: str | None = None) -> DataFrame:
@@ -68,7 +74,8 @@ def collect_first_sightings(spark: SparkSession, root: str, export_to: str | Non
     The job reads responses with their declared schema, classifies each day,
     drops entries without code or name, keeps each code's earliest sighting,
     exports the registry CSV (to ``export_to``, or a new folder under the
-    session's work folder) and logs the number of movies collected.
+    session's work folder; each run adds a newer export) and logs the number
+    of movies collected.
     """
     registry = OF.collect_first_sightings(_responses(spark, root))
     export_registry(registry, export_to or run_dir(spark, "registry-csv"))
@@ -88,7 +95,7 @@ def run_crawl(spark: SparkSession, transport, start: str, end: str, landing: str
     landed = spark.read.schema(schemas.FEED_RESPONSES).parquet(landing).select(
         *schemas.FEED_RESPONSES.fieldNames())
     registry = OF.collect_first_sightings(landed, start.replace("-", ""), end.replace("-", ""))
-    n = export_registry(registry, export_to)
+    _, n = export_registry(registry, export_to)
     return registry, n
 
 

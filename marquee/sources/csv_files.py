@@ -76,14 +76,15 @@ def write_csv_layout(df: DataFrame, path: str, layout: str, single_file: bool =
     Each part file starts with a byte-order mark before the header and ends
     lines with CRLF; values are written untrimmed, empty strings stay empty
     and quotes are doubled. The rows keep the order of ``df``; a single file
-    is opt-in because it funnels the write through one task.
+    is opt-in because it funnels the write through one task. ``path`` must
+    not exist yet: nothing already stored is ever removed.
     """
     header = LAYOUTS[layout]
     cols = [df[ours].alias((BOM + h) if i == 0 else h) for i, (h, ours) in enumerate(header)]
     out = df.select(*cols)
     if single_file:
         out = out.coalesce(1)
-    (out.write.mode("overwrite")
+    (out.write.mode("errorifexists")
      .option("header", True)
      .option("quote", '"')
      .option("escape", '"')

@@ -97,7 +97,7 @@ def test_database_load_from_csv_files(spark, tmp_path):
 
     root = sf_dir("sf0.01")
     registry = collect_first_sightings(spark.read.parquet(f"{root}/feed_responses.parquet"))
-    n_codes = export_registry(registry, str(tmp_path / "registry"))
+    registry_csv, n_codes = export_registry(registry, str(tmp_path / "registry"))
     cols = layout_schema("catalog").fieldNames()
     write_csv_layout(spark.read.parquet(f"{root}/catalog_rows.parquet").select(*cols),
                      str(tmp_path / "catalog"), "catalog")
@@ -106,7 +106,7 @@ def test_database_load_from_csv_files(spark, tmp_path):
                      str(tmp_path / "chart"), "final_chart")
     wh = str(tmp_path / "wh")
     summary = {r.table_name: (r.status, r.rows) for r in build_movie_database_from_csv(
-        spark, str(tmp_path / "registry"), str(tmp_path / "catalog"), str(tmp_path / "chart"), wh,
+        spark, registry_csv, str(tmp_path / "catalog"), str(tmp_path / "chart"), wh,
         batch_id=1, batch_at=dt.datetime(2026, 8, 1), chart_layout="final_chart",
         now=dt.datetime(2026, 8, 1)).collect()}
     assert summary["movie_code"] == ("loaded", n_codes)

@@ -29,9 +29,12 @@ def test_feed_job_matches_sql(spark, sf, job, sql, ordered):
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_first_sightings_and_export(spark, sf, tmp_path):
     root = sf_dir(sf)
-    out = str(tmp_path / "registry")
-    df = P.collect_first_sightings(spark, root, export_to=out)
+    folder = str(tmp_path / "registry")
+    df = P.collect_first_sightings(spark, root, export_to=folder)
     assert_matches(df, root, P.COLLECT_FIRST_SIGHTINGS_SQL, ordered=True)
+    exports = sorted(os.listdir(folder))
+    assert len(exports) == 1
+    out = os.path.join(folder, exports[0])
     parts = sorted(f for f in os.listdir(out) if f.startswith("part-"))
     text = "".join(open(os.path.join(out, f), encoding="utf-8", newline="").read() for f in parts)
     assert text.startswith("\ufeffmovieCd,movieNm,openDt,firstCollectedDt\r\n")
@@ -39,3 +42,13 @@ def test_first_sightings_and_export(spark, sf, tmp_path):
     assert len(lines) == df.count()
     codes = [ln.split(",")[0] for ln in lines]
     assert codes == sorted(codes)
+
+
+def test_a_second_export_is_newer_and_keeps_the_first(spark, tmp_path):
+    root = sf_dir("sf0.01")
+    folder = str(tmp_path / "registry")
+    registry = P.OF.collect_first_sightings(spark.read.parquet(f"{root}/feed_responses.parquet"))
+    first, n1 = P.export_registry(registry, folder)
+    second, n2 = P.export_registry(registry, folder)
+    assert n1 == n2 and first < second
+    assert sorted(os.path.join(folder, d) for d in os.listdir(folder)) == [first, second]
