@@ -11,6 +11,7 @@ T = dt.datetime(2026, 1, 1)
 
 
 def _codes(spark):
+    # Codes, catalog, master and chart rows below are made up for the test.
     return spark.createDataFrame([
         ("C1", "Alpha Beta ", dt.date(2026, 1, 2), T, T),   # trailing space
         ("C2", "Twin", None, T, T), ("C3", "Twin", None, T, T),  # one title, two codes

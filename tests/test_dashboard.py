@@ -16,6 +16,7 @@ T = dt.datetime(2026, 1, 1)
 
 
 def _master(spark):
+    # Movies and sales made up for the test.
     rows = [
         ("M1", "Alpha", "action,drama / released", "한국"),
         ("M2", "Beta", "melo/romance / released", " 미국 "),

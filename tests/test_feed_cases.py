@@ -20,6 +20,7 @@ def _body(entries, fault=False, with_list=True):
 
 
 def _responses(spark):
+    # Responses made up for the test, including a body cut off on purpose.
     t = dt.datetime(2026, 2, 1, 9)
     rows = [
         (1, "20260101", t, 200, None, _body([("B", "", "2026-01-01"), ("A", "First", "2025-12-24"),

@@ -33,6 +33,7 @@ T = dt.datetime(2026, 1, 1)
 
 
 def test_rules_refuse_and_accept(spark):
+    # Rows made up for the test, each breaking or keeping one rule.
     codes = spark.createDataFrame([("M1", "a", None, T, T), ("M1", "a", None, T, T),
                                    ("M2", "ok", None, T, T), ("M3", "ok", None, T, T),
                                    ("X" * 21, "b", None, T, T)], MOVIE_CODE)

@@ -33,6 +33,7 @@ T2 = dt.datetime(2026, 3, 1, 9, 0)
 
 
 def _codes(spark):
+    # Codes and registry batches made up for the test.
     return spark.createDataFrame(
         [("A", "Old", dt.date(2025, 12, 24), T0, T0), ("K", "Kept", None, T0, T0)], MOVIE_CODE)
 
