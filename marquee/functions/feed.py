@@ -32,8 +32,13 @@ BODY = T.StructType([
 
 
 def body_keys(body: Column | str = "body") -> Column:
-    """Top-level keys of the body; NULL unless it is a valid JSON object."""
-    return F.json_object_keys(F.col(body) if isinstance(body, str) else body)
+    """Top-level keys of the body; NULL unless it is a JSON object.
+
+    ``json_object_keys`` reads the first value only, so a body must also end
+    with the object's closing brace: text after the object is not JSON.
+    """
+    b = F.col(body) if isinstance(body, str) else body
+    return F.when(b.rlike(r"\}\s*$"), F.json_object_keys(b))
 
 
 def parsed_body(body: Column | str = "body") -> Column:

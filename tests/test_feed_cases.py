@@ -36,6 +36,7 @@ def _responses(spark):
         (1, "20260110", t, 200, None, '{"faultInfo": null}'),
         (1, "20260111", t, 200, None, '{"boxOfficeResult": {"dailyBoxOfficeList": null}}'),
         (1, "20260112", t, 200, None, '{"boxOfficeResult": null}'),
+        (1, "20260114", t, 200, None, _body([("Q", "Trailing", "")]) + " <!-- cache -->"),
         # The same day landed twice, and a later crawl with an earlier day for code E.
         (1, "20260113", t, 200, None, _body([("E", "  ", "")])),
         (1, "20260113", t, 200, None, _body([("E", "  ", "")])),
@@ -54,6 +55,7 @@ def test_day_status_and_counts(spark):
         (1, "20260107"): ("http_error", 0), (1, "20260108"): ("request_error", 0),
         (1, "20260109"): ("data_error", 0), (1, "20260110"): ("data_error", 0),
         (1, "20260111"): ("ok", 0), (1, "20260112"): ("data_error", 0), (1, "20260113"): ("ok", 1),
+        (1, "20260114"): ("data_error", 0),
         (2, "20260101"): ("ok", 2),
     }
 
@@ -78,8 +80,8 @@ def test_entries_keep_list_order_and_missing_fields(spark):
 def test_run_summary_counts_successes_only(spark):
     got = {r.crawl_id: r for r in OF.crawl_run_summary(_responses(spark)).collect()}
     one = got[1]
-    assert (one.days_requested, one.requests_ok, one.entries, one.movies_collected) == (13, 5, 6, 3)
-    assert (one.first_day, one.last_day) == ("20260101", "20260113")
+    assert (one.days_requested, one.requests_ok, one.entries, one.movies_collected) == (14, 5, 6, 3)
+    assert (one.first_day, one.last_day) == ("20260101", "20260114")
 
 
 def test_gap_days_list_unfetched_and_failed_days(spark):
@@ -87,5 +89,6 @@ def test_gap_days_list_unfetched_and_failed_days(spark):
             for r in OF.feed_gap_days(spark, _responses(spark), "20260101", "20260115").collect()}
     assert gaps["20260102"] == (1, "data_error")
     assert gaps["20260106"] == (1, "timeout")
-    assert gaps["20260114"] == (0, None)
+    assert gaps["20260114"] == (1, "data_error")
+    assert gaps["20260115"] == (0, None)
     assert "20260101" not in gaps and "20260111" not in gaps
