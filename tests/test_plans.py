@@ -91,3 +91,18 @@ def test_feed_bodies_are_parsed_once(spark):
     df = OF.collect_first_sightings(spark.read.parquet(f"{sf_dir('sf0.01')}/feed_responses.parquet"))
     plan = physical(df)
     assert plan.count("from_json(") == 1, plan
+
+
+def test_window_prunes_month_partitions(spark, tmp_path):
+    src = sf_dir("sf0.01")
+    root = str(tmp_path / "tables")
+    spark.read.parquet(f"{src}/movie_sales.parquet").write.partitionBy("month").parquet(
+        f"{root}/movie_sales.parquet")
+    spark.read.parquet(f"{src}/movie_master.parquet").write.parquet(f"{root}/movie_master.parquet")
+    df = reports.monthly_audience(spark, root)
+    plan = physical(df)
+    scan = sales_scans(plan)[0]
+    pruned = scan.split("PartitionFilters:")[1].split("PushedFilters:")[0]
+    assert "(month#" in pruned and ">= 2026-01" in pruned and "<= 2026-06" in pruned, scan
+    expected = reports.monthly_audience(spark, src).collect()
+    assert df.collect() == expected
