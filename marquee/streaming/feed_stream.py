@@ -63,20 +63,25 @@ def _merge_sightings(spark: SparkSession, table: VersionedTable):
     def merge(changed: DataFrame, batch: int) -> None:
         if table.committed(batch):
             return
-        rows = changed.select(
-            "movie_cd",
-            F.col("b.movie_nm").alias("movie_nm"),
-            F.coalesce(F.col("b.open_dt"), F.lit("")).alias("open_dt"),
-            F.col("b.target_date").alias("first_collected_dt"),
-        )
-        prev = table.read(before=batch)
-        if prev is None:
-            new = rows
-        else:
-            # The change set is small and shaped like the table: only the codes it
-            # names are replaced, so the stored registry is read once and not shuffled.
-            new = prev.join(rows.select("movie_cd"), "movie_cd", "left_anti").unionByName(rows)
-        table.write(new, batch)
+        # The batch is read twice (its codes and its rows): keep it for this batch only.
+        changed.persist()
+        try:
+            rows = changed.select(
+                "movie_cd",
+                F.col("b.movie_nm").alias("movie_nm"),
+                F.coalesce(F.col("b.open_dt"), F.lit("")).alias("open_dt"),
+                F.col("b.target_date").alias("first_collected_dt"),
+            )
+            prev = table.read(before=batch)
+            if prev is None:
+                new = rows
+            else:
+                # The change set is small and shaped like the table: only the codes it
+                # names are replaced, so the stored registry is read once and not shuffled.
+                new = prev.join(rows.select("movie_cd"), "movie_cd", "left_anti").unionByName(rows)
+            table.write(new, batch)
+        finally:
+            changed.unpersist()
     return merge
 
 
