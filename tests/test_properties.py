@@ -108,3 +108,24 @@ def test_totals_add_up(spark, sf):
     assert sum(r.audience_count for r in R.nation_audience(sales, master).collect()) == total
     shares = [r.share_pct for r in R.nation_audience_share(R.nation_audience(sales, master)).collect()]
     assert abs(sum(shares) - 100.0) < 1e-9
+
+
+def _py_genres(gps):
+    import re
+    if gps is None:
+        return []
+    cut = re.sub(r"\s*/\s*[^/]+$", "", gps)
+    return [p.strip() for p in cut.split(",") if p.strip()]
+
+
+packed = st.one_of(st.none(), st.text(alphabet=st.sampled_from(list("ab/ ,")), max_size=14))
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(packed, min_size=1, max_size=20))
+def test_genre_split_matches_python(spark, values):
+    from marquee.functions.genres import genre_array
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, genre_production_status string")
+    got = {r.i: r.g for r in df.select("i", genre_array().alias("g")).collect()}
+    assert got == {i: _py_genres(v) for i, v in enumerate(values)}
