@@ -9,6 +9,7 @@ SQL what the jobs return.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,9 +39,11 @@ def load_join_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _write_all(spark: SparkSession, tables: dict[str, DataFrame], to: str | None) -> str:
+    """Write new snapshots of several tables as concurrent Spark jobs."""
     base = to or run_dir(spark, "snapshot")
-    for name, df in tables.items():
-        write_snapshot(df, f"{base}/{name}.parquet")
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        for f in [pool.submit(write_snapshot, df, f"{base}/{name}.parquet") for name, df in tables.items()]:
+            f.result()
     return base
 
 
