@@ -258,14 +258,20 @@ def ambiguous_titles(movie_code: DataFrame) -> DataFrame:
 
 
 def sales_load_conflicts(new_sales: DataFrame, movie_sales: DataFrame) -> DataFrame:
-    """New sales rows whose (movie, month) is already stored, with both sets of figures."""
+    """New sales rows whose (movie, month) is already stored, with both sets of figures.
+
+    Stored rows are first narrowed to the keys of the new rows (a semi-join
+    whose small side is the new keys), so the stored table is scanned but not
+    shuffled as a whole.
+    """
+    new = new_sales.select("movie_id", "month",
+                           F.col("sales_amount").alias("new_sales_amount"),
+                           F.col("audience_count").alias("new_audience_count"))
     stored = (movie_sales.select("movie_id", "month",
                                  F.col("sales_amount").alias("stored_sales_amount"),
                                  F.col("audience_count").alias("stored_audience_count"))
+              .join(new.select("movie_id", "month"), ["movie_id", "month"], "left_semi")
               .dropDuplicates(["movie_id", "month"]))
-    new = new_sales.select("movie_id", "month",
-                           F.col("sales_amount").alias("new_sales_amount"),
-                           F.col("audience_count").alias("new_audience_count"))
     return (new.join(stored, ["movie_id", "month"], "inner")
             .select("movie_id", "month", "stored_sales_amount", "new_sales_amount",
                     "stored_audience_count", "new_audience_count"))

@@ -98,8 +98,11 @@ def append_violations(name: str, stored: DataFrame, new: DataFrame,
     """
     keys = list(schemas.PRIMARY_KEYS[name])
     within = primary_key_violations(name, new)
-    clash = (new.select(*keys).distinct()
-             .join(stored.select(*keys).distinct(), keys, "left_semi")
+    # Stored keys stream through a semi-join against the (small) new keys;
+    # only the clashing keys are deduplicated.
+    clash = (stored.select(*keys)
+             .join(new.select(*keys).distinct(), keys, "left_semi")
+             .distinct()
              .select(F.lit(name).alias("table_name"), F.lit("primary_key").alias("rule"),
                      F.col("movie_id"), _other_key(name).alias("other_key")))
     parts = [within, clash, row_rule_violations(name, new)]
