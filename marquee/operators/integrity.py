@@ -198,7 +198,9 @@ def delete_codes(selected: DataFrame, movie_code: DataFrame,
     the new code table. Sales neither block nor change.
     """
     sel = selected.select("movie_id").distinct()
-    referenced = master.select("movie_id").distinct().withColumn("_ref", F.lit(True))
+    # Only master rows of selected codes matter; narrow master before deduplicating.
+    referenced = (master.select("movie_id").join(sel, "movie_id", "left_semi")
+                  .distinct().withColumn("_ref", F.lit(True)))
     outcome = (sel.join(referenced, "movie_id", "left")
                .select("movie_id",
                        F.when(F.col("_ref"), F.lit("refused")).otherwise(F.lit("deleted")).alias("outcome")))
