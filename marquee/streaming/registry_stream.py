@@ -29,21 +29,18 @@ def _apply(base: DataFrame, state: VersionedTable, refused: VersionedTable):
     def apply(batch_rows: DataFrame, batch: int) -> None:
         if state.committed(batch):
             return
-        # The batch feeds the refusal list and the merge: keep it for this batch only.
-        batch_rows.persist()
-        try:
-            refused.write(OR.refused_batches(batch_rows), batch)
-            rows = OR.applied_rows(batch_rows)
-            prev = state.read(before=batch, schema=STATE_SCHEMA)
-            if prev is None:
-                prev = OR.initial_state(base)
-            touched = rows.select("movie_id").distinct()
-            # Only codes named by this batch change: merge them, keep the rest as is.
-            changed = OR.merge_batches(prev.join(touched, "movie_id", "left_semi"), rows)
-            new = prev.join(touched, "movie_id", "left_anti").unionByName(changed)
-            state.write(new, batch)
-        finally:
-            batch_rows.unpersist()
+        # The batch is a plain read of the landed files, so using it twice
+        # re-reads them rather than holding them in memory.
+        refused.write(OR.refused_batches(batch_rows), batch)
+        rows = OR.applied_rows(batch_rows)
+        prev = state.read(before=batch, schema=STATE_SCHEMA)
+        if prev is None:
+            prev = OR.initial_state(base)
+        touched = rows.select("movie_id").distinct()
+        # Only codes named by this batch change: merge them, keep the rest as is.
+        changed = OR.merge_batches(prev.join(touched, "movie_id", "left_semi"), rows)
+        new = prev.join(touched, "movie_id", "left_anti").unionByName(changed)
+        state.write(new, batch)
     return apply
 
 
