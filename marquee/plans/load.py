@@ -137,14 +137,17 @@ def checked_append(spark: SparkSession, warehouse: str, name: str, new_rows: Dat
 
 
 def create_tables(spark: SparkSession, warehouse: str) -> None:
-    """Create the five stored tables, empty, in ``warehouse``."""
-    for name in schemas.STORED_TABLES:
-        part = "month" if name == "movie_sales" else None
+    """Create the five stored tables, empty, in ``warehouse`` (as concurrent jobs)."""
+    def create(name: str) -> None:
         w = empty_table(spark, name).write.mode("errorifexists")
-        if part:
-            w = w.partitionBy(part)
+        if name == "movie_sales":
+            w = w.partitionBy("month")
         w.parquet(table_path(warehouse, name))
 
+    with ThreadPoolExecutor(max_workers=len(schemas.STORED_TABLES)) as pool:
+        for f in [pool.submit(create, n) for n in schemas.STORED_TABLES]:
+            f.result()
+
 
 def build_movie_database(spark: SparkSession, inputs: str, warehouse: str,
                          now: dt.datetime | None = None) -> DataFrame:
