@@ -106,3 +106,14 @@ def test_window_prunes_month_partitions(spark, tmp_path):
     assert "(month#" in pruned and ">= 2026-01" in pruned and "<= 2026-06" in pruned, scan
     expected = reports.monthly_audience(spark, src).collect()
     assert df.collect() == expected
+
+
+def test_render_joins_once_and_reads_the_checkpoint(spark):
+    from marquee.plans.dashboard import dashboard_render
+
+    plan = physical(dashboard_render(spark, sf_dir("sf0.01")))
+    scans = [ln for ln in plan.splitlines() if "FileScan parquet" in ln]
+    # Sales feed only the two filter lists; master only the genre list.
+    assert sum("movie_sales" in ln for ln in scans) == 2
+    assert sum("movie_master" in ln for ln in scans) == 1
+    assert "ExistingRDD" in plan
