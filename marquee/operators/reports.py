@@ -264,6 +264,25 @@ def distributor_monthly_share(sales: DataFrame, master: DataFrame, distribution:
             .orderBy("month", F.desc("sales_amount"), "distributor"))
 
 
+def genre_monthly_audience(sales: DataFrame, master: DataFrame, start: str = START,
+                           end: str = END) -> DataFrame:
+    """Audience per month and genre, each genre credited with its movie's full audience."""
+    rows = joined_rows(sales, master, None, None, start, end)
+    return (rows.select("month", F.explode(genre_array()).alias("genre"), "audience_count")
+            .groupBy("month", "genre")
+            .agg(F.sum("audience_count").cast("bigint").alias("audience_count"))
+            .orderBy("month", F.desc("audience_count"), "genre"))
+
+
+def nation_monthly_sales(sales: DataFrame, master: DataFrame, start: str = START,
+                         end: str = END) -> DataFrame:
+    """Sales per month and nation group (Korea, USA, other)."""
+    rows = joined_rows(sales, master, None, None, start, end)
+    out = (rows.groupBy("month", nation_group().alias("nation_group"))
+           .agg(F.sum("sales_amount").cast("bigint").alias("sales_amount")))
+    return out.orderBy("month", category_position("nation_group", schemas.NATION_ORDER))
+
+
 # --------------------------------------------------------------------------- detail and KPIs
 
 

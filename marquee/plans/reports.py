@@ -127,6 +127,16 @@ def distributor_monthly_share(spark: SparkSession, root: str) -> DataFrame:
     return R.distributor_monthly_share(sales, master, read_table(spark, root, "movie_distribution"))
 
 
+def genre_monthly_audience(spark: SparkSession, root: str) -> DataFrame:
+    """Genre trend: audience per month and genre."""
+    return R.genre_monthly_audience(*_sales_master(spark, root))
+
+
+def nation_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Nation trend: sales per month and nation group."""
+    return R.nation_monthly_sales(*_sales_master(spark, root))
+
+
 def approx_movie_count(spark: SparkSession, root: str) -> DataFrame:
     """Estimated number of distinct display titles."""
     sales, master = _sales_master(spark, root)
@@ -308,3 +318,14 @@ DISTRIBUTOR_MONTHLY_SHARE_SQL = f"""
            END AS share_pct
     FROM bd JOIN mt ON bd.month = mt.month
 """
+
+GENRE_MONTHLY_AUDIENCE_SQL = f"""
+    WITH g AS (SELECT month, unnest({_GENRES}) AS genre, audience_count FROM ({_JOINED}) j)
+    SELECT month, genre, CAST(sum(audience_count) AS BIGINT) AS audience_count FROM g
+    GROUP BY month, genre
+"""
+
+NATION_MONTHLY_SALES_SQL = f"""
+    SELECT month, {_NATION_GROUP} AS nation_group, CAST(sum(sales_amount) AS BIGINT) AS sales_amount
+    FROM ({_JOINED}) j GROUP BY 1, 2
+"""

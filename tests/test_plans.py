@@ -14,6 +14,7 @@ REPORTS = [
     reports.monthly_audience_any_genre, reports.genre_sales_selected, reports.nation_sales_month_range,
     reports.kpis_all_genres_selected, reports.detail_months_and_genre, reports.genre_sales_months,
     reports.audience_by_production_year, reports.sales_by_distributor, reports.approx_monthly_movies,
+    reports.distributor_monthly_share, reports.genre_monthly_audience, reports.nation_monthly_sales,
 ]
 ALL = REPORTS + [
     reports.month_list, feed.crawl_day_status, feed.feed_entries, feed.crawl_run_summary,

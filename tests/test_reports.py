@@ -28,6 +28,8 @@ CASES = [
     (P.audience_by_production_year, P.AUDIENCE_BY_PRODUCTION_YEAR_SQL, False),
     (P.sales_by_distributor, P.SALES_BY_DISTRIBUTOR_SQL, False),
     (P.distributor_monthly_share, P.DISTRIBUTOR_MONTHLY_SHARE_SQL, False),
+    (P.genre_monthly_audience, P.GENRE_MONTHLY_AUDIENCE_SQL, False),
+    (P.nation_monthly_sales, P.NATION_MONTHLY_SALES_SQL, False),
 ]
 
 
