@@ -240,3 +240,27 @@ def daily_feed_sales(responses: DataFrame) -> DataFrame:
                     F.col("b.sales_amt").try_cast("bigint").alias("sales_amount"),
                     F.col("b.audi_cnt").try_cast("bigint").alias("audience_count"))
             .orderBy("target_date", "rank", "movie_cd"))
+
+
+def feed_sales_agreement(daily: DataFrame, movie_sales: DataFrame) -> DataFrame:
+    """Per movie and month, the feed's daily figures summed beside the stored monthly ones.
+
+    ``daily`` is ``daily_feed_sales``; months are the ``yyyy-MM`` of the feed
+    days and must equal the stored month text. Only pairs present on both
+    sides are listed. Stored rows are narrowed to the feed's keys first.
+    """
+    feed = (daily.groupBy(F.col("movie_cd").alias("movie_id"),
+                          F.concat_ws("-", F.substring("target_date", 1, 4),
+                                      F.substring("target_date", 5, 2)).alias("month"))
+            .agg(F.count(F.lit(1)).alias("feed_days"),
+                 F.sum("sales_amount").cast("bigint").alias("feed_sales_amount"),
+                 F.sum("audience_count").cast("bigint").alias("feed_audience_count")))
+    stored = (movie_sales.select("movie_id", "month",
+                                 F.col("sales_amount").alias("stored_sales_amount"),
+                                 F.col("audience_count").alias("stored_audience_count"))
+              .join(feed.select("movie_id", "month"), ["movie_id", "month"], "left_semi")
+              .dropDuplicates(["movie_id", "month"]))
+    return (feed.join(stored, ["movie_id", "month"], "inner")
+            .select("movie_id", "month", "feed_days", "feed_sales_amount", "stored_sales_amount",
+                    "feed_audience_count", "stored_audience_count")
+            .orderBy("movie_id", "month"))

@@ -51,6 +51,12 @@ def daily_feed_sales(spark: SparkSession, root: str) -> DataFrame:
     return OF.daily_feed_sales(_responses(spark, root))
 
 
+def feed_sales_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """The feed's daily figures summed per movie and month beside the stored monthly sales."""
+    return OF.feed_sales_agreement(OF.daily_feed_sales(_responses(spark, root)),
+                                   read_table(spark, root, "movie_sales"))
+
+
 def export_registry(registry: DataFrame, folder: str, single_file: bool = False) -> tuple[str, int]:
     """Export the registry CSV (header, byte-order mark, CRLF) sorted by code.
 
@@ -205,3 +211,15 @@ DAILY_FEED_SALES_SQL = f"""
            CASE WHEN regexp_full_match(trim(ac), '[+-]?[0-9]+') THEN TRY_CAST(trim(ac) AS BIGINT) END AS audience_count
     FROM k WHERE rn = 1
 """
+
+FEED_SALES_AGREEMENT_SQL = f"""
+    WITH d AS ({DAILY_FEED_SALES_SQL}),
+    f AS (SELECT movie_cd AS movie_id, substr(target_date, 1, 4) || '-' || substr(target_date, 5, 2) AS month,
+                 CAST(count(*) AS BIGINT) AS feed_days, CAST(sum(sales_amount) AS BIGINT) AS feed_sales_amount,
+                 CAST(sum(audience_count) AS BIGINT) AS feed_audience_count
+          FROM d GROUP BY 1, 2),
+    s AS (SELECT DISTINCT ON (movie_id, month) movie_id, month, sales_amount, audience_count FROM movie_sales)
+    SELECT f.movie_id, f.month, f.feed_days, f.feed_sales_amount, s.sales_amount AS stored_sales_amount,
+           f.feed_audience_count, s.audience_count AS stored_audience_count
+    FROM f JOIN s ON f.movie_id = s.movie_id AND f.month = s.month
+"""

@@ -16,6 +16,7 @@ CASES = [
     (P.crawl_run_summary, P.CRAWL_RUN_SUMMARY_SQL, False),
     (P.feed_gap_days, P.FEED_GAP_DAYS_SQL, True),
     (P.daily_feed_sales, P.DAILY_FEED_SALES_SQL, False),
+    (P.feed_sales_agreement, P.FEED_SALES_AGREEMENT_SQL, False),
 ]
 
 
