@@ -92,3 +92,19 @@ def test_gap_days_list_unfetched_and_failed_days(spark):
     assert gaps["20260114"] == (1, "data_error")
     assert gaps["20260115"] == (0, None)
     assert "20260101" not in gaps and "20260111" not in gaps
+
+
+def test_heavily_repeated_landing_changes_nothing(spark):
+    from pyspark.sql import functions as F
+
+    from tests.conftest import sf_dir
+
+    feed = spark.read.parquet(f"{sf_dir('sf0.01')}/feed_responses.parquet")
+    hot = feed.where("http_status = 200").orderBy("crawl_id", "target_date").limit(1)
+    # One landed row repeated until it is about a third of all rows.
+    copies = hot.withColumn("_k", F.explode(F.sequence(F.lit(1), F.lit(180)))).drop("_k")
+    skewed = feed.unionByName(copies).repartition(8)
+    for job in (OF.crawl_day_status, OF.feed_entries):
+        assert sorted(job(skewed).collect()) == sorted(job(feed).collect())
+    assert sorted(OF.collect_first_sightings(skewed).collect()) == sorted(OF.collect_first_sightings(feed).collect())
+    assert sorted(OF.crawl_run_summary(skewed).collect()) == sorted(OF.crawl_run_summary(feed).collect())
