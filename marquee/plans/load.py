@@ -1,8 +1,9 @@
 """Load jobs: conform registry, catalog and chart inputs into the five movie tables.
 
-Each ``load_*`` job returns the conformed new rows. ``append_*`` functions
-check stored plus new rows against the declared rules and append only when
-every check passes; ``build_movie_database`` runs the whole load in
+Each ``load_*`` job returns the conformed new rows. ``checked_append``
+checks what an append adds against the declared rules and appends only when
+every check passes; ``build_movie_database`` (from tables) and
+``build_movie_database_from_csv`` (from files) run the whole load in
 dependency order into a warehouse folder. The ``*_SQL`` constants state in
 DuckDB SQL what the jobs return.
 """

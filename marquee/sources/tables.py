@@ -82,8 +82,9 @@ def append_checked(new_rows: DataFrame, path: str, violations: DataFrame,
                    on_refuse: Callable[[DataFrame], None] | None = None) -> str:
     """Append ``new_rows`` to the table at ``path`` only if ``violations`` is empty.
 
-    ``violations`` is computed over stored plus new rows by the caller. Only a
-    sample of at most 20 violations reaches the Spark driver for the error message.
+    ``violations`` is computed by the caller (for example, the violations the
+    new rows would add to the stored ones). Only a sample of at most 20
+    violations reaches the Spark driver for the error message.
     Returns the table path.
     """
     sample = violations.limit(20).collect()
