@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee import schemas
 from marquee.operators import feed as OF
-from marquee.session import run_dir
+from marquee.session import run_dir, work_dir
 from marquee.sources.csv_files import write_csv_layout
 from marquee.sources.feed_source import land_daily_feed
 from marquee.sources.tables import read_table
@@ -83,7 +83,9 @@ def collect_first_sightings(spark: SparkSession, root: str, export_to: str | Non
     session's work folder; each run adds a newer export) and logs the number
     of movies collected.
     """
-    registry = OF.collect_first_sightings(_responses(spark, root))
+    work_dir(spark)
+    # Computed once: the export and the returned registry read the same copy.
+    registry = OF.collect_first_sightings(_responses(spark, root)).checkpoint(eager=True)
     export_registry(registry, export_to or run_dir(spark, "registry-csv"))
     return registry
 

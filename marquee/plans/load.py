@@ -61,8 +61,11 @@ def load_movie_sales(spark: SparkSession, root: str, quarantine_to: str | None =
     Rejected chart rows go, with their reason, to a quarantine table
     (``quarantine_to`` or a new folder under the work folder).
     """
-    accepted, rejected = C.sales_rows(read_table(spark, root, "chart_rows"),
-                                      read_table(spark, root, "movie_master"))
+    chart, master = read_table(spark, root, "chart_rows"), read_table(spark, root, "movie_master")
+    work_dir(spark)
+    # Typed and matched once; the quarantine and the accepted rows both read this copy.
+    cand = C.sales_candidates(chart, master).checkpoint(eager=True)
+    accepted, rejected = C.sales_rows(chart, master, candidates=cand)
     write_snapshot(rejected, quarantine_to or run_dir(spark, "sales-quarantine"))
     return accepted
 
