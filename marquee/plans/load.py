@@ -38,10 +38,16 @@ log = logging.getLogger(__name__)
 LOADER = "marquee"
 
 
-def load_movie_master(spark: SparkSession, root: str) -> DataFrame:
-    """New master rows: catalog rows tied by title to exactly one movie code."""
-    matched = C.matched_catalog(read_table(spark, root, "catalog_rows"), read_table(spark, root, "movie_code"))
-    return C.master_rows(matched)
+def load_movie_master(spark: SparkSession, root: str, report_to: str | None = None) -> DataFrame:
+    """New master rows: catalog rows tied by title to exactly one movie code.
+
+    Catalog titles that match no code, several codes or several catalog rows
+    are written as a report (``report_to`` or a new folder under the work
+    folder). ``checked_append`` appends the rows to a stored table.
+    """
+    catalog, codes = read_table(spark, root, "catalog_rows"), read_table(spark, root, "movie_code")
+    write_snapshot(C.catalog_match_report(catalog, codes), report_to or run_dir(spark, "catalog-match-report"))
+    return C.master_rows(C.matched_catalog(catalog, codes))
 
 
 def load_movie_production(spark: SparkSession, root: str) -> DataFrame:

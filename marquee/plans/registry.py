@@ -20,14 +20,17 @@ def refused_registry_batches(spark: SparkSession, root: str) -> DataFrame:
 def upsert_movie_codes(spark: SparkSession, root: str, snapshot_to: str | None = None) -> DataFrame:
     """Apply every registry batch to the stored code table.
 
-    Refused batches are listed by ``refused_registry_batches``. The result is
-    written as a new snapshot of ``movie_code`` (to ``snapshot_to`` or a new
-    folder under the work folder) and returned from that snapshot, so readers
-    see exactly what was stored.
+    Batches that list a code twice are refused and recorded (batch id, time,
+    rows and repeated codes) in ``refused_batches.parquet``; the new table is
+    written as ``movie_code.parquet``, both in a new folder (``snapshot_to`` or
+    one under the work folder). The result is returned from the snapshot, so
+    readers see exactly what was stored.
     """
-    result = OR.upsert_movie_codes(read_table(spark, root, "movie_code"),
-                                   read_table(spark, root, "registry_rows"))
-    path = write_snapshot(result, snapshot_to or run_dir(spark, "movie_code"))
+    codes, registry = read_table(spark, root, "movie_code"), read_table(spark, root, "registry_rows")
+    base = snapshot_to or run_dir(spark, "movie-code-upsert")
+    write_snapshot(OR.refused_batches(registry), f"{base}/refused_batches.parquet")
+    result = OR.upsert_movie_codes(codes, registry)
+    path = write_snapshot(result, f"{base}/movie_code.parquet")
     return spark.read.schema(result.schema).parquet(path)
 
 

@@ -91,3 +91,12 @@ def test_batch_effects_count_inserts_then_updates(spark):
     ])
     got = {r.batch_id: (r.inserted, r.updated) for r in OR.registry_batch_effects(_codes(spark), rows).collect()}
     assert got == {1: (1, 1), 2: (1, 1)}
+
+
+def test_upsert_job_records_refused_batches(spark, tmp_path):
+    root = sf_dir("sf0.01")
+    out = str(tmp_path / "upsert")
+    P.upsert_movie_codes(spark, root, snapshot_to=out)
+    refused = sorted(r.batch_id for r in spark.read.parquet(f"{out}/refused_batches.parquet").collect())
+    expected = sorted(r.batch_id for r in P.refused_registry_batches(spark, root).collect())
+    assert refused == expected and len(refused) > 0
