@@ -38,6 +38,21 @@ log = logging.getLogger(__name__)
 LOADER = "marquee"
 
 
+def check_against_stored(spark: SparkSession, root: str, name: str, new_rows: DataFrame,
+                         parents: tuple[str, ...] = (), report_to: str | None = None) -> str:
+    """Write the violations appending ``new_rows`` to the stored table ``name`` under
+    ``root`` would add (keys against stored keys, references, ranges, lengths).
+
+    The same check gates ``checked_append``; here the result is kept as a
+    report (``report_to`` or a new folder under the work folder) instead of
+    refusing, so the load's new rows can be reviewed before any append.
+    """
+    stamped = to_stored(new_rows, name, None, LOADER)
+    parent_tables = {p: read_table(spark, root, p) for p in parents}
+    violations = I.append_violations(name, read_table(spark, root, name), stamped, parent_tables)
+    return write_snapshot(violations, report_to or run_dir(spark, f"{name}-append-check"))
+
+
 def load_movie_master(spark: SparkSession, root: str, report_to: str | None = None) -> DataFrame:
     """New master rows: catalog rows tied by title to exactly one movie code.
 
@@ -47,18 +62,26 @@ def load_movie_master(spark: SparkSession, root: str, report_to: str | None = No
     """
     catalog, codes = read_table(spark, root, "catalog_rows"), read_table(spark, root, "movie_code")
     write_snapshot(C.catalog_match_report(catalog, codes), report_to or run_dir(spark, "catalog-match-report"))
-    return C.master_rows(C.matched_catalog(catalog, codes))
+    rows = C.master_rows(C.matched_catalog(catalog, codes))
+    check_against_stored(spark, root, "movie_master", rows, ("movie_code",))
+    return rows
 
 
 def load_movie_production(spark: SparkSession, root: str) -> DataFrame:
-    """New production rows for the same matched catalog rows."""
+    """New production rows for the same matched catalog rows; the check of each id
+    against the stored master is written as a report."""
     matched = C.matched_catalog(read_table(spark, root, "catalog_rows"), read_table(spark, root, "movie_code"))
-    return C.production_rows(matched)
+    rows = C.production_rows(matched)
+    check_against_stored(spark, root, "movie_production", rows, ("movie_master",))
+    return rows
 
 
 def load_movie_distribution(spark: SparkSession, root: str) -> DataFrame:
-    """The movie-to-distributor bridge from chart rows tied to one master movie."""
-    return C.distribution_rows(read_table(spark, root, "chart_rows"), read_table(spark, root, "movie_master"))
+    """The movie-to-distributor bridge from chart rows tied to one master movie; the
+    key and reference check against the stored tables is written as a report."""
+    rows = C.distribution_rows(read_table(spark, root, "chart_rows"), read_table(spark, root, "movie_master"))
+    check_against_stored(spark, root, "movie_distribution", rows, ("movie_master",))
+    return rows
 
 
 def load_movie_sales(spark: SparkSession, root: str, quarantine_to: str | None = None) -> DataFrame:
@@ -73,6 +96,7 @@ def load_movie_sales(spark: SparkSession, root: str, quarantine_to: str | None =
     cand = C.sales_candidates(chart, master).checkpoint(eager=True)
     accepted, rejected = C.sales_rows(chart, master, candidates=cand)
     write_snapshot(rejected, quarantine_to or run_dir(spark, "sales-quarantine"))
+    check_against_stored(spark, root, "movie_sales", accepted)
     return accepted
 
 

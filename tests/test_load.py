@@ -28,3 +28,14 @@ CASES = [
 def test_load_job_matches_sql(spark, sf, job, sql, ordered):
     root = sf_dir(sf)
     assert_matches(job(spark, root), root, sql, ordered=ordered)
+
+
+def test_append_check_report_finds_stored_keys(spark, tmp_path):
+    root = sf_dir("sf0.01")
+    new = P.load_movie_master(spark, root)
+    report = P.check_against_stored(spark, root, "movie_master", new, ("movie_code",),
+                                    report_to=str(tmp_path / "check"))
+    found = spark.read.parquet(report)
+    clashes = found.where("rule = 'primary_key'").count()
+    stored = spark.read.parquet(f"{root}/movie_master.parquet").select("movie_id")
+    assert clashes == new.select("movie_id").join(stored, "movie_id", "left_semi").count()
