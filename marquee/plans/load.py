@@ -38,6 +38,12 @@ log = logging.getLogger(__name__)
 LOADER = "marquee"
 
 
+def _once(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the checkpoint folder; the check and the caller read that copy."""
+    work_dir(spark)
+    return rows.checkpoint(eager=True)
+
+
 def check_against_stored(spark: SparkSession, root: str, name: str, new_rows: DataFrame,
                          parents: tuple[str, ...] = (), report_to: str | None = None) -> str:
     """Write the violations appending ``new_rows`` to the stored table ``name`` under
@@ -62,7 +68,7 @@ def load_movie_master(spark: SparkSession, root: str, report_to: str | None = No
     """
     catalog, codes = read_table(spark, root, "catalog_rows"), read_table(spark, root, "movie_code")
     write_snapshot(C.catalog_match_report(catalog, codes), report_to or run_dir(spark, "catalog-match-report"))
-    rows = C.master_rows(C.matched_catalog(catalog, codes))
+    rows = _once(spark, C.master_rows(C.matched_catalog(catalog, codes)))
     check_against_stored(spark, root, "movie_master", rows, ("movie_code",))
     return rows
 
@@ -71,7 +77,7 @@ def load_movie_production(spark: SparkSession, root: str) -> DataFrame:
     """New production rows for the same matched catalog rows; the check of each id
     against the stored master is written as a report."""
     matched = C.matched_catalog(read_table(spark, root, "catalog_rows"), read_table(spark, root, "movie_code"))
-    rows = C.production_rows(matched)
+    rows = _once(spark, C.production_rows(matched))
     check_against_stored(spark, root, "movie_production", rows, ("movie_master",))
     return rows
 
@@ -79,7 +85,8 @@ def load_movie_production(spark: SparkSession, root: str) -> DataFrame:
 def load_movie_distribution(spark: SparkSession, root: str) -> DataFrame:
     """The movie-to-distributor bridge from chart rows tied to one master movie; the
     key and reference check against the stored tables is written as a report."""
-    rows = C.distribution_rows(read_table(spark, root, "chart_rows"), read_table(spark, root, "movie_master"))
+    rows = _once(spark, C.distribution_rows(read_table(spark, root, "chart_rows"),
+                                            read_table(spark, root, "movie_master")))
     check_against_stored(spark, root, "movie_distribution", rows, ("movie_master",))
     return rows
 
