@@ -77,6 +77,10 @@ def test_hot_keys_combine_before_the_shuffle(spark, job, partial):
     elif job is feed.collect_first_sightings:
         from marquee.operators import feed as OF
         df = OF.collect_first_sightings(spark.read.parquet(f"{root}/feed_responses.parquet"))
+    elif job is load.load_movie_master:
+        from marquee.operators import conform as C
+        df = C.master_rows(C.matched_catalog(spark.read.parquet(f"{root}/catalog_rows.parquet"),
+                                             spark.read.parquet(f"{root}/movie_code.parquet")))
     elif job is load.load_movie_sales:
         from marquee.operators import conform as C
         df, _ = C.sales_rows(spark.read.parquet(f"{root}/chart_rows.parquet"),
