@@ -91,3 +91,13 @@ def test_versioned_table_ignores_unfinished_and_never_rewrites(spark, tmp_path):
     assert not vt.committed(3) and vt.committed(2)
     assert vt.write(spark.createDataFrame([(99,)], "x int"), 2) == p2
     assert [r.x for r in vt.read().collect()] == [2]
+
+
+def test_stream_source_globs_a_single_file(spark, tmp_path):
+    from marquee.streaming.versioned import stream_source
+
+    folder = str(tmp_path / "landing")
+    spark.createDataFrame([(1,)], "x int").write.parquet(folder)
+    assert stream_source(spark, folder) == folder
+    f = sf_dir("sf0.01") + "/feed_responses.parquet"
+    assert stream_source(spark, f) == f[:-1] + "[t]"
