@@ -155,10 +155,14 @@ def monthly_audience(sales: DataFrame, master: DataFrame, months: Sequence[str]
 
 
 def nation_from_totals(totals: DataFrame, measure: str) -> DataFrame:
-    """``measure`` per nation group, in display order, from rows carrying ``main_nation``."""
+    """``measure`` per nation group, in display order, from rows carrying ``main_nation``.
+
+    The result has at most three rows, so it is sorted in one partition rather
+    than range-partitioned (which would first sample it in a job of its own).
+    """
     out = (totals.groupBy(nation_group().alias("nation_group"))
            .agg(F.sum(measure).cast("bigint").alias(measure)))
-    return out.orderBy(category_position("nation_group", schemas.NATION_ORDER))
+    return out.coalesce(1).sortWithinPartitions(category_position("nation_group", schemas.NATION_ORDER))
 
 
 def totals_from_rows(rows: DataFrame) -> DataFrame:
@@ -379,7 +383,8 @@ def nation_audience_share(nation_audience_df: DataFrame) -> DataFrame:
     total = F.sum("audience_count").over(Window.partitionBy())
     return (kept.select("nation_group", "audience_count",
                         (F.lit(100.0) * F.col("audience_count") / total).alias("share_pct"))
-            .orderBy(category_position("nation_group", schemas.NATION_ORDER)))
+            .coalesce(1)
+            .sortWithinPartitions(category_position("nation_group", schemas.NATION_ORDER)))
 
 
 def screen_audience_points(detail: DataFrame) -> DataFrame:
