@@ -55,7 +55,8 @@ def _sweep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             rules.append(best[3])
             verdicts.append(best[4])
         urls = batch[batch["rule"].isna()]
-        yield urls.assign(rule=rules, verdict=verdicts)[["page_id", "host", "path", "rule", "verdict"]]
+        if len(urls):
+            yield urls.assign(rule=rules, verdict=verdicts)[["page_id", "host", "path", "rule", "verdict"]]
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:

@@ -1,6 +1,6 @@
 """Words, lines and shingles of whole texts as numpy arrays.
 
-Texts are UTF-8 bytes. They are joined into buffers of about a megabyte, and all
+Texts are UTF-8 bytes. They are joined into buffers of about half a megabyte, and all
 texts of a buffer are handled by the same array operations, so a million short
 texts cost no more than a few long ones. A text longer than a buffer gets a
 buffer of its own. Words are runs of anything but the six ASCII spaces.
@@ -14,7 +14,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-BUFFER_BYTES = 1 << 20
+BUFFER_BYTES = 1 << 19
 
 
 def mix(x: np.ndarray) -> np.ndarray:
