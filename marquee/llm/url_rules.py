@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: URLs drawn for each task to choose where the key ranges start. They decide the load only, not the result.
-SPLIT_SAMPLE = 100
+SPLIT_SAMPLE = 20
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: After every character that a key can hold.
 _AFTER = "\U0010ffff"
