@@ -9,6 +9,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 from collections.abc import Callable
 
@@ -33,6 +34,14 @@ def jobs() -> dict[str, Job]:
     return dict(sorted(out.items()))
 
 
+def month_choice(text: str) -> list[str]:
+    """Months named one by one, or all months of a range ``first..last``."""
+    if ".." not in text:
+        return text.split(",")
+    first, last = (12 * int(m[:4]) + int(m[5:7]) - 1 for m in text.split(".."))
+    return [f"{m // 12}-{m % 12 + 1:02d}" for m in range(first, last + 1)]
+
+
 def main(argv: list[str] | None = None) -> int:
     p = argparse.ArgumentParser(prog="python -m marquee", description=__doc__,
                                 formatter_class=argparse.RawDescriptionHelpFormatter)
@@ -45,6 +54,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--format", default="parquet", choices=("parquet", "csv", "json"))
     run.add_argument("--show", type=int, default=0, help="print this many rows")
     run.add_argument("--master", help="Spark master, e.g. local[8]; default from spark-submit")
+    run.add_argument("--months", type=month_choice, help="reports only: months like 2026-02,2026-04 or a range 2026-02..2026-04")
+    run.add_argument("--genres", type=lambda text: text.split(","), help="reports only: genres, separated by commas")
     args = p.parse_args(argv)
 
     table = jobs()
@@ -56,8 +67,12 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in table:
         print(f"unknown job {args.job!r}; see 'list'", file=sys.stderr)
         return 2
+    chosen = {k: v for k, v in (("months", args.months), ("genres", args.genres)) if v}
+    if not chosen.keys() <= inspect.signature(table[args.job]).parameters.keys():
+        print(f"{args.job} takes no such filter", file=sys.stderr)
+        return 2
     spark = build_session(f"marquee-{args.job}", master=args.master)
-    df = table[args.job](spark, args.root)
+    df = table[args.job](spark, args.root, **chosen)
     if args.out:
         w = df.write.mode("errorifexists")
         if args.format == "csv":

@@ -1,20 +1 @@
 """Column expressions shared by the jobs; all run inside the JVM."""
-
-from marquee.functions.text import (
-    blank_to_null,
-    clean_values,
-    collapse_spaces,
-    decimal_share,
-    label_blank,
-    parse_date,
-    strip_ws,
-    title_key,
-    whole_number,
-)
-from marquee.functions.genres import genre_array, genre_text, has_any_genre
-
-__all__ = [
-    "blank_to_null", "clean_values", "collapse_spaces", "decimal_share", "label_blank",
-    "parse_date", "strip_ws", "title_key", "whole_number",
-    "genre_array", "genre_text", "has_any_genre",
-]

@@ -34,11 +34,14 @@ BODY = T.StructType([
 def body_keys(body: Column | str = "body") -> Column:
     """Top-level keys of the body; NULL unless it is a JSON object.
 
-    ``json_object_keys`` reads the first value only, so a body must also end
-    with the object's closing brace: text after the object is not JSON.
+    ``json_object_keys`` reads the first value only. That the body holds nothing
+    else shows when it is put into an array, which must then have one element;
+    the second array catches a body that closes the first one itself.
     """
     b = F.col(body) if isinstance(body, str) else body
-    return F.when(b.rlike(r"\}\s*$"), F.json_object_keys(b))
+    alone = F.json_array_length(F.concat(F.lit("["), b, F.lit("]"))) == 1
+    closed = F.json_array_length(F.concat(F.lit("[["), b, F.lit("]]"))) == 1
+    return F.when(alone & closed, F.json_object_keys(b))
 
 
 def parsed_body(body: Column | str = "body") -> Column:

@@ -57,10 +57,13 @@ def decimal_share(c: Column | str) -> Column:
 
 
 def clean_values(values: Iterable[str | None] | None) -> list[str]:
-    """Clean a filter list: strip each value, drop None and blanks, deduplicate, sort.
+    """The stripped values of a filter list, each once and in the order given, without blanks.
 
     An empty result means "no filter" to every caller.
     """
-    if not values:
-        return []
-    return sorted({str(v).strip() for v in values if v is not None and str(v).strip()})
+    kept: dict[str, None] = {}
+    for value in values or ():
+        text = "" if value is None else value.strip()
+        if text:
+            kept[text] = None
+    return list(kept)

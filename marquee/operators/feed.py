@@ -159,8 +159,16 @@ def crawl_run_summary(responses: DataFrame) -> DataFrame:
 
 def date_spine(spark: SparkSession, start: dt.date | str, end: dt.date | str,
                today: dt.date | None = None) -> DataFrame:
-    """One ``target_date`` (yyyyMMdd) per day from ``start`` to the earlier of
-    ``end`` and yesterday, inclusive; no rows when ``start`` is after that.
+    """The days to fetch: like ``day_list``, but none after yesterday.
+
+    ``today`` is the current date unless given.
+    """
+    yesterday = (today or dt.date.today()) - dt.timedelta(days=1)
+    return day_list(spark, start, end).where(F.col("target_date") <= yesterday.strftime("%Y%m%d"))
+
+
+def day_list(spark: SparkSession, start: dt.date | str, end: dt.date | str) -> DataFrame:
+    """One ``target_date`` (yyyyMMdd) per day from ``start`` to ``end``, inclusive.
 
     A start after the end, or a date that does not parse, is an error.
     """
@@ -168,13 +176,8 @@ def date_spine(spark: SparkSession, start: dt.date | str, end: dt.date | str,
     e = _as_date(end)
     if s > e:
         raise ValueError(f"start {s} is after end {e}")
-    if today is not None:
-        e = min(e, today - dt.timedelta(days=1))
-    stop = F.lit(e)
-    first = F.lit(s)
-    days = F.when(first <= stop, F.sequence(first, stop)).otherwise(F.array().cast("array<date>"))
     return (spark.range(1)
-            .select(F.explode(days).alias("d"))
+            .select(F.explode(F.sequence(F.lit(s), F.lit(e))).alias("d"))
             .select(F.date_format("d", "yyyyMMdd").alias("target_date")))
 
 
@@ -195,7 +198,7 @@ def feed_gap_days(spark: SparkSession, responses: DataFrame,
         F.count(F.lit(1)).alias("attempts"),
         F.max(F.struct("fetched_at", "crawl_id", "status")).alias("last"),
     )
-    spine = date_spine(spark, start, end)
+    spine = day_list(spark, start, end)
     return (spine.join(per_day, "target_date", "left")
             .where(F.coalesce("ok_fetches", F.lit(0)) == 0)
             .select("target_date",

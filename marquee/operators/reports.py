@@ -68,12 +68,6 @@ def category_position(c: Column | str, order: Sequence[str]) -> Column:
     return F.array_position(F.array(*[F.lit(v) for v in order]), col)
 
 
-def order_by_category(df: DataFrame, column: str, order: Sequence[str]) -> DataFrame:
-    """Keep rows whose ``column`` is in ``order`` and sort them by that order."""
-    pos = category_position(column, order)
-    return df.where(pos > 0).orderBy(pos)
-
-
 # --------------------------------------------------------------------------- base rows
 
 
@@ -396,11 +390,6 @@ def screen_audience_points(detail: DataFrame) -> DataFrame:
     )
 
 
-def scale_units(df: DataFrame, measure: str, divisor: int, name: str) -> DataFrame:
-    """Add ``measure / divisor`` as ``name``, unrounded."""
-    return df.withColumn(name, (F.col(measure) / F.lit(divisor)).cast("double"))
-
-
 def distinct_estimate(c: str, lg_k: int = 14) -> Column:
     """HyperLogLog estimate of distinct values of ``c`` (a DataSketches HLL sketch).
 

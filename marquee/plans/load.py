@@ -14,6 +14,7 @@ import datetime as dt
 import logging
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,58 +45,79 @@ def _once(spark: SparkSession, rows: DataFrame) -> DataFrame:
     return rows.checkpoint(eager=True)
 
 
-def check_against_stored(spark: SparkSession, root: str, name: str, new_rows: DataFrame,
-                         parents: tuple[str, ...] = (), report_to: str | None = None) -> str:
-    """Write the violations appending ``new_rows`` to the stored table ``name`` under
-    ``root`` would add (keys against stored keys, references, ranges, lengths).
+def _stored_in(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Table ``name`` in ``folder``; without rows if nothing was stored there yet."""
+    try:
+        return read_table(spark, folder, name)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return empty_table(spark, name)
 
-    The same check gates ``checked_append``; here the result is kept as a
-    report (``report_to`` or a new folder under the work folder) instead of
-    refusing, so the load's new rows can be reviewed before any append.
-    """
-    stamped = to_stored(new_rows, name, None, LOADER)
-    parent_tables = {p: read_table(spark, root, p) for p in parents}
-    violations = I.append_violations(name, read_table(spark, root, name), stamped, parent_tables)
-    return write_snapshot(violations, report_to or run_dir(spark, f"{name}-append-check"))
 
+def append_if_clean(spark: SparkSession, root: str, name: str, new_rows: DataFrame, parents: tuple[str, ...] = (),
+                    warehouse: str | None = None, report_to: str | None = None) -> bool:
+    """Append ``new_rows`` with audit columns to table ``name`` of ``warehouse`` if no rule breaks.
 
-def load_movie_master(spark: SparkSession, root: str, report_to: str | None = None) -> DataFrame:
+    The rows are checked against the tables under ``root`` and what the warehouse
+    already holds: keys, references, ranges, NOT NULL and lengths. The violations are
+    written as a report (``report_to`` or a new folder under the work folder); if there
+    is one, nothing is appended. ``warehouse`` is a new folder under the work folder
+    unless given. Returns whether the rows were appended.
+    """
+    warehouse = warehouse or run_dir(spark, "warehouse")
+    stamped = to_stored(new_rows, name, None, LOADER)
+    stored = read_table(spark, root, name).unionByName(_stored_in(spark, warehouse, name))
+    violations = I.append_violations(name, stored, stamped, {p: read_table(spark, root, p) for p in parents})
+    report = write_snapshot(violations, report_to or run_dir(spark, f"{name}-append-check"))
+    found = spark.read.parquet(report)
+    if not found.isEmpty():
+        log.warning("append to %s refused; violations are in %s", name, report)
+        return False
+    append_checked(stamped, table_path(warehouse, name), found, partition_by="month" if name == "movie_sales" else None)
+    return True
+
+
+def load_movie_master(spark: SparkSession, root: str, report_to: str | None = None,
+                      warehouse: str | None = None) -> DataFrame:
     """New master rows: catalog rows tied by title to exactly one movie code.
 
     Catalog titles that match no code, several codes or several catalog rows
     are written as a report (``report_to`` or a new folder under the work
-    folder). ``checked_append`` appends the rows to a stored table.
+    folder). The rows are appended to ``warehouse`` if every check passes.
     """
     catalog, codes = read_table(spark, root, "catalog_rows"), read_table(spark, root, "movie_code")
     write_snapshot(C.catalog_match_report(catalog, codes), report_to or run_dir(spark, "catalog-match-report"))
     rows = _once(spark, C.master_rows(C.matched_catalog(catalog, codes)))
-    check_against_stored(spark, root, "movie_master", rows, ("movie_code",))
+    append_if_clean(spark, root, "movie_master", rows, ("movie_code",), warehouse=warehouse)
     return rows
 
 
-def load_movie_production(spark: SparkSession, root: str) -> DataFrame:
-    """New production rows for the same matched catalog rows; the check of each id
-    against the stored master is written as a report."""
+def load_movie_production(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """New production rows for the same matched catalog rows, appended to ``warehouse``
+    if every check passes."""
     matched = C.matched_catalog(read_table(spark, root, "catalog_rows"), read_table(spark, root, "movie_code"))
     rows = _once(spark, C.production_rows(matched))
-    check_against_stored(spark, root, "movie_production", rows, ("movie_master",))
+    append_if_clean(spark, root, "movie_production", rows, ("movie_master",), warehouse=warehouse)
     return rows
 
 
-def load_movie_distribution(spark: SparkSession, root: str) -> DataFrame:
-    """The movie-to-distributor bridge from chart rows tied to one master movie; the
-    key and reference check against the stored tables is written as a report."""
+def load_movie_distribution(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """The movie-to-distributor bridge from chart rows tied to one master movie,
+    appended to ``warehouse`` if every check passes."""
     rows = _once(spark, C.distribution_rows(read_table(spark, root, "chart_rows"),
                                             read_table(spark, root, "movie_master")))
-    check_against_stored(spark, root, "movie_distribution", rows, ("movie_master",))
+    append_if_clean(spark, root, "movie_distribution", rows, ("movie_master",), warehouse=warehouse)
     return rows
 
 
-def load_movie_sales(spark: SparkSession, root: str, quarantine_to: str | None = None) -> DataFrame:
+def load_movie_sales(spark: SparkSession, root: str, quarantine_to: str | None = None,
+                     warehouse: str | None = None) -> DataFrame:
     """New sales rows from chart rows tied to one master movie.
 
     Rejected chart rows go, with their reason, to a quarantine table
-    (``quarantine_to`` or a new folder under the work folder).
+    (``quarantine_to`` or a new folder under the work folder). The new rows are
+    appended to ``warehouse``, partitioned by month, if every check passes.
     """
     chart, master = read_table(spark, root, "chart_rows"), read_table(spark, root, "movie_master")
     work_dir(spark)
@@ -103,7 +125,7 @@ def load_movie_sales(spark: SparkSession, root: str, quarantine_to: str | None =
     cand = C.sales_candidates(chart, master).checkpoint(eager=True)
     accepted, rejected = C.sales_rows(chart, master, candidates=cand)
     write_snapshot(rejected, quarantine_to or run_dir(spark, "sales-quarantine"))
-    check_against_stored(spark, root, "movie_sales", accepted)
+    append_if_clean(spark, root, "movie_sales", accepted, warehouse=warehouse)
     return accepted
 
 

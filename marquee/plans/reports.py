@@ -6,11 +6,17 @@ tables registered as views under their own names. Tests compare the two.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import reports as R
 from marquee.sources.tables import read_table
 
+#: Values chosen in the month and genre filters; None or an empty list selects all.
+Months = Sequence[str] | None
+Genres = Sequence[str] | None
+
 # Parameters of the filtered dashboard views.
 SELECTED_GENRES = ("드라마", "액션")  # drama, action
 DETAIL_MONTHS = ("2026-01", "2026-05", "2026-07")
@@ -33,45 +39,45 @@ def genre_list(spark: SparkSession, root: str) -> DataFrame:
     return R.genre_list(*_sales_master(spark, root))
 
 
-def monthly_audience(spark: SparkSession, root: str) -> DataFrame:
+def monthly_audience(spark: SparkSession, root: str, months: Months = None, genres: Genres = None) -> DataFrame:
     """Audience per month in the analysis window."""
-    return R.monthly_audience(*_sales_master(spark, root))
+    return R.monthly_audience(*_sales_master(spark, root), months=months, genres=genres)
 
 
-def nation_audience(spark: SparkSession, root: str) -> DataFrame:
+def nation_audience(spark: SparkSession, root: str, months: Months = None, genres: Genres = None) -> DataFrame:
     """Audience per nation group."""
-    return R.nation_audience(*_sales_master(spark, root))
+    return R.nation_audience(*_sales_master(spark, root), months=months, genres=genres)
 
 
-def nation_sales(spark: SparkSession, root: str) -> DataFrame:
+def nation_sales(spark: SparkSession, root: str, months: Months = None, genres: Genres = None) -> DataFrame:
     """Sales per nation group."""
-    return R.nation_sales(*_sales_master(spark, root))
+    return R.nation_sales(*_sales_master(spark, root), months=months, genres=genres)
 
 
-def genre_sales(spark: SparkSession, root: str) -> DataFrame:
+def genre_sales(spark: SparkSession, root: str, months: Months = None, genres: Genres = None) -> DataFrame:
     """Sales per genre, each genre credited with its movie's full sales."""
-    return R.genre_sales(*_sales_master(spark, root))
+    return R.genre_sales(*_sales_master(spark, root), months=months, genres=genres)
 
 
-def movie_month_detail(spark: SparkSession, root: str) -> DataFrame:
+def movie_month_detail(spark: SparkSession, root: str, months: Months = None, genres: Genres = None) -> DataFrame:
     """Labelled per movie and month rows."""
-    return R.movie_month_detail(*_sales_master(spark, root))
+    return R.movie_month_detail(*_sales_master(spark, root), months=months, genres=genres)
 
 
-def dashboard_kpis(spark: SparkSession, root: str) -> DataFrame:
+def dashboard_kpis(spark: SparkSession, root: str, months: Months = None, genres: Genres = None) -> DataFrame:
     """Total audience, movie count, average sales per row and top movie."""
-    return R.dashboard_kpis(*_sales_master(spark, root))
+    return R.dashboard_kpis(*_sales_master(spark, root), months=months, genres=genres)
 
 
-def nation_audience_share(spark: SparkSession, root: str) -> DataFrame:
+def nation_audience_share(spark: SparkSession, root: str, months: Months = None, genres: Genres = None) -> DataFrame:
     """Nation groups' percentage of the audience (the pie chart)."""
-    return R.nation_audience_share(R.nation_audience(*_sales_master(spark, root)))
+    return R.nation_audience_share(nation_audience(spark, root, months, genres))
 
 
-def screen_audience_points(spark: SparkSession, root: str) -> DataFrame:
+def screen_audience_points(spark: SparkSession, root: str, months: Months = None, genres: Genres = None) -> DataFrame:
     """Screens against audience and sales, per display nation (the scatter chart)."""
     sales, master = _sales_master(spark, root)
-    return R.screen_audience_points(R.movie_month_detail(sales, master, ordered=False))
+    return R.screen_audience_points(R.movie_month_detail(sales, master, months=months, genres=genres, ordered=False))
 
 
 def monthly_audience_any_genre(spark: SparkSession, root: str) -> DataFrame:

@@ -56,18 +56,21 @@ def read_csv_layout(spark: SparkSession, path: str, layout: str) -> DataFrame:
     """Read CSV files of ``layout`` as text columns with our names.
 
     Quoted commas and doubled quotes are honoured; LF and CRLF both end a
-    line. An empty field reads as NULL.
+    line. An empty field reads as NULL. A file whose header is not the layout's
+    fails the read.
     """
-    return (spark.read.schema(layout_schema(layout))
+    names = T.StructType([T.StructField(header, T.StringType(), True) for header, _ in LAYOUTS[layout]])
+    return (spark.read.schema(names)
             .option("header", True)
-            .option("enforceSchema", True)
+            .option("enforceSchema", False)
             .option("quote", '"')
             .option("escape", '"')
             .option("multiLine", False)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .option("encoding", "UTF-8")
-            .csv(path))
+            .csv(path)
+            .toDF(*layout_schema(layout).fieldNames()))
 
 
 def write_csv_layout(df: DataFrame, path: str, layout: str, single_file: bool = False) -> str:

@@ -92,17 +92,24 @@ def append_checked(new_rows: DataFrame, path: str, violations: DataFrame,
         if on_refuse is not None:
             on_refuse(violations)
         raise CheckFailed(f"append to {path} refused; first violations: {sample}")
-    w = new_rows.write.mode("append")
-    if partition_by:
-        w = w.partitionBy(partition_by)
-    w.parquet(path)
+    _write(new_rows, path, "append", partition_by)
     return path
 
 
+def _write(df: DataFrame, path: str, mode: str, partition_by: str | None) -> None:
+    """Write ``df``; with ``partition_by``, rows of a partition are gathered in few files first.
+
+    An empty text cannot be told from NULL in a partition's name, so it fails the write.
+    """
+    if not partition_by:
+        df.write.mode(mode).parquet(path)
+        return
+    value = F.col(partition_by)
+    named = F.when(value == "", F.raise_error(F.lit(f"{partition_by} is empty and names a partition"))).otherwise(value)
+    df.withColumn(partition_by, named).hint("rebalance", partition_by).write.mode(mode).partitionBy(partition_by).parquet(path)
+
+
 def write_snapshot(df: DataFrame, path: str, partition_by: str | None = None) -> str:
     """Write ``df`` as a new table version at a path that must not exist yet."""
-    w = df.write.mode("errorifexists")
-    if partition_by:
-        w = w.partitionBy(partition_by)
-    w.parquet(path)
+    _write(df, path, "errorifexists", partition_by)
     return path

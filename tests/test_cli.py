@@ -23,3 +23,15 @@ def test_run_writes_the_result(spark, tmp_path):
 
 def test_unknown_job_is_an_error():
     assert main(["run", "no_such_job", "--root", "/nowhere"]) == 2
+
+
+def test_filters_reach_the_report(spark, tmp_path):
+    root = sf_dir("sf0.01")
+    got = {}
+    for name, choice in {"all": [], "range": ["--months", "2026-02..2026-03"], "list": ["--months", "2026-02,2026-03"],
+                         "genre": ["--months", "2026-02", "--genres", "드라마,액션"]}.items():
+        assert main(["run", "monthly_audience", "--root", root, "--out", str(tmp_path / name), *choice]) == 0
+        got[name] = {r[0]: r[1] for r in spark.read.parquet(str(tmp_path / name)).collect()}
+    assert got["range"] == got["list"] == {m: n for m, n in got["all"].items() if m in ("2026-02", "2026-03")}
+    assert 0 < got["genre"]["2026-02"] < got["all"]["2026-02"]
+    assert main(["run", "month_list", "--root", root, "--months", "2026-02"]) == 2

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from marquee.plans import load as P
+from marquee.schemas import SCHEMAS
+from marquee.sources.tables import write_snapshot
 from tests.conftest import sf_dir
 from tests.oracle import assert_matches
 
@@ -30,12 +34,41 @@ def test_load_job_matches_sql(spark, sf, job, sql, ordered):
     assert_matches(job(spark, root), root, sql, ordered=ordered)
 
 
-def test_append_check_report_finds_stored_keys(spark, tmp_path):
-    root = sf_dir("sf0.01")
-    new = P.load_movie_master(spark, root)
-    report = P.check_against_stored(spark, root, "movie_master", new, ("movie_code",),
-                                    report_to=str(tmp_path / "check"))
-    found = spark.read.parquet(report)
-    clashes = found.where("rule = 'primary_key'").count()
-    stored = spark.read.parquet(f"{root}/movie_master.parquet").select("movie_id")
-    assert clashes == new.select("movie_id").join(stored, "movie_id", "left_semi").count()
+AT = dt.datetime(2026, 1, 1)
+
+
+def small_root(spark, folder, **tables):
+    """A folder of the input and stored tables with only the given rows."""
+    for name in ("catalog_rows", "chart_rows", "movie_code", "movie_master", "movie_production", "movie_distribution", "movie_sales"):
+        schema = SCHEMAS[name]
+        rows = [tuple({"created_at": AT, "updated_at": AT, **r}.get(f) for f in schema.fieldNames()) for r in tables.get(name, [])]
+        spark.createDataFrame(rows, schema).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+CODE = {"movie_id": "1", "movie_name": "A B"}
+CHART = {"month": "2026-02", "rank": "1", "movie_name": "AB", "sales_amount": "10", "sales_share": "1.5%", "cumulative_sales_amount": "10",
+         "audience_count": "2", "cumulative_audience_count": "2", "screen_count": "1", "screening_count": "1", "distributors": "D"}
+
+
+@pytest.mark.parametrize("name", ["movie_master", "movie_production", "movie_distribution", "movie_sales"])
+def test_load_jobs_append_clean_rows_once(spark, tmp_path, name):
+    master = [] if name == "movie_master" else [CODE]
+    root = small_root(spark, tmp_path / "in", catalog_rows=[{"movie_name": "A B"}], chart_rows=[CHART], movie_code=[CODE], movie_master=master)
+    warehouse = str(tmp_path / "warehouse")
+    job = getattr(P, f"load_{name}")
+    for _ in range(2):  # The second load finds the key of the first and is refused.
+        assert job(spark, root, warehouse=warehouse).count() == 1
+        stored = spark.read.parquet(f"{warehouse}/{name}.parquet").collect()
+        assert [(r["movie_id"], r["created_by"]) for r in stored] == [("1", P.LOADER)]
+
+
+def test_load_job_appends_nothing_when_a_rule_breaks(spark, tmp_path):
+    root = small_root(spark, tmp_path / "in", catalog_rows=[{"movie_name": "A B"}], movie_code=[CODE], movie_master=[CODE])
+    assert P.load_movie_master(spark, root, warehouse=str(tmp_path / "warehouse")).count() == 1
+    assert not (tmp_path / "warehouse").exists()
+
+
+def test_an_empty_month_cannot_name_a_partition(spark, tmp_path):
+    with pytest.raises(Exception, match="month is empty"):
+        write_snapshot(spark.createDataFrame([("", 1)], "month string, n int"), str(tmp_path / "t"), partition_by="month")
