@@ -20,9 +20,10 @@ REQUEST_ERROR = "request_error"
 HTTP_ERROR = "http_error"
 DATA_ERROR = "data_error"
 
+# Codes and names are read as variants, which tell a text from a number or an object.
 ENTRY = T.StructType([
-    T.StructField(name, T.StringType(), True)
-    for name in ("rnum", "rank", "movieCd", "movieNm", "openDt", "salesAmt", "audiCnt")
+    *[T.StructField(name, T.VariantType()) for name in ("movieCd", "movieNm")],
+    *[T.StructField(name, T.StringType()) for name in ("openDt", "rank", "salesAmt", "audiCnt")],
 ])
 BODY = T.StructType([
     T.StructField("boxOfficeResult", T.StructType([
@@ -65,7 +66,25 @@ def day_status(http_status: Column, error: Column, keys: Column, parsed: Column)
     )
 
 
+def _entry(e: Column) -> Column:
+    def is_named(value: Column) -> Column:
+        return (F.schema_of_variant(value) == "STRING") & (F.length(value.cast("string")) > 0)
+
+    return F.struct(
+        e["movieCd"].cast("string").alias("movie_cd"),
+        e["movieNm"].cast("string").alias("movie_nm"),
+        e["openDt"].alias("open_dt"),
+        e["rank"].alias("rank"),
+        e["salesAmt"].alias("sales_amt"),
+        e["audiCnt"].alias("audi_cnt"),
+        F.coalesce(is_named(e["movieCd"]) & is_named(e["movieNm"]), F.lit(False)).alias("named"),
+    )
+
+
 def entry_list(parsed: Column) -> Column:
-    """The day's list of entries; empty when missing or JSON null."""
-    lst = parsed.getField("boxOfficeResult").getField("dailyBoxOfficeList")
-    return F.coalesce(lst, F.array().cast(T.ArrayType(ENTRY, True)))
+    """The day's entries; empty when the list is missing or JSON null.
+
+    ``named`` marks entries whose code and name are both non-empty texts.
+    """
+    entries = parsed.getField("boxOfficeResult").getField("dailyBoxOfficeList")
+    return F.transform(F.coalesce(entries, F.array().cast(T.ArrayType(ENTRY))), _entry)

@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee import schemas
 from marquee.functions import feed as FF
-from marquee.session import work_dir
+from marquee.functions.text import parse_date, whole_number
 
 _DAY_KEY = ("crawl_id", "target_date")
 
@@ -61,12 +61,7 @@ def _exploded(responses: DataFrame) -> DataFrame:
     e = c.select(*_DAY_KEY, "fetched_at", F.posexplode_outer("entries").alias("pos", "e"))
     return e.where(F.col("pos").isNotNull()).select(
         *_DAY_KEY, "fetched_at",
-        (F.col("pos") + 1).cast("int").alias("position"),
-        F.col("e.movieCd").alias("movie_cd"),
-        F.col("e.movieNm").alias("movie_nm"),
-        F.col("e.openDt").alias("open_dt"),
-        F.col("e.rank").alias("rank"),
-    )
+        (F.col("pos") + 1).cast("int").alias("position"), "e.*")
 
 
 def feed_entries(responses: DataFrame) -> DataFrame:
@@ -77,19 +72,15 @@ def feed_entries(responses: DataFrame) -> DataFrame:
 
 
 def kept_entries(entries: DataFrame) -> DataFrame:
-    """Entries with a non-empty code and name; whitespace-only values pass."""
-    return entries.where((F.length("movie_cd") > 0) & (F.length("movie_nm") > 0))
-
-
-def _entries_no_dedup(responses: DataFrame) -> DataFrame:
-    return _exploded(responses).drop("rank")
+    """Entries whose code and name are non-empty texts; whitespace-only values pass."""
+    return entries.where("named")
 
 
 def sighting_candidates(responses: DataFrame, start: str = schemas.COLLECT_START,
                         end: str = schemas.COLLECT_END) -> DataFrame:
     """Kept entries of 'ok' days in the collection range, ready for ``first_sightings``."""
     r = responses.where(F.col("target_date").between(start, end))
-    return kept_entries(_entries_no_dedup(r))
+    return kept_entries(_exploded(r))
 
 
 def first_sightings(candidates: DataFrame) -> DataFrame:
@@ -116,44 +107,23 @@ def collect_first_sightings(responses: DataFrame, start: str = schemas.COLLECT_S
     return first_sightings(sighting_candidates(responses, start, end)).orderBy("movie_cd")
 
 
-def parsed_rows(responses: DataFrame) -> DataFrame:
-    """Every landed row parsed once into narrow rows, checkpointed.
+def crawl_run_summary(responses: DataFrame) -> DataFrame:
+    """Per crawl run: days asked, successful requests, entries and distinct movies kept.
 
-    One row per list element of 'ok' days and one row (``pos`` NULL) for
-    every other landed row or empty list, carrying the day's status and list
-    length. Jobs that need both day-level and entry-level figures read this
-    copy instead of parsing each body twice.
+    Each day keeps the short list of its codes, so days and codes are counted in one aggregation.
     """
-    work_dir(responses.sparkSession)
-    c = classified(responses)
-    return (c.select(*_DAY_KEY, "fetched_at", "status", "n_rows",
-                     F.posexplode_outer("entries").alias("pos", "e"))
-            .select(*_DAY_KEY, "fetched_at", "status", "n_rows", "pos",
-                    F.col("e.movieCd").alias("movie_cd"), F.col("e.movieNm").alias("movie_nm"),
-                    F.col("e.openDt").alias("open_dt"), F.col("e.rank").alias("rank"),
-                    F.col("e.salesAmt").alias("sales_amt"), F.col("e.audiCnt").alias("audi_cnt"))
-            .checkpoint(eager=True))
-
-
-def crawl_run_summary(responses: DataFrame) -> DataFrame:
-    """Per crawl run: days asked, successful requests, entries and distinct movies kept."""
-    rows = parsed_rows(responses)
-    days = rows.select(*_DAY_KEY, "status", "n_rows").dropDuplicates(list(_DAY_KEY))
-    ok = F.col("status") == FF.OK
-    per_run = days.groupBy("crawl_id").agg(
-        F.count(F.lit(1)).alias("days_requested"),
-        F.count_if(ok).alias("requests_ok"),
-        F.coalesce(F.sum(F.when(ok, F.col("n_rows"))), F.lit(0)).cast("bigint").alias("entries"),
-        F.min("target_date").alias("first_day"),
-        F.max("target_date").alias("last_day"),
-    )
-    movies = (kept_entries(rows.where(F.col("pos").isNotNull()))
-              .groupBy("crawl_id")
-              .agg(F.count_distinct("movie_cd").alias("movies_collected")))
-    return (per_run.join(movies, "crawl_id", "left")
-            .select("crawl_id", "days_requested", "requests_ok", "entries",
-                    F.coalesce("movies_collected", F.lit(0)).cast("bigint").alias("movies_collected"),
-                    "first_day", "last_day")
+    codes = F.transform(F.filter("entries", lambda e: e["named"]), lambda e: e["movie_cd"])
+    days = classified(responses).select(*_DAY_KEY, "status", "n_rows", codes.alias("codes")).dropDuplicates(list(_DAY_KEY))
+    listed = days.select(*_DAY_KEY, "status", "n_rows", F.posexplode_outer("codes").alias("pos", "movie_cd"))
+    first = F.coalesce("pos", F.lit(0)) == 0
+    ok = first & (F.col("status") == FF.OK)
+    return (listed.groupBy("crawl_id")
+            .agg(F.count_if(first).alias("days_requested"),
+                 F.count_if(ok).alias("requests_ok"),
+                 F.coalesce(F.sum(F.when(ok, F.col("n_rows"))), F.lit(0)).cast("bigint").alias("entries"),
+                 F.count_distinct("movie_cd").alias("movies_collected"),
+                 F.min("target_date").alias("first_day"),
+                 F.max("target_date").alias("last_day"))
             .orderBy("crawl_id"))
 
 
@@ -214,29 +184,26 @@ def crawl_day_status_with_time(responses: DataFrame) -> DataFrame:
             .dropDuplicates(list(_DAY_KEY)))
 
 
+def newest_entries(responses: DataFrame) -> DataFrame:
+    """Per ``target_date``, the kept entries of its newest successful fetch (then the larger crawl).
+
+    The choice is one aggregate over whole lists, so each body is parsed once and
+    a day landed many times sends one list per task.
+    """
+    fetch = F.when(F.col("status") == FF.OK, F.struct("fetched_at", "crawl_id"))
+    days = classified(responses).groupBy("target_date").agg(F.max_by("entries", fetch).alias("entries"))
+    return kept_entries(days.select("target_date", F.posexplode("entries").alias("pos", "e"))
+                        .select("target_date", "pos", "e.*"))
+
+
 def daily_feed_sales(responses: DataFrame) -> DataFrame:
     """Per day and movie code, the feed's own figures from the newest successful fetch.
 
-    For each ``target_date`` the 'ok' fetch with the latest ``fetched_at``
-    (then the larger crawl) is the day's answer; its kept entries give one
-    row per code (the smaller list position if a code is listed twice) with
+    One row per code (the smaller list position if a code is listed twice) with
     rank, title, sales and audience as whole numbers (NULL when not a number).
-
-    The bodies are parsed once into narrow entry rows, which are
-    checkpointed; the day-level choice and the per-code pick both read that
-    copy instead of parsing every body twice.
     """
-    rows = parsed_rows(responses)
-    newest = (rows.groupBy("target_date")
-              .agg(F.max(F.when(F.col("status") == FF.OK, F.struct("fetched_at", "crawl_id"))).alias("n"))
-              .where(F.col("n").isNotNull())
-              .select(F.col("target_date").alias("_day"), F.col("n.fetched_at").alias("_at"),
-                      F.col("n.crawl_id").alias("_crawl")))
-    kept = kept_entries(rows.where(F.col("pos").isNotNull()))
-    chosen = kept.join(newest, (F.col("target_date") == F.col("_day")) & (F.col("fetched_at") == F.col("_at"))
-                       & (F.col("crawl_id") == F.col("_crawl")), "left_semi")
     best = F.min(F.struct("pos", "movie_nm", "rank", "sales_amt", "audi_cnt")).alias("b")
-    return (chosen.groupBy("target_date", "movie_cd").agg(best)
+    return (newest_entries(responses).groupBy("target_date", "movie_cd").agg(best)
             .select("target_date", "movie_cd",
                     F.col("b.movie_nm").alias("movie_nm"),
                     F.col("b.rank").try_cast("int").alias("rank"),
@@ -245,6 +212,23 @@ def daily_feed_sales(responses: DataFrame) -> DataFrame:
             .orderBy("target_date", "rank", "movie_cd"))
 
 
+def weekly_box_office(responses: DataFrame) -> DataFrame:
+    """Per week (named by its Monday) and movie code: audience, sales and rank by audience.
+
+    Days count by their newest successful fetch. A code listed twice on a day adds both
+    entries; a figure that is no whole number adds 0. Equal audiences share a rank.
+    """
+    def total(figure: str) -> Column:
+        return F.sum(F.coalesce(whole_number(figure), F.lit(0))).cast("bigint")
+
+    monday = F.trunc(parse_date("target_date", "yyyyMMdd"), "week")
+    weeks = (newest_entries(responses).withColumn("week_start", monday).where("week_start is not null")
+             .groupBy("week_start", "movie_cd")
+             .agg(F.max("movie_nm").alias("movie_name"), total("audi_cnt").alias("audience_count"),
+                  total("sales_amt").alias("sales_amount")))
+    return weeks.withColumn("week_rank", F.rank().over(Window.partitionBy("week_start").orderBy(F.desc("audience_count"))))
+
+
 def feed_sales_agreement(daily: DataFrame, movie_sales: DataFrame) -> DataFrame:
     """Per movie and month, the feed's daily figures summed beside the stored monthly ones.
 

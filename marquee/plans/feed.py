@@ -51,6 +51,11 @@ def daily_feed_sales(spark: SparkSession, root: str) -> DataFrame:
     return OF.daily_feed_sales(_responses(spark, root))
 
 
+def weekly_box_office(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly chart: audience, sales and rank per movie from the daily feed."""
+    return OF.weekly_box_office(_responses(spark, root))
+
+
 def feed_sales_agreement(spark: SparkSession, root: str) -> DataFrame:
     """The feed's daily figures summed per movie and month beside the stored monthly sales."""
     return OF.feed_sales_agreement(OF.daily_feed_sales(_responses(spark, root)),

@@ -59,30 +59,9 @@ def run_crawl_status_stream(spark: SparkSession, source: str, table: str, checkp
     return spark.read.parquet(table).select("crawl_id", "target_date", "status", "n_rows")
 
 
-def _merge_sightings(spark: SparkSession, table: VersionedTable):
-    def merge(changed: DataFrame, batch: int) -> None:
-        if table.committed(batch):
-            return
-        # The batch is read twice (its codes and its rows): keep it for this batch only.
-        changed.persist()
-        try:
-            rows = changed.select(
-                "movie_cd",
-                F.col("b.movie_nm").alias("movie_nm"),
-                F.coalesce(F.col("b.open_dt"), F.lit("")).alias("open_dt"),
-                F.col("b.target_date").alias("first_collected_dt"),
-            )
-            prev = table.read(before=batch)
-            if prev is None:
-                new = rows
-            else:
-                # The change set is small and shaped like the table: only the codes it
-                # names are replaced, so the stored registry is read once and not shuffled.
-                new = prev.join(rows.select("movie_cd"), "movie_cd", "left_anti").unionByName(rows)
-            table.write(new, batch)
-        finally:
-            changed.unpersist()
-    return merge
+def _registry(spark: SparkSession, table: str) -> VersionedTable:
+    columns = ", ".join(f"{c} string" for c in REGISTRY_COLUMNS)
+    return VersionedTable(table, "movie_cd", spark.createDataFrame([], columns))
 
 
 def start_first_sightings_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -100,10 +79,12 @@ def start_first_sightings_stream(spark: SparkSession, source: str, table: str, c
     best = (OF.sighting_candidates(stream)
             .groupBy("movie_cd")
             .agg(F.min(F.struct("target_date", "position", "fetched_at", "crawl_id",
-                                "movie_nm", "open_dt")).alias("b")))
+                                "movie_nm", "open_dt")).alias("b"))
+            .select("movie_cd", "b.movie_nm", F.coalesce("b.open_dt", F.lit("")).alias("open_dt"),
+                    F.col("b.target_date").alias("first_collected_dt")))
     return (best.writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint)
-            .foreachBatch(_merge_sightings(spark, VersionedTable(spark, table)))
+            .foreachBatch(_registry(spark, table).merge)
             .trigger(**_trigger(processing_time))
             .start())
 
@@ -112,7 +93,4 @@ def run_first_sightings_stream(spark: SparkSession, source: str, table: str, che
                                files_per_batch: int | None = None) -> DataFrame:
     """Process every response available under ``source``; returns the newest registry."""
     start_first_sightings_stream(spark, source, table, checkpoint, files_per_batch).awaitTermination()
-    out = VersionedTable(spark, table).read()
-    if out is None:
-        return spark.createDataFrame([], ", ".join(f"{c} string" for c in REGISTRY_COLUMNS))
-    return out.select(*REGISTRY_COLUMNS)
+    return _registry(spark, table).read()

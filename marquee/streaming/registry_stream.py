@@ -4,43 +4,35 @@ Registry batches arrive as files; all rows of one batch arrive together.
 Each stream batch refuses batches that list a code twice (and records
 them), then applies the rest with the order-independent merge of
 ``operators.registry``: a batch arriving late but stamped earlier never
-overwrites a later one. The code table is a versioned table; each stream
-batch writes one version, replacing only the codes it touched.
+overwrites a later one. Each stream batch stores only the codes it touched.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee import schemas
 from marquee.operators import registry as OR
 from marquee.streaming.versioned import VersionedTable, stream_source
 
-STATE_SCHEMA = (
-    "movie_id string, movie_name string, release_date date, created_at timestamp_ntz, "
-    "updated_at timestamp_ntz, _in_base boolean, "
-    "_version struct<batch_at:timestamp_ntz,batch_id:bigint>"
-)
+REFUSED_COLUMNS = "batch_id bigint, batch_at timestamp_ntz, rows bigint, repeated_codes array<string>"
 
 
-def _apply(base: DataFrame, state: VersionedTable, refused: VersionedTable):
+def _state(movie_code: DataFrame, table: str) -> VersionedTable:
+    return VersionedTable(f"{table}/state", "movie_id", OR.initial_state(movie_code))
+
+
+def _apply(state: VersionedTable, refused: str):
     def apply(batch_rows: DataFrame, batch: int) -> None:
         if state.committed(batch):
             return
         # The batch is a plain read of the landed files, so using it twice
         # re-reads them rather than holding them in memory.
-        refused.write(OR.refused_batches(batch_rows), batch)
+        OR.refused_batches(batch_rows).write.mode("append").parquet(refused)
         rows = OR.applied_rows(batch_rows)
-        prev = state.read(before=batch, schema=STATE_SCHEMA)
-        if prev is None:
-            prev = OR.initial_state(base)
-        touched = rows.select("movie_id").distinct()
-        # Only codes named by this batch change: merge them, keep the rest as is.
-        changed = OR.merge_batches(prev.join(touched, "movie_id", "left_semi"), rows)
-        new = prev.join(touched, "movie_id", "left_anti").unionByName(changed)
-        state.write(new, batch)
+        known = state.read().join(rows.select("movie_id").distinct(), "movie_id", "left_semi")
+        state.merge(OR.merge_batches(known, rows), batch)
     return apply
 
 
@@ -49,20 +41,18 @@ def start_code_upsert_stream(spark: SparkSession, movie_code: DataFrame, source:
                              processing_time: str | None = None) -> StreamingQuery:
     """Start applying registry batches landing under ``source`` to ``movie_code``.
 
-    The code table's versions live under ``table``/state and refused batches
-    under ``table``/refused. With ``processing_time`` the query keeps running;
+    Changed codes are stored under ``table``/state and refused batches under
+    ``table``/refused; a restart needs the same ``movie_code``. With ``processing_time`` the query keeps running;
     without it, it processes what is available and stops.
     """
     r = spark.readStream.schema(schemas.REGISTRY_ROWS)
     if files_per_batch:
         r = r.option("maxFilesPerTrigger", files_per_batch)
     stream = r.parquet(stream_source(spark, source))
-    state = VersionedTable(spark, f"{table}/state")
-    refused = VersionedTable(spark, f"{table}/refused")
     trigger = {"processingTime": processing_time} if processing_time else {"availableNow": True}
     return (stream.writeStream
             .option("checkpointLocation", checkpoint)
-            .foreachBatch(_apply(movie_code, state, refused))
+            .foreachBatch(_apply(_state(movie_code, table), f"{table}/refused"))
             .trigger(**trigger)
             .start())
 
@@ -71,18 +61,12 @@ def run_code_upsert_stream(spark: SparkSession, movie_code: DataFrame, source: s
                            checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Apply every batch available under ``source``; returns the newest code table."""
     start_code_upsert_stream(spark, movie_code, source, table, checkpoint, files_per_batch).awaitTermination()
-    cur = VersionedTable(spark, f"{table}/state").read(schema=STATE_SCHEMA)
-    return OR.code_table(cur if cur is not None else OR.initial_state(movie_code))
+    return OR.code_table(_state(movie_code, table).read())
 
 
 def refused_log(spark: SparkSession, table: str) -> DataFrame:
-    """Every batch refused so far by the stream writing ``table``."""
-    vt = VersionedTable(spark, f"{table}/refused")
-    parts = [spark.read.parquet(p) for _, p in vt.versions()]
-    if not parts:
-        return spark.createDataFrame([], "batch_id bigint, batch_at timestamp_ntz, rows bigint, "
-                                         "repeated_codes array<string>")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("batch_id", "batch_at", "rows", F.col("repeated_codes"))
+    """Every batch refused so far by the stream writing ``table``.
+
+    A stream batch that was interrupted may have recorded its refusals twice.
+    """
+    return spark.read.schema(REFUSED_COLUMNS).parquet(f"{table}/refused").dropDuplicates(["batch_id"])

@@ -1,12 +1,11 @@
-"""A table kept as immutable, numbered Parquet versions, one per stream batch.
-
-Stream batch ``n`` writes version ``n`` into a folder of its own named
-``v<n>-<token>``; the version counts once Spark's job commit has left its
-``_SUCCESS`` marker. Readers take the newest committed version. A batch that
-is replayed after a failure finds its version already committed and skips
-the write, or -- if the earlier attempt died half-way -- writes a fresh
-folder computed from the same previous version, so every committed folder
-of one batch holds the same rows. Nothing is ever deleted or overwritten.
+"""A keyed table maintained by a stream: each batch stores only the rows it changed.
+
+Stream batch ``n`` writes its changed rows into a folder of its own named
+``d<n>-<token>``, which counts once Spark's job commit has left its ``_SUCCESS``
+marker. Readers take the newest row of each key over the rest of the table. After
+``COMPACT_AFTER`` batches the whole table is written once, as ``v<n>-<token>``, and
+older folders are no longer read. A batch that is replayed after a failure finds its
+folder committed and skips the write. Nothing is ever deleted or overwritten.
 """
 
 from __future__ import annotations
@@ -15,75 +14,72 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-_NAME = re.compile(r"^v(\d{12})-([0-9a-f]+)$")
+COMPACT_AFTER = 20
+
+_NAME = re.compile(r"^[dv](\d{12})-[0-9a-f]+$")
+_BATCH = "_batch"
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
+    """``initial`` holds the rows before the first batch, with the table's columns."""
+
+    def __init__(self, path: str, key: str, initial: DataFrame):
+        self.spark: SparkSession = initial.sparkSession
         self.path = path.rstrip("/")
+        self.key = key
+        self.initial = initial
 
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return jvm, p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+    def _committed(self) -> list[tuple[int, str]]:
+        """``(batch, folder name)`` of the newest whole table and the changes after it, newest first.
 
-    def _folders(self) -> list[tuple[int, str]]:
-        """Version folders as ``(batch, name)``, newest first, committed or not (one listing)."""
-        _, root, fs = self._fs()
+        Only these folders are checked, so the cost does not grow with the number of batches.
+        """
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        root = path(self.path)
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         if not fs.exists(root):
             return []
+        names = (status.getPath().getName() for status in fs.listStatus(root))
+        numbered = sorted(((int(m[1]), m[0]) for m in map(_NAME.match, names) if m), reverse=True)
         found = []
-        for st in fs.listStatus(root):
-            m = _NAME.match(st.getPath().getName())
-            if st.isDirectory() and m:
-                found.append((int(m.group(1)), m.group(0)))
-        return sorted(found, reverse=True)
-
-    def _is_committed(self, name: str) -> bool:
-        jvm, root, fs = self._fs()
-        return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}/_SUCCESS")))
-
-    def versions(self) -> list[tuple[int, str]]:
-        """Committed versions as ``(batch, folder)``, oldest first."""
-        found: dict[int, str] = {}
-        for n, name in self._folders():
-            if self._is_committed(name):
-                found[n] = f"{self.path}/{name}"
-        return sorted(found.items())
-
-    def latest(self, before: int | None = None) -> str | None:
-        """Folder of the newest committed version, optionally older than batch ``before``.
-
-        Only folders from the newest down to the first committed one are
-        checked, so the cost does not grow with the number of versions.
-        """
-        for n, name in self._folders():
-            if (before is None or n < before) and self._is_committed(name):
-                return f"{self.path}/{name}"
-        return None
+        for batch, name in numbered:
+            if fs.exists(path(f"{self.path}/{name}/_SUCCESS")):
+                found.append((batch, name))
+                if name.startswith("v"):
+                    break
+        return found
 
     def committed(self, batch: int) -> bool:
-        return any(n == batch and self._is_committed(name) for n, name in self._folders())
-
-    def read(self, before: int | None = None, schema=None) -> DataFrame | None:
-        p = self.latest(before)
-        if p is None:
-            return None
-        r = self.spark.read
-        if schema is not None:
-            r = r.schema(schema)
-        return r.parquet(p)
-
-    def write(self, df: DataFrame, batch: int) -> str:
-        """Write version ``batch`` unless it is already committed; returns its folder."""
-        for n, name in self._folders():
-            if n == batch and self._is_committed(name):
-                return f"{self.path}/{name}"
-        target = f"{self.path}/v{batch:012d}-{uuid.uuid4().hex[:16]}"
-        df.write.mode("errorifexists").parquet(target)
-        return target
+        """Whether ``batch`` is stored; batches arrive in order."""
+        return any(n >= batch for n, _ in self._committed())
+
+    def read(self) -> DataFrame:
+        """The table after the newest stored batch."""
+        names = [name for _, name in self._committed()]
+        changes = [f"{self.path}/{name}" for name in names if name.startswith("d")]
+        whole = [f"{self.path}/{name}" for name in names if name.startswith("v")]
+        schema = self.initial.schema
+        table = self.spark.read.schema(schema).parquet(*whole) if whole else self.initial
+        if not changes:
+            return table
+        rows = self.spark.read.schema(T.StructType([*schema.fields, T.StructField(_BATCH, T.LongType())])).parquet(*changes)
+        newest = (rows.groupBy(self.key)
+                  .agg(F.max_by(F.struct(*self.initial.columns), _BATCH).alias("row")).select("row.*"))
+        return table.join(newest.select(self.key), self.key, "left_anti").unionByName(newest)
+
+    def merge(self, changed: DataFrame, batch: int) -> None:
+        """Store the new rows of the keys that ``batch`` changed, unless it is already stored."""
+        if self.committed(batch):
+            return
+        self._write(changed.withColumn(_BATCH, F.lit(batch).cast("bigint")), "d", batch)
+        if len(self._committed()) > COMPACT_AFTER:
+            self._write(self.read(), "v", batch)
+
+    def _write(self, rows: DataFrame, kind: str, batch: int) -> None:
+        rows.write.mode("errorifexists").parquet(f"{self.path}/{kind}{batch:012d}-{uuid.uuid4().hex[:16]}")
 
 
 def stream_source(spark: SparkSession, path: str) -> str:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from marquee.operators import feed as OF
 from marquee.operators import registry as OR
 from marquee.plans import streams as P
+from marquee.streaming import versioned
 from marquee.streaming.feed_stream import run_crawl_status_stream, run_first_sightings_stream
 from marquee.streaming.registry_stream import refused_log, run_code_upsert_stream
 from tests.conftest import sf_dir
@@ -77,20 +78,18 @@ def test_code_upsert_resume_with_late_batches(spark, tmp_path):
         sorted(r.batch_id for r in OR.refused_batches(reg).collect())
 
 
-def test_versioned_table_ignores_unfinished_and_never_rewrites(spark, tmp_path):
-    import os
-
-    from marquee.streaming.versioned import VersionedTable
-
-    vt = VersionedTable(spark, str(tmp_path / "t"))
-    assert vt.read() is None
-    p1 = vt.write(spark.createDataFrame([(1,)], "x int"), 1)
-    p2 = vt.write(spark.createDataFrame([(2,)], "x int"), 2)
-    os.makedirs(tmp_path / "t" / "v000000000003-dead")  # an attempt that died before its commit
-    assert vt.latest() == p2 and vt.latest(before=2) == p1
-    assert not vt.committed(3) and vt.committed(2)
-    assert vt.write(spark.createDataFrame([(99,)], "x int"), 2) == p2
-    assert [r.x for r in vt.read().collect()] == [2]
+def test_table_stores_changes_and_compacts_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "COMPACT_AFTER", 3)
+    table = versioned.VersionedTable(str(tmp_path / "t"), "k", spark.createDataFrame([("a", 0), ("b", 0)], "k string, x int"))
+    assert sorted(table.read().collect()) == [("a", 0), ("b", 0)]
+    for batch in range(6):
+        table.merge(spark.createDataFrame([("a", batch), (f"n{batch}", batch)], "k string, x int"), batch)
+        (tmp_path / "t" / f"d{batch + 1:012d}-dead").mkdir()  # an attempt that died before its commit
+        assert table.committed(batch) and not table.committed(batch + 1)
+    table.merge(spark.createDataFrame([("a", 99)], "k string, x int"), 5)  # a replay
+    assert sorted(table.read().collect()) == [("a", 5), ("b", 0), *[(f"n{i}", i) for i in range(6)]]
+    whole = [p.name for p in (tmp_path / "t").iterdir() if p.name.startswith("v")]
+    assert [name[:13] for name in whole] == ["v000000000003"]
 
 
 def test_stream_source_globs_a_single_file(spark, tmp_path):
