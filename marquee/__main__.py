@@ -31,6 +31,7 @@ def jobs() -> dict[str, Job]:
                     and not name.startswith("_") and fn.__code__.co_varnames[:2] == ("spark", "root")):
                 out[name] = fn
     out["dashboard_render"] = dashboard.dashboard_render
+    out["dashboard_slider_page"] = dashboard.dashboard_slider_page
     return dict(sorted(out.items()))
 
 

@@ -13,6 +13,8 @@ by a third of all rows still costs one partial row per task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +40,7 @@ AMBIGUOUS = "ambiguous"
 BAD_NUMBER = "bad_number"
 SHARE_OUT_OF_RANGE = "share_out_of_range"
 NEGATIVE_COUNT = "negative_count"
+BLANK_MONTH = "blank_month"
 DUPLICATE_KEY = "duplicate_key"
 
 
@@ -156,6 +159,23 @@ def chart_with_match(chart: DataFrame, movie_master: DataFrame) -> DataFrame:
             .withColumn("n", F.coalesce("n", F.lit(0))))
 
 
+def chart_with_dated_match(chart: DataFrame, movie_master: DataFrame) -> DataFrame:
+    """Like ``chart_with_match``, but a title of several movies belongs to the one that was
+    released on the chart row's date, if exactly one was."""
+    master = movie_master.where("release_date is not null").select(
+        "movie_id", F.trim("movie_name").alias("master_name"), "release_date")
+    dated = unique_index(master, F.struct(title_key(F.col("master_name")).alias("title"), "release_date"), "movie_id", "master_name")
+    dated = dated.where("n = 1").select(F.col("title_key").alias("_dated"), F.struct("movie_id", "master_name").alias("_movie"))
+    key = F.struct(F.col("title_key").alias("title"), parse_date("release_date").alias("release_date"))
+    rows = chart_with_match(chart, movie_master).withColumn("_key", key)
+    settled = (F.col("n") > 1) & F.col("_movie").isNotNull()
+    return rows.join(dated, F.col("_key") == F.col("_dated"), "left").withColumns({
+        "n": F.when(settled, F.lit(1)).otherwise(F.col("n")),
+        "movie_id": F.when(settled, F.col("_movie.movie_id")).otherwise(F.col("movie_id")),
+        "master_name": F.when(settled, F.col("_movie.master_name")).otherwise(F.col("master_name")),
+    }).drop("_key", "_dated", "_movie")
+
+
 def distribution_rows(chart_rows: DataFrame, movie_master: DataFrame) -> DataFrame:
     """One row per distinct (movie, distributor) over all matched chart rows.
 
@@ -171,7 +191,8 @@ def distribution_rows(chart_rows: DataFrame, movie_master: DataFrame) -> DataFra
             .distinct())
 
 
-def sales_candidates(chart_rows: DataFrame, movie_master: DataFrame) -> DataFrame:
+def sales_candidates(chart_rows: DataFrame, movie_master: DataFrame,
+                     match: Callable[[DataFrame, DataFrame], DataFrame] = chart_with_match) -> DataFrame:
     """Distinct chart rows with their match, typed values and the reason they are rejected
     (NULL when accepted)."""
     c = chart_rows.distinct()
@@ -181,7 +202,7 @@ def sales_candidates(chart_rows: DataFrame, movie_master: DataFrame) -> DataFram
         *[whole_number(name, t).alias(f"_{name}") for name, t in _MEASURE_TYPES],
         decimal_share("sales_share").alias("_sales_share"),
     )
-    j = chart_with_match(typed, movie_master)
+    j = match(typed, movie_master)
     bad_number = F.lit(False)
     for name, _ in _MEASURE_TYPES:
         bad_number = bad_number | F.col(f"_{name}").isNull()
@@ -192,6 +213,7 @@ def sales_candidates(chart_rows: DataFrame, movie_master: DataFrame) -> DataFram
         .when(bad_number, F.lit(BAD_NUMBER))
         .when((F.col("_sales_share") < 0) | (F.col("_sales_share") > 100), F.lit(SHARE_OUT_OF_RANGE))
         .when((F.col("_screen_count") < 0) | (F.col("_screening_count") < 0), F.lit(NEGATIVE_COUNT))
+        .when(F.col("_month") == "", F.lit(BLANK_MONTH))
     )
     return j.withColumn("reason", first_reason)
 
@@ -232,6 +254,23 @@ def sales_rows(chart_rows: DataFrame, movie_master: DataFrame,
     return accepted, rejected.unionByName(duplicates)
 
 
+def merge_sales(movie_sales: DataFrame, new_sales: DataFrame) -> DataFrame:
+    """Stored sales after ``new_sales`` (of the same columns) replaced or added rows by movie and month.
+
+    ``outcome`` is 'inserted', 'replaced' or 'kept'. Replaced rows keep who created them and when.
+    """
+    new = new_sales.select("movie_id", "month", F.struct(*new_sales.columns).alias("new"))
+    rows = movie_sales.withColumn("stored", F.lit(True)).join(new, ["movie_id", "month"], "full")
+    stored, replacing = F.col("stored").isNotNull(), F.col("new").isNotNull()
+
+    def value(c: str) -> Column:
+        takes_new = replacing & ~stored if c in ("created_at", "created_by") else replacing
+        return F.when(takes_new, F.col(f"new.{c}")).otherwise(F.col(c)).alias(c)
+
+    outcome = F.when(~replacing, "kept").when(stored, "replaced").otherwise("inserted")
+    return rows.select(*map(value, movie_sales.columns), outcome.alias("outcome"))
+
+
 def chart_unmatched_titles(chart_rows: DataFrame, movie_master: DataFrame) -> DataFrame:
     """Chart title keys tied to no master movie or to several, with their row counts."""
     keys = (chart_rows.groupBy(title_key(F.col("movie_name")).alias("title_key"))

@@ -17,7 +17,7 @@ same batches again changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.text import parse_date
@@ -113,6 +113,45 @@ def upsert_movie_codes(movie_code: DataFrame, registry_rows: DataFrame) -> DataF
     return code_table(merge_batches(initial_state(movie_code), applied_rows(registry_rows)))
 
 
+def refresh_codes(movie_code: DataFrame, sightings: DataFrame) -> DataFrame:
+    """The code table after taking in first sightings of the feed as one batch.
+
+    ``change`` is 'inserted', 'updated' (listed again, even if nothing differs) or 'kept'.
+    """
+    now = F.localtimestamp()
+    batch = sightings.select(
+        F.col("movie_cd").alias("movie_id"),
+        F.struct(F.trim("movie_nm").alias("name"), parse_date("open_dt").alias("date")).alias("seen"))
+    seen, known = F.col("seen").isNotNull(), F.col("created_at").isNotNull()
+    return movie_code.join(batch, "movie_id", "full").select(
+        "movie_id",
+        F.when(seen, F.col("seen.name")).otherwise(F.col("movie_name")).alias("movie_name"),
+        F.when(seen, F.col("seen.date")).otherwise(F.col("release_date")).alias("release_date"),
+        F.coalesce("created_at", now).alias("created_at"),
+        F.when(seen, now).otherwise(F.col("updated_at")).alias("updated_at"),
+        F.when(~seen, "kept").when(known, "updated").otherwise("inserted").alias("change"))
+
+
+def with_code_values(table: DataFrame, movie_code: DataFrame) -> DataFrame:
+    """``table`` with its copies of title and release date taken from each movie's code.
+
+    ``replaced`` lists the fields that differed, with old and new value as text. Rows without
+    a code stay as they are.
+    """
+    valid = movie_code.select("movie_id", F.struct(F.trim("movie_name").alias("movie_name"), "release_date").alias("valid"))
+    copied = [c for c in ("movie_name", "release_date") if c in table.columns]
+
+    def difference(c: str) -> Column:
+        old, new = F.col(c), F.col(f"valid.{c}")
+        return F.when(F.col("valid").isNotNull() & ~old.eqNullSafe(new), F.struct(
+            F.lit(c).alias("field"), old.cast("string").alias("old_value"), new.cast("string").alias("new_value")))
+
+    values = {c: F.when(F.col("valid").isNotNull(), F.col(f"valid.{c}")).otherwise(F.col(c)) for c in copied}
+    values["updated_at"] = F.when(F.size("replaced") > 0, F.localtimestamp()).otherwise(F.col("updated_at"))
+    rows = table.join(valid, "movie_id", "left").withColumn("replaced", F.array_compact(F.array(*map(difference, copied))))
+    return rows.select(*[values.get(c, F.col(c)).alias(c) for c in table.columns], "replaced")
+
+
 def registry_batch_effects(movie_code: DataFrame, registry_rows: DataFrame) -> DataFrame:
     """Per applied batch: codes it inserted and codes it updated.
 

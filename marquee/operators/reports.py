@@ -281,6 +281,58 @@ def nation_monthly_sales(sales: DataFrame, master: DataFrame, start: str = START
     return out.orderBy("month", category_position("nation_group", schemas.NATION_ORDER))
 
 
+def chart_totals(rows: DataFrame, genres: Sequence[str] | None = None) -> DataFrame:
+    """All sums a page's charts show, as (section, item, value), in one aggregation of joined rows.
+
+    With ``genres``, 'genre_sales' has only those genres.
+    """
+    def entry(section: str, item: Column, measure: str) -> Column:
+        return F.struct(F.lit(section).alias("section"), item.alias("item"), F.col(measure).cast("bigint").alias("value"))
+
+    selected = clean_values(genres)
+    own = F.filter(genre_array(), lambda g: g.isin(selected)) if selected else genre_array()
+    entries = F.concat(
+        F.array(entry("monthly_audience", F.col("month"), "audience_count"),
+                entry("nation_audience", nation_group(), "audience_count"),
+                entry("nation_sales", nation_group(), "sales_amount")),
+        F.transform(own, lambda g: entry("genre_sales", g, "sales_amount")))
+    return rows.select(F.inline(entries)).groupBy("section", "item").agg(F.sum("value").alias("value"))
+
+
+def release_cohort_sales(sales: DataFrame, master: DataFrame, first_months: int = 3) -> DataFrame:
+    """Per release month: its movies, and their sales in their first stored sales months.
+
+    Movies without sales count as movies; blank sales months are ignored.
+    """
+    position = F.dense_rank().over(Window.partitionBy("movie_id").orderBy("month"))
+    early = (sales.where(strip_ws("month") != "").select("movie_id", "sales_amount", position.alias("position"))
+             .where(F.col("position") <= first_months)
+             .groupBy("movie_id").agg(F.sum("sales_amount").alias("sales_amount")))
+    return (master.where("release_date is not null")
+            .select("movie_id", F.date_format("release_date", "yyyy-MM").alias("release_month"))
+            .join(early, "movie_id", "left")
+            .groupBy("release_month")
+            .agg(F.count(F.lit(1)).alias("movie_count"),
+                 F.coalesce(F.sum("sales_amount"), F.lit(0)).cast("bigint").alias("sales_amount")))
+
+
+def uncatalogued_movies(sales: DataFrame, master: DataFrame, codes: DataFrame,
+                        start: str = START, end: str = END) -> DataFrame:
+    """Movies with sales in the window but no master row, and their share of all its sales."""
+    rows = in_window(sales, start, end)
+    total = rows.agg(F.sum("sales_amount")).scalar()
+    movies = (rows.join(master.select("movie_id"), "movie_id", "left_anti")
+              .groupBy("movie_id")
+              .agg(F.max("movie_name").alias("movie_name"), F.count(F.lit(1)).alias("months"),
+                   F.sum("audience_count").cast("bigint").alias("audience_count"),
+                   F.sum("sales_amount").cast("bigint").alias("sales_amount")))
+    return (movies.join(codes.select("movie_id", F.lit(True).alias("has_code")), "movie_id", "left")
+            .withColumn("total", total)
+            .select("movie_id", "movie_name", F.coalesce("has_code", F.lit(False)).alias("has_code"), "months",
+                    "audience_count", "sales_amount",
+                    F.when(F.col("total") != 0, F.lit(100.0) * F.col("sales_amount") / F.col("total")).alias("sales_pct")))
+
+
 # --------------------------------------------------------------------------- detail and KPIs
 
 

@@ -19,11 +19,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.text import clean_values
 from marquee.operators import reports as R
+from marquee.plans.reports import SELECTED_GENRES
 from marquee.session import work_dir
 from marquee.sources.tables import read_table
 
@@ -103,3 +104,33 @@ def dashboard_render(spark: SparkSession, root: str) -> DataFrame:
     sales = read_table(spark, root, "movie_sales")
     master = read_table(spark, root, "movie_master")
     return render_dashboard(sales, master, all_genres=True)
+
+
+def slider_page(sales: DataFrame, master: DataFrame, first: str, last: str, genres: Sequence[str] | None = None) -> DataFrame:
+    """Headline figures and chart values for the months from ``first`` to ``last``, with the texts shown.
+
+    One row per ``section`` and ``item`` with ``value`` and ``label``. Movies need one of
+    ``genres``; an empty list selects all.
+    """
+    rows = R.joined_rows(sales.where(R.window_months_in_range(first, last)), master, genres=genres)
+    value = F.col("value")
+    audience = F.when((F.col("section") == "nation_audience") & (value > 0), value)
+    # At most three rows have a share; the window sees sums, not movies.
+    share = 100.0 * audience / F.sum(audience).over(Window.partitionBy("section"))
+    charts = R.chart_totals(rows, genres).select("section", "item", "value", F.format_string("%.1f%%", share).alias("label"))
+    charts = charts.withColumn("label", F.when((F.col("section") == "nation_audience") & (value > 0), F.col("label")))
+
+    def figure(name: str, unit: str) -> Column:
+        return F.struct(F.lit(name).alias("item"), F.col(name).alias("value"),
+                        F.concat(F.format_number(name, 0), F.lit(unit)).alias("label"))
+
+    figures = R.kpis(R.detail_from_rows(rows)).select(F.inline(F.array(
+        figure("movie_count", " 편"), figure("total_audience", " 명"), figure("avg_sales", " 원"),
+        F.struct(F.lit("top_movie").alias("item"), F.lit(None).cast("bigint").alias("value"), F.col("top_movie").alias("label")))))
+    return figures.select(F.lit("kpi").alias("section"), "item", "value", "label").unionByName(charts)
+
+
+def dashboard_slider_page(spark: SparkSession, root: str, first: str = "2026-02", last: str = "2026-05",
+                          genres: Sequence[str] | None = SELECTED_GENRES) -> DataFrame:
+    """The page for a month range and chosen genres (drama and action unless given)."""
+    return slider_page(read_table(spark, root, "movie_sales"), read_table(spark, root, "movie_master"), first, last, genres)

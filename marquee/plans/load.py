@@ -129,6 +129,28 @@ def load_movie_sales(spark: SparkSession, root: str, quarantine_to: str | None =
     return accepted
 
 
+def merge_chart_sales(spark: SparkSession, root: str, snapshot_to: str | None = None) -> DataFrame:
+    """Sales after loading the chart rows over them: figures of the same movie and month are
+    replaced, new ones added, so a repeated load changes nothing.
+
+    A title of several movies is settled by release date. The new ``movie_sales`` and the
+    ``quarantine`` of chart rows left out, with reasons, go to a new folder (``snapshot_to``
+    or one under the work folder). The sales are partitioned by a copy of the month, because
+    a stored month may be empty, which no partition name can say.
+    """
+    base = snapshot_to or run_dir(spark, "sales-merge")
+    chart, master = read_table(spark, root, "chart_rows"), read_table(spark, root, "movie_master")
+    candidates = _once(spark, C.sales_candidates(chart, master, C.chart_with_dated_match))
+    accepted, rejected = C.sales_rows(chart, master, candidates=candidates)
+    write_snapshot(rejected, table_path(base, "quarantine"))
+    merged = C.merge_sales(read_table(spark, root, "movie_sales"), to_stored(accepted, "movie_sales", None, LOADER))
+    path = write_snapshot(merged.withColumn("sales_month", F.nullif("month", F.lit(""))), table_path(base, "movie_sales"),
+                          partition_by="sales_month")
+    return spark.read.schema(merged.schema).parquet(path).select(
+        "movie_id", "month", "movie_name", "sales_amount", "sales_share", "cumulative_sales_amount", "audience_count",
+        "cumulative_audience_count", "screen_count", "screening_count", "outcome")
+
+
 def conform_chart_rows(spark: SparkSession, root: str, staging_to: str | None = None) -> DataFrame:
     """Every distinct chart row typed, written as a staging table partitioned by month."""
     staged = C.conform_chart(read_table(spark, root, "chart_rows"))
@@ -372,7 +394,7 @@ _SALES_TYPED = f"""
     kept AS (SELECT * FROM t WHERE n = 1
              AND sa IS NOT NULL AND csa IS NOT NULL AND ac IS NOT NULL AND cac IS NOT NULL
              AND sc IS NOT NULL AND sgc IS NOT NULL AND sh IS NOT NULL
-             AND sh BETWEEN 0 AND 100 AND sc >= 0 AND sgc >= 0),
+             AND sh BETWEEN 0 AND 100 AND sc >= 0 AND sgc >= 0 AND m <> ''),
     u AS (SELECT * FROM kept WHERE (movie_id, m) IN (SELECT (movie_id, m) FROM kept GROUP BY movie_id, m
                                                       HAVING count(*) = 1))
 """
@@ -410,7 +432,8 @@ CHART_REJECTED_ROWS_SQL = _SALES_TYPED + """,
                          WHEN sa IS NULL OR csa IS NULL OR ac IS NULL OR cac IS NULL OR sc IS NULL
                               OR sgc IS NULL OR sh IS NULL THEN 'bad_number'
                          WHEN sh < 0 OR sh > 100 THEN 'share_out_of_range'
-                         WHEN sc < 0 OR sgc < 0 THEN 'negative_count' END AS reason
+                         WHEN sc < 0 OR sgc < 0 THEN 'negative_count'
+                         WHEN m = '' THEN 'blank_month' END AS reason
           FROM t)
     SELECT month, rank, movie_name, release_date, sales_amount, sales_share, cumulative_sales_amount,
            audience_count, cumulative_audience_count, screen_count, screening_count, main_nation,

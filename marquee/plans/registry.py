@@ -5,11 +5,18 @@ The ``*_SQL`` constants state in DuckDB SQL what the jobs return.
 
 from __future__ import annotations
 
+import logging
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.operators import registry as OR
+from marquee.operators.feed import first_sightings, sighting_candidates
 from marquee.session import run_dir
-from marquee.sources.tables import read_table, write_snapshot
+from marquee.sources.tables import read_table, table_path, write_snapshot
+
+log = logging.getLogger(__name__)
 
 
 def refused_registry_batches(spark: SparkSession, root: str) -> DataFrame:
@@ -34,6 +41,38 @@ def upsert_movie_codes(spark: SparkSession, root: str, snapshot_to: str | None =
     return spark.read.schema(result.schema).parquet(path)
 
 
+def refresh_codes_from_feed(spark: SparkSession, root: str, snapshot_to: str | None = None) -> DataFrame:
+    """The code table brought up to date from the landed feed, with what happened to each code.
+
+    The new table is written as ``movie_code.parquet`` in a new folder (``snapshot_to`` or one
+    under the work folder); the numbers of inserted and updated codes are logged.
+    """
+    seen = first_sightings(sighting_candidates(read_table(spark, root, "feed_responses")))
+    codes = OR.refresh_codes(read_table(spark, root, "movie_code"), seen)
+    path = write_snapshot(codes, table_path(snapshot_to or run_dir(spark, "movie-code-refresh"), "movie_code"))
+    stored = spark.read.schema(codes.schema).parquet(path)
+    log.info("codes by change: %s", dict(stored.groupBy("change").count().collect()))
+    return stored.select("movie_id", "movie_name", "release_date", "change")
+
+
+def propagate_registry_changes(spark: SparkSession, root: str, snapshot_to: str | None = None) -> DataFrame:
+    """Apply the registry batches, then renew every stored copy of a title or release date.
+
+    Returns one row per replaced value. New snapshots of the five tables and the refused
+    batches go to a new folder (``snapshot_to`` or one under the work folder).
+    """
+    base = snapshot_to or run_dir(spark, "registry-changes")
+    codes = upsert_movie_codes(spark, root, snapshot_to=base)
+    changes = []
+    for name, other_key in (("movie_master", F.lit(None).cast("string")), ("movie_distribution", F.col("distributor")),
+                            ("movie_production", F.lit(None).cast("string")), ("movie_sales", F.col("month"))):
+        renewed = OR.with_code_values(read_table(spark, root, name), codes)
+        path = write_snapshot(renewed, table_path(base, name))
+        changes.append(spark.read.schema(renewed.schema).parquet(path).select(
+            F.lit(name).alias("table_name"), "movie_id", other_key.alias("other_key"), F.inline("replaced")))
+    return reduce(DataFrame.unionByName, changes)
+
+
 def registry_batch_effects(spark: SparkSession, root: str) -> DataFrame:
     """Codes inserted and updated by each applied batch."""
     return OR.registry_batch_effects(read_table(spark, root, "movie_code"),

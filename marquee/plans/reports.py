@@ -116,6 +116,16 @@ def genre_sales_months(spark: SparkSession, root: str) -> DataFrame:
     return R.genre_sales(sales, master, months=GENRE_MONTHS)
 
 
+def release_cohort_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Movies per release month and their sales in their first three sales months."""
+    return R.release_cohort_sales(*_sales_master(spark, root))
+
+
+def uncatalogued_movies(spark: SparkSession, root: str) -> DataFrame:
+    """Movies that the reports leave out for lack of a master row, with the share of sales lost."""
+    return R.uncatalogued_movies(*_sales_master(spark, root), read_table(spark, root, "movie_code"))
+
+
 def audience_by_production_year(spark: SparkSession, root: str) -> DataFrame:
     """Year analysis: audience, sales and movies per production year."""
     return R.audience_by_production_year(*_sales_master(spark, root))
@@ -335,3 +345,21 @@ NATION_MONTHLY_SALES_SQL = f"""
     SELECT month, {_NATION_GROUP} AS nation_group, CAST(sum(sales_amount) AS BIGINT) AS sales_amount
     FROM ({_JOINED}) j GROUP BY 1, 2
 """
+
+RELEASE_COHORT_SALES_SQL = """
+    WITH ranked AS (SELECT movie_id, sales_amount, dense_rank() OVER (PARTITION BY movie_id ORDER BY month) AS p
+                    FROM movie_sales WHERE trim(month) <> ''),
+    early AS (SELECT movie_id, sum(sales_amount) AS s FROM ranked WHERE p <= 3 GROUP BY movie_id)
+    SELECT strftime(release_date, '%Y-%m') AS release_month, count(*) AS movie_count,
+           CAST(coalesce(sum(s), 0) AS BIGINT) AS sales_amount
+    FROM movie_master LEFT JOIN early USING (movie_id) WHERE release_date IS NOT NULL GROUP BY 1
+"""
+
+UNCATALOGUED_MOVIES_SQL = """
+    WITH w AS (SELECT * FROM movie_sales WHERE month BETWEEN '2026-01' AND '2026-06')
+    SELECT movie_id, max(movie_name) AS movie_name, movie_id IN (SELECT movie_id FROM movie_code) AS has_code,
+           count(*) AS months, CAST(sum(audience_count) AS BIGINT) AS audience_count,
+           CAST(sum(sales_amount) AS BIGINT) AS sales_amount,
+           100.0::DOUBLE * sum(sales_amount) / nullif((SELECT sum(sales_amount) FROM w), 0) AS sales_pct
+    FROM w WHERE movie_id NOT IN (SELECT movie_id FROM movie_master) GROUP BY movie_id
+"""

@@ -22,7 +22,8 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` under ``root`` with its declared schema."""
-    return spark.read.schema(schemas.SCHEMAS[name]).parquet(table_path(root, name))
+    schema = schemas.SCHEMAS[name]
+    return spark.read.schema(schema).parquet(table_path(root, name)).select(*schema.fieldNames())
 
 
 def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:

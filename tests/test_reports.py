@@ -29,6 +29,8 @@ CASES = [
     (P.sales_by_distributor, P.SALES_BY_DISTRIBUTOR_SQL, False),
     (P.distributor_monthly_share, P.DISTRIBUTOR_MONTHLY_SHARE_SQL, False),
     (P.genre_monthly_audience, P.GENRE_MONTHLY_AUDIENCE_SQL, False),
+    (P.release_cohort_sales, P.RELEASE_COHORT_SALES_SQL, False),
+    (P.uncatalogued_movies, P.UNCATALOGUED_MOVIES_SQL, False),
     (P.nation_monthly_sales, P.NATION_MONTHLY_SALES_SQL, False),
 ]
 
