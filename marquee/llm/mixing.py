@@ -90,7 +90,8 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
 
     drawn = rows.withColumn("bucket", F.floor(F.col("draw") * F.lit(buckets) / F.lit(_KEY_RANGE)))
     queued = _running_sum(drawn, "size", ["source_key"], "bucket", ["draw", "doc_id", "size"], "upto")
-    queued = queued.join(targets, "source_key").select("doc_id", "source_key", "size", "source_size", "target", "draw", "upto")
+    queued = queued.join(targets, "source_key").select(
+        "doc_id", "source_key", "size", "source_size", "target", "draw", "upto").checkpoint()
 
     # Of repeated rows with one id, each has a place of its own in the queue, given by "upto".
     copies = queued.where("size > 0 and target > 0").select(
@@ -100,6 +101,12 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     # Words are spread evenly over the time up to 1, so equal steps of time make equal buckets.
     copies = copies.withColumn("step", F.floor(F.least(F.col("finish"), F.lit(2.0)) * F.lit(buckets)))
     budget = rows.agg(F.sum("size").alias("budget"))
+    # Copies in steps that begin with the budget used up are never taken. Most finish after time 2, in one step.
+    earlier = Window.partitionBy(F.lit(0)).orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
+    last = (copies.groupBy("step").agg(F.sum("size").alias("words"))
+            .withColumn("before", F.coalesce(F.sum("words").over(earlier), F.lit(0)))
+            .join(F.broadcast(budget), F.col("before") < F.col("budget")).agg(F.max("step").alias("last")))
+    copies = copies.join(F.broadcast(last), F.col("step") <= F.col("last")).drop("last")
     order = ["finish", "draw", "source_key", "doc_id", "size"]
     taken = (_running_sum(copies, "size", [], "step", order, "total")
              .join(F.broadcast(budget), F.col("total") <= F.col("budget"))
