@@ -134,8 +134,9 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
     stats = docs.select("doc_id", F.col("lang").alias("stratum"), text_statistics(F.col("text")).alias("stats")).checkpoint()
     cutoffs = _cutoffs(stats, _table(spark, root, "labels"))
     # The counts are made again instead of joined: that is cheaper than shuffling all texts.
-    judged = quality_rules.judge(docs.withColumn("stratum", F.col("lang")).withColumn("stats", text_statistics(F.col("text"))), cutoffs)
-    return judged.where("kept").select(*docs.columns)
+    # The document is one struct meanwhile, so that its columns can have any name.
+    rows = docs.select(F.struct("*").alias("document"), F.col("lang").alias("stratum"), text_statistics(F.col("text")).alias("stats"))
+    return quality_rules.judge(rows, cutoffs).where("kept").select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -156,6 +157,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents of the mix, with ``copies``: how often each is taken."""
+    """The documents of the mix, with ``copies``: how often each is taken. An earlier column of that name is replaced."""
+    docs = docs.drop("copies")
     copies = mixing.mix(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
     return docs.join(copies, "doc_id").select(*docs.columns, "copies")

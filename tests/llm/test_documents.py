@@ -199,3 +199,25 @@ def test_checksum_of_no_spans_is_that_of_the_empty_text(spark, root_small):
     empty = hashlib.sha256(b"").hexdigest()
     rows = personal_data_spans(spark, root_small).collect()
     assert all((r["base_sha256"] == empty) == (r["n_email"] + r["n_ip"] + r["n_card"] + r["n_phone"] == 0) for r in rows)
+
+
+def test_stages_pass_on_columns_of_any_name(spark, tmp_path):
+    from marquee.llm import jobs
+    rng = random.Random(9)
+    prose = [" ".join(rng.choices([f"word{i}" for i in range(3000)], k=90)) for _ in range(6)]
+    texts = [*prose, prose[0], prose[1] + " end", None, "", "too short", "again and again " * 40]
+    kind = DOC.replace("extra", "stratum") + ", stats int, kept int, copies int, cutoff_stratum int, component_id int, size int, n_chars long"
+    docs = spark.createDataFrame([(i, t, None if i == 2 else "en", None if i == 3 else "a", f"s{i}", *[i] * 6, len(t or "")) for i, t in enumerate(texts)], kind)
+    spark.createDataFrame([(i, i % 2) for i in range(12)], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([(1, prose[5]), (2, None)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+
+    before = {r["doc_id"]: r.asDict() for r in docs.collect()}
+    kept = {jobs.drop_low_quality: {*range(8)}, jobs.drop_near_duplicates: {*range(12)} - {6, 7},
+            jobs.drop_benchmark_leaks: {*range(12)} - {5}, jobs.mask_personal_data: {*range(12)}}
+    for stage, ids in kept.items():
+        got = stage(spark, docs, str(tmp_path))
+        assert got.columns == docs.columns
+        assert {r["doc_id"]: r.asDict() | {"n_chars": 0} for r in got.collect()} == {i: before[i] | {"n_chars": 0} for i in ids}
+        assert stage(spark, docs.where("false"), str(tmp_path)).count() == 0
+    mixed = jobs.mix_sources(spark, docs, str(tmp_path)).collect()
+    assert mixed and all({**r.asDict(), "copies": 0} == {**before[r["doc_id"]], "copies": 0} and 1 <= r["copies"] <= 3 for r in mixed)
