@@ -134,18 +134,13 @@ def genre_list(sales: DataFrame, master: DataFrame, start: str = START,
 # --------------------------------------------------------------------------- aggregates
 
 
-def monthly_from_rows(rows: DataFrame) -> DataFrame:
-    """Audience per month of joined rows."""
-    return (rows.groupBy("month")
-            .agg(F.sum("audience_count").cast("bigint").alias("audience_count"))
-            .orderBy("month"))
-
-
 def monthly_audience(sales: DataFrame, master: DataFrame, months: Sequence[str] | None = None,
                      genres: Sequence[str] | None = None, start: str = START,
                      end: str = END) -> DataFrame:
     """Audience per month; months without rows are absent."""
-    return monthly_from_rows(joined_rows(sales, master, months, genres, start, end))
+    return (joined_rows(sales, master, months, genres, start, end).groupBy("month")
+            .agg(F.sum("audience_count").cast("bigint").alias("audience_count"))
+            .orderBy("month"))
 
 
 def nation_from_totals(totals: DataFrame, measure: str) -> DataFrame:
@@ -159,13 +154,6 @@ def nation_from_totals(totals: DataFrame, measure: str) -> DataFrame:
     return out.coalesce(1).sortWithinPartitions(category_position("nation_group", schemas.NATION_ORDER))
 
 
-def totals_from_rows(rows: DataFrame) -> DataFrame:
-    """Joined rows summed per movie, keeping the movie's master attributes."""
-    return (rows.groupBy("movie_id", "genre_production_status", "main_nation")
-            .agg(F.sum("sales_amount").alias("sales_amount"),
-                 F.sum("audience_count").alias("audience_count")))
-
-
 def _by_nation(sales: DataFrame, master: DataFrame, measure: str, months, genres,
                start: str, end: str) -> DataFrame:
     return nation_from_totals(per_movie_totals(sales, master, months, genres, start, end), measure)

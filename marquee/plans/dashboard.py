@@ -12,12 +12,13 @@ The render returns one long table so a client fetches a single result:
 * ``scatter``: ``label`` display nation, ``movie_id``, ``month``, ``x`` screens,
   ``y`` audience in units of 10^4.
 
-Every section is built from the same filtered, joined rows, computed once.
+Every section is built from the same filtered, joined rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,13 +26,10 @@ from pyspark.sql import functions as F
 from marquee.functions.text import clean_values
 from marquee.operators import reports as R
 from marquee.plans.reports import SELECTED_GENRES
-from marquee.session import work_dir
 from marquee.sources.tables import read_table
 
-COLUMNS = ("section", "label", "movie_id", "month", "x", "y", "text")
 
-
-def _rows(df: DataFrame, section: str, label: Column | None = None, movie_id: Column | None = None,
+def _rows(df: DataFrame, section: Column, label: Column | None = None, movie_id: Column | None = None,
           month: Column | None = None, x: Column | None = None, y: Column | None = None,
           text: Column | None = None) -> DataFrame:
     def s(c):
@@ -40,7 +38,7 @@ def _rows(df: DataFrame, section: str, label: Column | None = None, movie_id: Co
     def d(c):
         return (c if c is not None else F.lit(None)).cast("double")
 
-    return df.select(F.lit(section).alias("section"), s(label).alias("label"), s(movie_id).alias("movie_id"),
+    return df.select(section.alias("section"), s(label).alias("label"), s(movie_id).alias("movie_id"),
                      s(month).alias("month"), d(x).alias("x"), d(y).alias("y"), s(text).alias("text"))
 
 
@@ -59,44 +57,39 @@ def _kpi_rows(k: DataFrame) -> DataFrame:
     )))
 
 
+def _charts(rows: DataFrame, genres: Sequence[str] | None) -> DataFrame:
+    """All chart sums, with ``share``: a nation group's percentage of the positive audience, else NULL."""
+    audience = F.when((F.col("section") == "nation_audience") & (F.col("value") > 0), F.col("value"))
+    # At most three rows have a share; the window sees sums, not movies.
+    share = 100.0 * audience / F.sum(audience).over(Window.partitionBy("section"))
+    return R.chart_totals(rows, genres).withColumn("share", share)
+
+
 def render_dashboard(sales: DataFrame, master: DataFrame, months: Sequence[str] | None = None,
                      genres: Sequence[str] | None = None, all_genres: bool = False) -> DataFrame:
     """Everything one dashboard page shows for a month and genre selection.
 
     ``all_genres`` selects every offered genre (the page's default), which
-    keeps exactly the movies that have a genre. The selected rows are joined
-    once and checkpointed to the session's checkpoint folder; every section
-    reads that copy, so the scan and join run once per render and a lost
-    executor does not replay them.
+    keeps exactly the movies that have a genre. The rows are not sorted and
+    nothing is stored on the way: all chart sums come from one aggregation,
+    and the figures and the points each read only the columns they need.
     """
     rows = R.joined_rows(sales, master, clean_values(months), clean_values(genres),
                          require_genre=all_genres)
-    work_dir(sales.sparkSession)
-    base = rows.checkpoint(eager=True)
-    totals = R.totals_from_rows(base)
-    nation_aud = R.nation_from_totals(totals, "audience_count")
-    detail = R.detail_from_rows(base)
-    k = R.kpis(detail)
+    detail = R.detail_from_rows(rows)
+    shares = F.when(F.col("share").isNotNull(), F.struct(F.lit("nation_share").alias("section"), "item", "value", "share"))
+    charts = _charts(rows, genres).select(F.explode(F.array_compact(F.array(
+        F.struct("section", "item", "value", F.lit(None).cast("double").alias("share")), shares))).alias("c")).select("c.*")
     parts = [
-        _rows(R.month_list(sales), "month_option", label=F.col("month")),
-        _rows(R.genre_list(sales, master), "genre_option", label=F.col("genre")),
-        _rows(R.monthly_from_rows(base), "monthly_audience", label=F.col("month"), x=F.col("audience_count")),
-        _rows(nation_aud, "nation_audience", label=F.col("nation_group"), x=F.col("audience_count")),
-        _rows(R.nation_audience_share(nation_aud), "nation_share", label=F.col("nation_group"),
-              x=F.col("audience_count"), y=F.col("share_pct")),
-        _rows(R.nation_from_totals(totals, "sales_amount"), "nation_sales",
-              label=F.col("nation_group"), x=F.col("sales_amount")),
-        _rows(R.genre_sales_from_totals(totals, genres), "genre_sales",
-              label=F.col("genre"), x=F.col("sales_amount")),
-        _rows(_kpi_rows(k), "kpi", label=F.col("name"), x=F.col("value"), text=F.col("text")),
-        _rows(R.screen_audience_points(detail), "scatter", label=F.col("main_nation"),
+        _rows(R.month_list(sales), F.lit("month_option"), label=F.col("month")),
+        _rows(R.genre_list(sales, master), F.lit("genre_option"), label=F.col("genre")),
+        _rows(charts, F.col("section"), label=F.col("item"), x=F.col("value"), y=F.col("share")),
+        _rows(_kpi_rows(R.kpis(detail)), F.lit("kpi"), label=F.col("name"), x=F.col("value"), text=F.col("text")),
+        _rows(R.screen_audience_points(detail), F.lit("scatter"), label=F.col("main_nation"),
               movie_id=F.col("movie_id"), month=F.col("month"), x=F.col("screen_count"),
               y=F.col("audience_10k")),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 def dashboard_render(spark: SparkSession, root: str) -> DataFrame:
@@ -113,12 +106,8 @@ def slider_page(sales: DataFrame, master: DataFrame, first: str, last: str, genr
     ``genres``; an empty list selects all.
     """
     rows = R.joined_rows(sales.where(R.window_months_in_range(first, last)), master, genres=genres)
-    value = F.col("value")
-    audience = F.when((F.col("section") == "nation_audience") & (value > 0), value)
-    # At most three rows have a share; the window sees sums, not movies.
-    share = 100.0 * audience / F.sum(audience).over(Window.partitionBy("section"))
-    charts = R.chart_totals(rows, genres).select("section", "item", "value", F.format_string("%.1f%%", share).alias("label"))
-    charts = charts.withColumn("label", F.when((F.col("section") == "nation_audience") & (value > 0), F.col("label")))
+    label = F.when(F.col("share").isNotNull(), F.format_string("%.1f%%", "share"))
+    charts = _charts(rows, genres).select("section", "item", "value", label.alias("label"))
 
     def figure(name: str, unit: str) -> Column:
         return F.struct(F.lit(name).alias("item"), F.col(name).alias("value"),

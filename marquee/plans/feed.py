@@ -11,11 +11,12 @@ import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee import schemas
 from marquee.operators import feed as OF
 from marquee.session import run_dir, work_dir
-from marquee.sources.csv_files import write_csv_layout
+from marquee.sources.csv_files import read_csv_layout, write_csv_layout
 from marquee.sources.feed_source import land_daily_feed
 from marquee.sources.tables import read_table
 
@@ -65,20 +66,27 @@ def feed_sales_agreement(spark: SparkSession, root: str) -> DataFrame:
 def export_registry(registry: DataFrame, folder: str, single_file: bool = False) -> tuple[str, int]:
     """Export the registry CSV (header, byte-order mark, CRLF) sorted by code.
 
-    Each export goes to a new subfolder of ``folder`` named by its UTC time,
-    so the newest subfolder is the current registry and replaces the earlier
-    ones for readers, while nothing already written is removed. Returns the
+    Each export goes to a new subfolder of ``folder`` named by its UTC time.
+    ``current_registry`` reads the newest one, so it replaces the earlier ones
+    for readers, while nothing already written is removed. Returns the
     export's path and the number of movies in it, counted from the written
     files.
     """
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    path = f"{folder.rstrip('/')}/registry-{stamp}-{uuid.uuid4().hex[:8]}"
+    path = f"{folder.rstrip('/')}/export={stamp}-{uuid.uuid4().hex[:8]}"
     write_csv_layout(registry.orderBy("movie_cd"), path, "registry", single_file=single_file)
     n = registry.sparkSession.read.option("header", True).csv(path).count()
     log.info("collected %d movies into %s", n, path)
     return path, n
 
 
+def current_registry(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest registry export under ``folder``; an export that is still being written does not count."""
+    # Only file names are listed here; no file is opened.
+    newest = spark.read.format("binaryFile").load(folder).agg(F.max("export")).first()[0]
+    return read_csv_layout(spark, f"{folder.rstrip('/')}/export={newest}", "registry")
+
+
 def collect_first_sightings(spark: SparkSession, root: str, export_to: str | None = None) -> DataFrame:
     """The movie registry: one row per code with its first sighting.
 

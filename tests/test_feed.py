@@ -45,11 +45,14 @@ def test_first_sightings_and_export(spark, sf, tmp_path):
     assert codes == sorted(codes)
 
 
-def test_a_second_export_is_newer_and_keeps_the_first(spark, tmp_path):
+def test_readers_see_only_the_newest_export(spark, tmp_path):
     root = sf_dir("sf0.01")
     folder = str(tmp_path / "registry")
     registry = P.OF.collect_first_sightings(spark.read.parquet(f"{root}/feed_responses.parquet"))
     first, n1 = P.export_registry(registry, folder)
-    second, n2 = P.export_registry(registry, folder)
-    assert n1 == n2 and first < second
+    assert P.current_registry(spark, folder).count() == n1
+    second, n2 = P.export_registry(registry.where("movie_cd > '2'").limit(5), folder)
+    assert n2 < n1 and first < second
     assert sorted(os.path.join(folder, d) for d in os.listdir(folder)) == [first, second]
+    current = P.current_registry(spark, folder)
+    assert current.columns == registry.columns and current.count() == n2

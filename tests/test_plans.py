@@ -113,12 +113,12 @@ def test_window_prunes_month_partitions(spark, tmp_path):
     assert df.collect() == expected
 
 
-def test_render_joins_once_and_reads_the_checkpoint(spark):
+def test_render_stores_nothing_and_sums_all_charts_at_once(spark):
     from marquee.plans.dashboard import dashboard_render
 
     plan = physical(dashboard_render(spark, sf_dir("sf0.01")))
     scans = [ln for ln in plan.splitlines() if "FileScan parquet" in ln]
-    # Sales feed only the two filter lists; master only the genre list.
-    assert sum("movie_sales" in ln for ln in scans) == 2
-    assert sum("movie_master" in ln for ln in scans) == 1
-    assert "ExistingRDD" in plan
+    # Sales feed the two filter lists, the charts, the figures and the points; the month list needs no master.
+    assert sum("movie_sales" in ln for ln in scans) == 5
+    assert sum("movie_master" in ln for ln in scans) == 4
+    assert "ExistingRDD" not in plan
