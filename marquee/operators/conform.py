@@ -281,8 +281,7 @@ def chart_unmatched_titles(chart_rows: DataFrame, movie_master: DataFrame) -> Da
     reason = F.when(F.col("n") == 0, F.lit("none")).when(F.col("n") > 1, F.lit("ambiguous"))
     return (j.where(F.col("n") != 1)
             .select("title_key", reason.alias("reason"), F.col("chart_rows").cast("bigint"),
-                    "first_month", "last_month")
-            .orderBy("title_key"))
+                    "first_month", "last_month"))
 
 
 def ambiguous_titles(movie_code: DataFrame) -> DataFrame:
@@ -292,8 +291,7 @@ def ambiguous_titles(movie_code: DataFrame) -> DataFrame:
             .groupBy("title_key")
             .agg(F.count_distinct("movie_id").alias("n_ids"),
                  F.array_sort(F.collect_set("movie_id")).alias("movie_ids"))
-            .where(F.col("n_ids") >= 2)
-            .orderBy("title_key"))
+            .where(F.col("n_ids") >= 2))
 
 
 def sales_load_conflicts(new_sales: DataFrame, movie_sales: DataFrame) -> DataFrame:
@@ -320,16 +318,15 @@ def movie_chart_runs(chart_rows: DataFrame, movie_master: DataFrame) -> DataFram
     """Per master movie tied to chart rows: first and last charting month, months
     charted, best rank and the number of distinct chart rows.
 
-    Chart rows tie to a movie as in the distribution and sales loads; months
-    are compared stripped of whitespace.
+    Chart rows tie to a movie as in the distribution and sales loads. Months are
+    stripped of whitespace; a blank one is no month but its row still counts.
     """
     c = chart_rows.distinct().select(
-        "movie_name", strip_ws("month").alias("m"), whole_number("rank", "int").alias("r"))
+        "movie_name", F.nullif(strip_ws("month"), F.lit("")).alias("m"), whole_number("rank", "int").alias("r"))
     matched = chart_with_match(c, movie_master).where(F.col("n") == 1)
     return (matched.groupBy("movie_id")
             .agg(F.first("master_name").alias("movie_name"),
                  F.min("m").alias("first_month"), F.max("m").alias("last_month"),
                  F.count_distinct("m").alias("months_charted"),
                  F.min("r").alias("best_rank"),
-                 F.count(F.lit(1)).alias("chart_rows"))
-            .orderBy("movie_id"))
+                 F.count(F.lit(1)).alias("chart_rows")))

@@ -249,5 +249,4 @@ def feed_sales_agreement(daily: DataFrame, movie_sales: DataFrame) -> DataFrame:
               .dropDuplicates(["movie_id", "month"]))
     return (feed.join(stored, ["movie_id", "month"], "inner")
             .select("movie_id", "month", "feed_days", "feed_sales_amount", "stored_sales_amount",
-                    "feed_audience_count", "stored_audience_count")
-            .orderBy("movie_id", "month"))
+                    "feed_audience_count", "stored_audience_count"))

@@ -485,7 +485,7 @@ AMBIGUOUS_TITLES_SQL = """
 MOVIE_CHART_RUNS_SQL = f"""
     WITH {_MASTER_MATCH},
     c AS (SELECT DISTINCT * FROM chart_rows),
-    m AS (SELECT mu.movie_id, mu.master_name, trim(c.month) AS mo, {_num('c.rank', 'INTEGER')} AS r
+    m AS (SELECT mu.movie_id, mu.master_name, nullif(trim(c.month), '') AS mo, {_num('c.rank', 'INTEGER')} AS r
           FROM c JOIN mu ON replace(c.movie_name, ' ', '') = mu.k)
     SELECT movie_id, any_value(master_name) AS movie_name, min(mo) AS first_month, max(mo) AS last_month,
            CAST(count(DISTINCT mo) AS BIGINT) AS months_charted, min(r) AS best_rank,

@@ -19,8 +19,8 @@ CASES = [
     (P.load_movie_sales, P.LOAD_MOVIE_SALES_SQL, False),
     (P.sales_load_conflicts, P.SALES_LOAD_CONFLICTS_SQL, False),
     (P.conform_chart_rows, P.CONFORM_CHART_ROWS_SQL, False),
-    (P.chart_unmatched_titles, P.CHART_UNMATCHED_TITLES_SQL, True),
-    (P.ambiguous_titles, P.AMBIGUOUS_TITLES_SQL, True),
+    (P.chart_unmatched_titles, P.CHART_UNMATCHED_TITLES_SQL, False),
+    (P.ambiguous_titles, P.AMBIGUOUS_TITLES_SQL, False),
     (P.catalog_unmatched_titles, P.CATALOG_UNMATCHED_TITLES_SQL, False),
     (P.chart_rejected_rows, P.CHART_REJECTED_ROWS_SQL, False),
     (P.movie_chart_runs, P.MOVIE_CHART_RUNS_SQL, False),

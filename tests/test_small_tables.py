@@ -12,7 +12,8 @@ from marquee.operators import conform as C
 from marquee.operators import feed as OF
 from marquee.operators import integrity as I
 from marquee.operators import reports as R
-from marquee.plans import dashboard, load, registry
+from marquee.operators import registry as OR
+from marquee.plans import dashboard, load, maintenance, registry
 from marquee.sources.tables import read_table, table_path, to_stored
 
 T0 = dt.datetime(2026, 1, 1, 9)
@@ -175,3 +176,40 @@ def test_chart_load_can_be_repeated(spark, root, tmp_path):
     again = load.merge_chart_sales(spark, out, snapshot_to=str(tmp_path / "again"))
     assert rows(again.drop("outcome")) == rows(merged.drop("outcome"))
     assert {r.outcome for r in again.collect()} == {"kept", "replaced"}
+
+
+def test_movie_profiles(spark, root):
+    assert rows(maintenance.movie_profile(spark, root)) == [
+        ("A", "Ash", dt.date(2026, 1, 5), 2025, None, None, ["P", "Q"], 21, 1200, 4),
+        ("B", "Bay", dt.date(2026, 1, 20), 2025, None, None, ["P"], 14, 240, 1),
+        ("C", "Old Cup", dt.date(2026, 2, 1), None, None, None, [], 12, 107, 2),
+        ("D", "B ay", dt.date(2025, 1, 1), 2024, None, None, [], 0, 0, 0)]
+
+
+def test_codes_without_a_date_are_deleted_or_renamed(spark, root, tmp_path):
+    out = str(tmp_path / "deleted")
+    assert rows(maintenance.delete_movie_codes(spark, root, snapshot_to=out)) == [("C", "refused"), ("X", "deleted")]
+    assert {r.movie_id for r in read_table(spark, out, "movie_code").collect()} == {"A", "B", "C"}
+    out = str(tmp_path / "renamed")
+    assert rows(maintenance.cascade_rekey_movies(spark, root, snapshot_to=out)) == [
+        ("movie_code", "C", "RC", None), ("movie_code", "X", "RX", None), ("movie_master", "C", "RC", None)]
+    assert {r.movie_id for r in read_table(spark, out, "movie_master").collect()} == {"A", "B", "RC", "D"}
+
+
+def test_chart_rows_typed_summed_up_and_held_against_stored_sales(spark, root, tables):
+    typed = C.conform_chart(tables["chart_rows"]).select("month", "title_key", "release_date", "sales_amount", "sales_share", "screening_count")
+    assert {(*r[:4], float(r[4]), r[5]) for r in typed.collect()} == {
+        ("2026-02", "Ash", dt.date(2026, 1, 5), 61, 5.0, 2), ("2026-05", "Ash", None, 5, 5.0, 2),
+        ("2026-02", "Bay", dt.date(2026, 1, 20), 250, 5.0, 2), ("2026-03", "Bay", None, 1, 5.0, 2),
+        ("", "Ash", None, 1, 5.0, 2), ("2026-06", "Nobody", None, 1, 5.0, 2), ("2026-06", "Ash", None, None, 5.0, 2)}
+    assert rows(C.movie_chart_runs(tables["chart_rows"], tables["movie_master"])) == [("A", "Ash", "2026-02", "2026-06", 3, 1, 4)]
+    assert rows(load.sales_load_conflicts(spark, root)) == [("A", "2026-02", 60, 61, 6, 7)]
+
+
+def test_renames_between_batches(spark):
+    batches = [T0 + dt.timedelta(days=i) for i in range(3)]
+    listed = [(1, 1, "B", "Bay ", "", "20260101", batches[0]), (2, 1, "B", "Bay", " ", "20260101", batches[1]),
+              (1, 2, "C", "Cup", "", "20260101", batches[0]), (2, 2, "C", "Cup", "2026-02-01", "20260101", batches[1]),
+              (3, 1, "B", "Refused", "", "20260101", batches[2]), (3, 2, "B", "Twice", "", "20260101", batches[2])]
+    assert rows(OR.registry_name_changes(spark.createDataFrame(listed, schemas.REGISTRY_ROWS))) == [
+        ("C", 1, batches[0], "Cup", None), ("C", 2, batches[1], "Cup", dt.date(2026, 2, 1))]
