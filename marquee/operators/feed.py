@@ -162,7 +162,9 @@ def _as_date(v: dt.date | str) -> dt.date:
 def feed_gap_days(spark: SparkSession, responses: DataFrame,
                   start: str = schemas.COLLECT_START, end: str = schemas.COLLECT_END) -> DataFrame:
     """Days of the range with no successful fetch: attempts and the latest outcome."""
-    days = crawl_day_status_with_time(responses)
+    # Bodies of other days are not read.
+    in_range = F.col("target_date").between(*(day.replace("-", "") for day in (start, end)))
+    days = crawl_day_status_with_time(responses.where(in_range))
     per_day = days.groupBy("target_date").agg(
         F.count_if(F.col("status") == FF.OK).alias("ok_fetches"),
         F.count(F.lit(1)).alias("attempts"),

@@ -92,11 +92,12 @@ def render_dashboard(sales: DataFrame, master: DataFrame, months: Sequence[str]
     return reduce(DataFrame.unionByName, parts)
 
 
-def dashboard_render(spark: SparkSession, root: str) -> DataFrame:
-    """The default page: every month, every offered genre selected."""
+def dashboard_render(spark: SparkSession, root: str, months: Sequence[str] | None = None,
+                     genres: Sequence[str] | None = None) -> DataFrame:
+    """The page for chosen months and genres; by default every month and every offered genre."""
     sales = read_table(spark, root, "movie_sales")
     master = read_table(spark, root, "movie_master")
-    return render_dashboard(sales, master, all_genres=True)
+    return render_dashboard(sales, master, months, genres, all_genres=not clean_values(genres))
 
 
 def slider_page(sales: DataFrame, master: DataFrame, first: str, last: str, genres: Sequence[str] | None = None) -> DataFrame:

@@ -34,4 +34,8 @@ def test_filters_reach_the_report(spark, tmp_path):
         got[name] = {r[0]: r[1] for r in spark.read.parquet(str(tmp_path / name)).collect()}
     assert got["range"] == got["list"] == {m: n for m, n in got["all"].items() if m in ("2026-02", "2026-03")}
     assert 0 < got["genre"]["2026-02"] < got["all"]["2026-02"]
+    page = str(tmp_path / "page")
+    assert main(["run", "dashboard_render", "--root", root, "--out", page, "--months", "2026-02", "--genres", "드라마,액션"]) == 0
+    shown = spark.read.parquet(page).where("section = 'monthly_audience'").collect()
+    assert [(r.label, r.x) for r in shown] == list(got["genre"].items())
     assert main(["run", "month_list", "--root", root, "--months", "2026-02"]) == 2
