@@ -61,6 +61,28 @@ def test_quality_rules_certify_only_with_enough_labels(spark):
     assert unseen.where("not kept").count() == 0
 
 
+def test_quality_rules_certify_small_strata(spark):
+    # Made-up texts: four languages with 150 good documents each, and one document of symbols or echoes in ten.
+    clean = " ".join(f"word{i}" for i in range(30))
+    bad = [" ".join(f"word{i}###" for i in range(30)), " ".join(["word"] * 7 + [f"w{i} w{i} w{i}" for i in range(20)])]
+    texts = [clean] * 150 + bad * 8
+    few = documents(spark, texts).select("doc_id", (F.col("doc_id") < 150).alias("good"), text_statistics(F.col("text")).alias("stats"))
+    labelled = few.crossJoin(spark.createDataFrame([("aa",), ("bb",), ("cc",), (None,)], "stratum string"))
+    judged = quality_rules.judge(labelled, quality_rules.certified_cutoffs(labelled))
+    got = {(r["stratum"], r["good"], r["kept"]): r["count"] for r in judged.groupBy("stratum", "good", "kept").count().collect()}
+    assert got == {(s, g, g): 150 if g else 16 for s in ("aa", "bb", "cc", None) for g in (True, False)}
+
+
+def test_a_common_rule_does_not_hold_up_the_others(spark):
+    # Made-up counts: good documents often have symbols, bad ones have many capitals.
+    stats = {"n_words": 100, "word_chars": 500, "n_lines": 1} | {c: 0 for c in ("n_bangs", "n_echo_words", "n_repeat_words", "n_dup_lines")}
+    rows = spark.range(4000).select(
+        F.lit("aa").alias("stratum"), (F.col("id") % 10 > 0).alias("good"),
+        F.struct(*[F.lit(v).alias(k) for k, v in stats.items()], F.when(F.col("id") % 10 == 1, 100).otherwise(0).alias("n_symbols"),
+                 F.when(F.col("id") % 10 == 0, 200).otherwise(20).alias("n_upper")).alias("stats"))
+    assert quality_rules.judge(rows, quality_rules.certified_cutoffs(rows)).where("good != kept").count() == 0
+
+
 def test_forest_learns_and_handles_empty_input():
     rng = np.random.default_rng(1)
     x = rng.random((4000, 3))
