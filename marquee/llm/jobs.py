@@ -157,7 +157,13 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents of the mix, with ``copies``: how often each is taken. An earlier column of that name is replaced."""
+    """The documents of the mix, with ``copies``: how often each is taken. An earlier column of that name is replaced.
+
+    A document is known by its id, source and text, so ids may be null or repeated. Rows
+    that agree in all three are each taken as often as the one of them taken most.
+    """
     docs = docs.drop("copies")
-    copies = mixing.mix(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    return docs.join(copies, "doc_id").select(*docs.columns, "copies")
+    key = F.struct("doc_id", "source", F.xxhash64("text").alias("text")).alias("doc_id")
+    copies = mixing.mix(docs.select(key, "source", "text")).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    rows = docs.select(key, F.struct("*").alias("document"))
+    return rows.join(copies, "doc_id").select("document.*", "copies")

@@ -243,3 +243,12 @@ def test_stages_pass_on_columns_of_any_name(spark, tmp_path):
         assert stage(spark, docs.where("false"), str(tmp_path)).count() == 0
     mixed = jobs.mix_sources(spark, docs, str(tmp_path)).collect()
     assert mixed and all({**r.asDict(), "copies": 0} == {**before[r["doc_id"]], "copies": 0} and 1 <= r["copies"] <= 3 for r in mixed)
+
+
+def test_source_mix_takes_documents_by_row_and_not_by_id(spark, tmp_path):
+    from marquee.llm import jobs
+    texts = [f"text number {i}" for i in range(40)] + ["", None]
+    docs = documents(spark, texts).withColumn("doc_id", F.when(F.col("doc_id") < 10, F.lit(7)))
+    mixed = jobs.mix_sources(spark, docs, str(tmp_path))
+    assert mixed.columns == [*docs.columns, "copies"]
+    assert sorted((r["text"], r["copies"]) for r in mixed.collect()) == sorted((t, 1) for t in texts[:40])
