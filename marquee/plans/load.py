@@ -152,9 +152,14 @@ def merge_chart_sales(spark: SparkSession, root: str, snapshot_to: str | None =
 
 
 def conform_chart_rows(spark: SparkSession, root: str, staging_to: str | None = None) -> DataFrame:
-    """Every distinct chart row typed, written as a staging table partitioned by month."""
+    """Every distinct chart row typed, written as a staging table.
+
+    It is partitioned by a copy of the month, because a month may be blank, which no
+    partition name can say.
+    """
     staged = C.conform_chart(read_table(spark, root, "chart_rows"))
-    path = write_snapshot(staged, staging_to or run_dir(spark, "chart-staging"), partition_by="month")
+    path = write_snapshot(staged.withColumn("chart_month", F.nullif("month", F.lit(""))),
+                          staging_to or run_dir(spark, "chart-staging"), partition_by="chart_month")
     return spark.read.schema(staged.schema).parquet(path).select(*staged.columns)
 
 

@@ -196,6 +196,11 @@ def test_codes_without_a_date_are_deleted_or_renamed(spark, root, tmp_path):
     assert {r.movie_id for r in read_table(spark, out, "movie_master").collect()} == {"A", "B", "RC", "D"}
 
 
+def test_staged_chart_rows_keep_blank_months(spark, root):
+    staged = load.conform_chart_rows(spark, root).groupBy("month").count().collect()
+    assert {r["month"]: r["count"] for r in staged} == {"": 1, "2026-02": 2, "2026-03": 1, "2026-05": 1, "2026-06": 2}
+
+
 def test_chart_rows_typed_summed_up_and_held_against_stored_sales(spark, root, tables):
     typed = C.conform_chart(tables["chart_rows"]).select("month", "title_key", "release_date", "sales_amount", "sales_share", "screening_count")
     assert {(*r[:4], float(r[4]), r[5]) for r in typed.collect()} == {
