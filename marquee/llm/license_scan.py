@@ -103,14 +103,17 @@ def scan(documents: DataFrame, weights: DataFrame | None = None) -> DataFrame:
 
     Columns: ``doc_id``, ``paragraph`` (line number from 0), ``family``, ``probability``,
     ``template_share`` (largest share of a notice's grams in the paragraph) and ``confirmed``.
-    A paragraph without any gram that speaks for a family is ordinary text.
+    Only paragraphs whose grams could outweigh ordinary text for some family are scored.
     """
     weights = fit(documents) if weights is None else weights
     names = [UNKNOWN, *NOTICES]
     bias = weights.where("gram is null").first()["families"]
     known = weights.where("gram is not null")
-    telling = [r["gram"] for r in known.where(F.array_max("families") > 1).select("gram").collect()]
-    rows = paragraphs(documents).where(F.arrays_overlap("grams", F.array(*map(F.lit, telling))))
+    # No family can score more than the best weight of every gram and the best weight of no gram.
+    best_weights = {r["gram"]: max(r["families"]) for r in known.collect() if max(r["families"]) > 0}
+    weight_of = F.create_map(*[F.lit(x) for pair in best_weights.items() for x in pair])
+    at_most = F.aggregate(F.filter("grams", lambda g: g.isin(*best_weights)), F.lit(0.0), lambda a, g: a + weight_of[g])
+    rows = paragraphs(documents).where(at_most + max(bias[1:]) > -1e-6)
     found = rows.select("doc_id", "paragraph", F.xxhash64("grams").alias("line"), "grams", F.explode("grams").alias("gram"))
     sums = [F.sum(F.col("families")[i]).alias(f"w{i}") for i in range(len(names))]
     scored = found.join(F.broadcast(known), "gram").groupBy("doc_id", "paragraph", "line").agg(F.first("grams").alias("grams"), *sums)

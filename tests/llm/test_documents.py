@@ -193,6 +193,27 @@ def test_licence_notices(spark):
     assert {(r["doc_id"], r["paragraph"], r["family"], r["confirmed"]) for r in got} == {(0, 1, "Apache-2.0", True), (1, 0, "MIT", True)}
 
 
+def test_licence_notices_in_all_wordings(spark):
+    texts = [t for ts in license_scan.NOTICES.values() for t in ts]
+    families = [f for f, ts in license_scan.NOTICES.items() for _ in ts]
+    prose = [f"The driver went home and the public was under the mountain. {i}" for i in range(50)]
+    got = license_scan.scan(documents(spark, texts + prose)).collect()
+    assert {r["doc_id"]: r["family"] for r in got} == dict(enumerate(families))
+
+
+def test_licence_evidence_may_be_spread_over_many_words(spark):
+    names = [license_scan.UNKNOWN, *license_scan.NOTICES]
+
+    def weights(family, weight):
+        return [weight if n == family else 0.0 for n in names]
+
+    text = license_scan.NOTICES["MIT"][-1]
+    table = [(None, [0.0] + [-8.0] * (len(names) - 1)), ("apache", weights("Apache-2.0", 12.0))]
+    table += [(w, weights("MIT", 0.9)) for w in sorted(set(re.findall(r"\w+", text.lower())))]
+    got = license_scan.scan(documents(spark, [text, "Permission is granted."]), spark.createDataFrame(table, "gram string, families array<double>"))
+    assert [(r["doc_id"], r["family"]) for r in got.collect()] == [(0, "MIT")]
+
+
 def test_mix_reaches_targets(spark):
     rng = random.Random(8)
     source = [rng.choice(["a", "a", "a", "b", "c", None]) for _ in range(3000)]
