@@ -2,16 +2,18 @@
 
 ``documents`` has ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``; ``pages`` has
 ``page_id``, ``url`` and ``html``; ``labels`` has ``doc_id`` and ``quality``; ``benchmark``
-has ``item_id`` and ``text``.
+has ``item_id`` and ``text``; ``embeddings`` has ``vec_id`` and ``embedding``.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import (decontamination, language_id, license_scan, mixing, near_duplicates, personal_data,
-                         quality_model, quality_rules, url_rules, warc)
+                         quality_model, quality_rules, token_counts, url_rules, warc, whitening)
 from marquee.llm.text_statistics import text_statistics
 from marquee.session import run_dir, work_dir
 
@@ -19,6 +21,9 @@ from marquee.session import run_dir, work_dir
 PAGE_RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
 #: A document counts as good from this score on.
 GOOD_SCORE = 0.3
+#: The tokenizer for token counts, in the folder that TOKENIZER_DIR names, and the longest context in tokens.
+TOKENIZER = "byte_bpe_50k.json"
+CONTEXT_TOKENS = 512
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -128,6 +133,18 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
 
 
+def document_tokens(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokens of every document, and whether they exceed the context."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
+    counted = token_counts.count_tokens(_table(spark, root, "documents"), path)
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """All embeddings on their four leading principal components, scaled to unit variance."""
+    return whitening.whiten(_table(spark, root, "embeddings"))
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the documents that pass the quality rules of their language."""
     work_dir(spark)
