@@ -33,8 +33,8 @@ def path_of(url: Column) -> Column:
 
 
 def host_key(host: Column) -> Column:
-    """``www.example.com`` becomes ``com,example,www,``."""
-    return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), ","), F.lit(","))
+    """``www.example.com`` becomes ``com/example/www/``. No host holds a slash."""
+    return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "/"), F.lit("/"))
 
 
 def _sweep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -45,7 +45,7 @@ def test_captures_without_partners_and_repeated_records(spark):
 
 
 def test_url_rules_match_every_rule_tried_in_turn(spark):
-    hosts = ["example.com", "a.example.com", "notexample.com", "com", "b.a.example.com", "example.org", ""]
+    hosts = ["example.com", "a.example.com", "notexample.com", "com", "b.a.example.com", "example.org", "com,x", "a,example.com", "example,a.com", ""]
     paths = ["", "/", "/de", "/de/", "/de/x?/en/", "/en/x#/de/"]
     urls = [f"HTTP://{h.upper()}{p}" for h, p in itertools.product(hosts, paths)] + [None, "", "no scheme", "://", "http://example.com/de/\nx"]
     rules = [("com", "/", "block"), ("example.com", "/de/", "allow"), ("a.example.com", "", "block"), ("example.com", "/de/", "block"), ("org", "/en/", "block")]
