@@ -35,9 +35,9 @@ CLASSES = 32
 SAMPLE = 1 << 16
 MAX_CELLS = 1 << 10
 BLOCK_WORDS = 1 << 14
-#: Words in a leaf of the tree within a block, and letters compared at once.
-LEAF_WORDS = 48
-_LETTERS = 1 << 22
+#: Words in a leaf of the tree within a block, and pairs or letters compared at once.
+LEAF_WORDS = 128
+_PAIRS = 1 << 20
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -47,11 +47,24 @@ def word_counts(documents: DataFrame, min_length: int, min_count: int) -> DataFr
     return words.where(F.length("word") >= min_length).groupBy("word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_count)
 
 
-def letter_counts(words: list[str]) -> np.ndarray:
+def letters_of(words: list[str]) -> np.ndarray:
+    """The code points of words of one length, a word in each row."""
+    return np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).reshape(len(words), -1)
+
+
+def letter_counts(letters: np.ndarray) -> np.ndarray:
     """One row for each word: how many of its letters fall into each class."""
-    letters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32) % CLASSES
-    owner = np.repeat(np.arange(len(words)), [len(w) for w in words])
-    return np.bincount(owner * CLASSES + letters, minlength=len(words) * CLASSES).reshape(-1, CLASSES)
+    places = np.arange(len(letters))[:, None] * CLASSES + letters % CLASSES
+    return np.bincount(places.ravel(), minlength=len(letters) * CLASSES).reshape(-1, CLASSES)
+
+
+def packed(counts: np.ndarray) -> np.ndarray:
+    """Counts as two bits for each class: 00, 01, or 11 from two on.
+
+    So the bits in which two words differ are at most the sum of their differences.
+    """
+    bits = (counts > 0) + 2 * (counts > 1)
+    return (bits.astype(np.uint64) << (2 * np.arange(CLASSES, dtype=np.uint64))).sum(1, dtype=np.uint64)
 
 
 @dataclass
@@ -86,34 +99,33 @@ def grow(points: np.ndarray, cells: int) -> Node:
     return split(points, cells)
 
 
-def reached(tree: Node, points: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
-    """(point, cell) for every cell that holds a place within ``radius`` of a point, by the sum of differences."""
+def reached(tree: Node, points: np.ndarray, more: int, fewer: int) -> tuple[np.ndarray, np.ndarray]:
+    """(point, cell) for every cell that a point reaches by counting ``more`` letters more and ``fewer`` fewer, at most."""
     found: list[tuple[np.ndarray, int]] = []
 
-    def visit(node: Node, rows: np.ndarray, used: np.ndarray, away: dict[int, np.ndarray]) -> None:
+    def visit(node: Node, rows: np.ndarray, up: np.ndarray, down: np.ndarray, moved: dict[int, np.ndarray]) -> None:
         if not len(rows):
             return
         if node.left is None:
             found.append((rows, node.cell))
             return
         own = points[rows, node.axis]
-        before = away.get(node.axis, np.zeros(len(rows), np.int64))
-        for child, distance in ((node.left, own - node.at), (node.right, node.at + 1 - own)):
-            now = np.maximum(before, distance)
-            total = used - before + now
-            held = total <= radius
-            visit(child, rows[held], total[held], {k: v[held] for k, v in away.items()} | {node.axis: now[held]})
-
-    visit(tree, np.arange(len(points)), np.zeros(len(points), np.int64), {})
+        # By how much the count of a class had to change to come this far.
+        before = moved.get(node.axis, np.zeros(len(rows), np.int64))
+        for child, now in ((node.left, np.minimum(before, np.maximum(before, 0) + np.minimum(node.at - own, 0))),
+                           (node.right, np.maximum(before, node.at + 1 - own))):
+            now_up, now_down = up + np.maximum(now, 0) - np.maximum(before, 0), down - np.minimum(now, 0) + np.minimum(before, 0)
+            held = (now_up <= more) & (now_down <= fewer)
+            visit(child, rows[held], now_up[held], now_down[held], {k: v[held] for k, v in moved.items()} | {node.axis: now[held]})
+
+    none = np.zeros(len(points), np.int64)
+    visit(tree, np.arange(len(points)), none, none, {})
     return (np.concatenate([np.empty(0, np.int64), *[rows for rows, _ in found]]),
             np.repeat(np.array([cell for _, cell in found], np.int64), [len(rows) for rows, _ in found]))
 
 
-def one_edit(longer: list[str], shorter: list[str]) -> np.ndarray:
-    """Whether each pair differs by one letter: all pairs have equal lengths, or lengths one apart."""
-    if not longer:
-        return np.zeros(0, bool)
-    a, b = (np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).reshape(len(words), -1) for words in (longer, shorter))
+def one_edit(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether the words in the same row differ by one letter; those of ``a`` are as long as those of ``b`` or one letter longer."""
     width = b.shape[1]
     if a.shape[1] == width:
         return (a != b).sum(1) == 1
@@ -128,26 +140,35 @@ def _alike(keys: np.ndarray) -> list[np.ndarray]:
     return np.split(order, np.flatnonzero(np.diff(keys[order])) + 1) if len(keys) else []
 
 
-def near_pairs(queries: list[str], words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """(query, word) for all pairs one edit apart. ``words`` have one length, ``queries`` the same or one letter more."""
-    if not queries or not words:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    radius = 2 if len(queries[0]) == len(words[0]) else 1
-    asked, stored = letter_counts(queries), letter_counts(words)
-    tree = grow(stored, -(-len(words) // LEAF_WORDS))
-    at, cells = reached(tree, stored, 0)
-    leaves = {int(cells[part[0]]): at[part] for part in _alike(cells)}
-    rows, cells = reached(tree, asked, radius)
-    out = [(np.empty(0, np.int64), np.empty(0, np.int64))]
-    step = max(1, _LETTERS // (len(words[0]) * LEAF_WORDS))
-    for part in _alike(cells):
-        held = leaves.get(int(cells[part[0]]), at[:0])
-        for some in (rows[part[i:i + step]] for i in range(0, len(part), step)):
-            for own in (held[i:i + LEAF_WORDS] for i in range(0, len(held), LEAF_WORDS)):
-                i, j = np.nonzero(np.abs(asked[some][:, None, :] - stored[own][None, :, :]).sum(2) <= radius)
-                good = one_edit([queries[q] for q in some[i]], [words[w] for w in own[j]])
-                out.append((some[i][good], own[j][good]))
-    return tuple(np.concatenate(x) for x in zip(*out))
+class Block:
+    """Words of one length, to be searched for near words."""
+
+    def __init__(self, words: list[str]):
+        self.letters = letters_of(words)
+        counts = letter_counts(self.letters)
+        self.codes = packed(counts)
+        self.tree = grow(counts, -(-len(words) // LEAF_WORDS))
+        at, cells = reached(self.tree, counts, 0, 0)
+        self.leaves = {int(cells[part[0]]): at[part] for part in _alike(cells)}
+
+    def near(self, queries: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """(query, word) for all pairs one edit apart. ``queries`` have the words' length or one letter more."""
+        letters = letters_of(queries)
+        counts = letter_counts(letters)
+        codes = packed(counts)
+        more = int(letters.shape[1] == self.letters.shape[1])
+        rows, cells = reached(self.tree, counts, more, 1)
+        out = [(np.empty(0, np.int64), np.empty(0, np.int64))]
+        for part in _alike(cells):
+            held = self.leaves.get(int(cells[part[0]]), rows[:0])
+            for some in np.split(rows[part], range(_PAIRS // max(len(held), 1) + 1, len(part), _PAIRS // max(len(held), 1) + 1)):
+                i, j = np.nonzero(np.bitwise_count(codes[some][:, None] ^ self.codes[held][None, :]) <= more + 1)
+                step = _PAIRS // letters.shape[1] + 1
+                for start in range(0, len(i), step):
+                    q, w = some[i[start:start + step]], held[j[start:start + step]]
+                    good = one_edit(letters[q], self.letters[w])
+                    out.append((q[good], w[good]))
+        return tuple(np.concatenate(x) for x in zip(*out))
 
 
 def _layout(words: DataFrame) -> dict[int, Node]:
@@ -155,7 +176,7 @@ def _layout(words: DataFrame) -> dict[int, Node]:
     total = words.count()
     drawn = words.select("word").orderBy(F.xxhash64("word")).limit(SAMPLE).toPandas()["word"]
     per_word = total / max(len(drawn), 1) / BLOCK_WORDS
-    return {int(length): grow(letter_counts(own.tolist()), min(MAX_CELLS, 1 + int(len(own) * per_word)))
+    return {int(length): grow(letter_counts(letters_of(own.tolist())), min(MAX_CELLS, 1 + int(len(own) * per_word)))
             for length, own in drawn.groupby(drawn.str.len())}
 
 
@@ -167,10 +188,10 @@ def near_words(words: DataFrame) -> DataFrame:
     def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for length, own in batch.groupby(batch["word"].str.len()):
-                points = letter_counts(own["word"].tolist())
+                points = letter_counts(letters_of(own["word"].tolist()))
                 # Stored in its own cell; asked in all cells within reach, of its own length and one less.
-                for size, radius, asks in ((length, 0, False), (length, 2, True), (length - 1, 1, True)):
-                    at, cell = reached(trees.get(size, whole), points, radius)
+                for size, more, fewer, asks in ((length, 0, 0, False), (length, 1, 1, True), (length - 1, 0, 1, True)):
+                    at, cell = reached(trees.get(size, whole), points, more, fewer)
                     yield own.iloc[at].assign(length=size, cell=cell, asks=asks)
 
     placed = words.select("word", "n").mapInPandas(places, "word string, n long, length int, cell int, asks boolean")
@@ -182,24 +203,25 @@ def near_words(words: DataFrame) -> DataFrame:
             .select("word", "n", "length", "cell", "asks", F.explode(F.when(F.col("asks"), every).otherwise(F.array(own_block))).alias("block")))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        now, stored = None, {}
+        now, words, counts, block = None, [], [], None
         for batch in batches:
             for place, group in batch.groupby(["length", "cell", "block"], sort=False):
                 if place != now:
-                    now, stored = place, {}
-                held = group[~group["asks"]]
-                stored |= dict(zip(held["word"], held["n"]))
-                targets = list(stored)
-                asking = group[group["asks"]]
-                for _, some in asking.groupby(asking["word"].str.len()):
-                    queries, counts = some["word"].tolist(), some["n"].to_numpy()
-                    q, w = near_pairs(queries, targets)
-                    # Words of one length ask each other, so one direction is enough; otherwise only the longer word asks.
-                    left, right = np.array(queries, object)[q], np.array(targets, object)[w]
-                    left_n, right_n = counts[q], np.array([stored[x] for x in right], np.int64)
-                    yield pd.DataFrame({"word": left, "near": right, "near_n": right_n})
-                    if len(queries[0]) != place[0]:
-                        yield pd.DataFrame({"word": right, "near": left, "near_n": left_n})
+                    now, words, counts, block = place, [], [], None
+                # The stored words come first.
+                held, asking = group[~group["asks"]], group[group["asks"]]
+                words += held["word"].tolist()
+                counts += held["n"].tolist()
+                if len(asking) and block is None:
+                    block = Block(words)
+                    names, numbers = np.array(words, object), np.array(counts)
+                for length, some in asking.groupby(asking["word"].str.len()):
+                    q, w = block.near(some["word"].tolist())
+                    left, left_n = some["word"].to_numpy()[q], some["n"].to_numpy()[q]
+                    yield pd.DataFrame({"word": left, "near": names[w], "near_n": numbers[w]})
+                    # Words of one length ask each other. Otherwise only the longer word asks.
+                    if length != place[0]:
+                        yield pd.DataFrame({"word": names[w], "near": left, "near_n": left_n})
 
     return (rows.repartition("length", "cell", "block").sortWithinPartitions("length", "cell", "block", "asks")
             .mapInPandas(search, "word string, near string, near_n long"))
