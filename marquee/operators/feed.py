@@ -83,6 +83,14 @@ def sighting_candidates(responses: DataFrame, start: str = schemas.COLLECT_START
     return kept_entries(_exploded(r))
 
 
+_SIGHTING = ("target_date", "position", "fetched_at", "crawl_id", "movie_nm", "open_dt")
+
+
+def earliest_candidates(candidates: DataFrame) -> DataFrame:
+    """The one candidate of each code that ``first_sightings`` would choose, with the columns it chooses by."""
+    return candidates.groupBy("movie_cd").agg(F.min(F.struct(*_SIGHTING)).alias("b")).select("movie_cd", "b.*")
+
+
 def first_sightings(candidates: DataFrame) -> DataFrame:
     """One row per movie code: the entry of the earliest day, then position,
     then fetch time, then crawl.
@@ -92,13 +100,8 @@ def first_sightings(candidates: DataFrame) -> DataFrame:
     costs one partial row per task rather than one sort of all its rows.
     Duplicated rows cannot change a minimum, so no deduplication is needed.
     """
-    best = F.min(F.struct("target_date", "position", "fetched_at", "crawl_id",
-                          "movie_nm", "open_dt")).alias("b")
-    return (candidates.groupBy("movie_cd").agg(best)
-            .select("movie_cd",
-                    F.col("b.movie_nm").alias("movie_nm"),
-                    F.coalesce(F.col("b.open_dt"), F.lit("")).alias("open_dt"),
-                    F.col("b.target_date").alias("first_collected_dt")))
+    return earliest_candidates(candidates).select(
+        "movie_cd", "movie_nm", F.coalesce("open_dt", F.lit("")).alias("open_dt"), F.col("target_date").alias("first_collected_dt"))
 
 
 def collect_first_sightings(responses: DataFrame, start: str = schemas.COLLECT_START,
@@ -231,6 +234,55 @@ def weekly_box_office(responses: DataFrame) -> DataFrame:
     return weeks.withColumn("week_rank", F.rank().over(Window.partitionBy("week_start").orderBy(F.desc("audience_count"))))
 
 
+def daily_charts(responses: DataFrame) -> DataFrame:
+    """Per day with a successful fetch: its newest one and the distinct movie codes of its chart."""
+    codes = F.array_distinct(F.transform(F.filter("entries", lambda e: e["named"]), lambda e: e["movie_cd"]))
+    chart = F.struct("fetched_at", "crawl_id", F.coalesce(codes, F.array().cast("array<string>")).alias("codes"))
+    return (classified(responses).select("target_date", F.when(F.col("status") == FF.OK, chart).alias("chart"))
+            .groupBy("target_date").agg(F.max("chart").alias("chart")).where("chart is not null").select("target_date", "chart.*"))
+
+
+def chart_moves(charts: DataFrame) -> DataFrame:
+    """Per day and movie that changed: ``entered`` (never charted before), ``returned`` or ``left``.
+
+    ``charts`` has rows of ``daily_charts``; of several for a day, the newest fetch counts.
+    Each chart is compared with that of the latest earlier day that has one.
+    """
+    newest = (charts.groupBy("target_date").agg(F.max(F.struct("fetched_at", "crawl_id", "codes")).alias("c"))
+              .select(parse_date("target_date", "yyyyMMdd").alias("day"), F.col("c.codes").alias("codes"))
+              .where(F.col("day").isNotNull() & (F.size("codes") > 0)))
+    # One row for each calendar day, so one task can number them all.
+    days = Window.orderBy("day")
+    numbered = newest.select("day", "codes", F.row_number().over(days).alias("at"), F.lead("day").over(days).alias("next_day"))
+    own = Window.partitionBy("movie_cd").orderBy("at")
+    listed = numbered.select("day", "at", "next_day", F.explode("codes").alias("movie_cd")).withColumns(
+        {"before": F.lag("at").over(own), "after": F.lead("at").over(own)})
+    came = F.when(F.col("before").isNull(), "entered").when(F.col("before") < F.col("at") - 1, "returned")
+    went = F.when(F.col("next_day").isNotNull() & (F.col("after").isNull() | (F.col("after") > F.col("at") + 1)), "left")
+    moves = F.array(F.struct("day", came.alias("move")), F.struct(F.col("next_day").alias("day"), went.alias("move")))
+    return listed.select("movie_cd", F.inline(moves)).where("move is not null").select("day", "movie_cd", "move")
+
+
+def recrawl_ranges(responses: DataFrame, longest: int = 7) -> DataFrame:
+    """Per crawl, its failed days as the fewest ranges of consecutive days, none longer than ``longest``.
+
+    Days that the crawl fetched or did not ask for are in no range, and neither are texts
+    that are no date.
+    """
+    failed = (crawl_day_status(responses).where(F.col("status") != FF.OK)
+              .select("crawl_id", parse_date("target_date", "yyyyMMdd").alias("day")).where("day is not null").distinct())
+    number = F.unix_date("day")
+    # Consecutive days keep their distance from their rank, so that distance names the stretch.
+    own = Window.partitionBy("crawl_id").orderBy("day")
+    stretches = failed.select("crawl_id", "day", (number - F.row_number().over(own)).alias("stretch"))
+    first = F.min("day").over(Window.partitionBy("crawl_id", "stretch"))
+    parts = stretches.withColumn("part", F.floor(F.datediff("day", first) / longest))
+    return (parts.groupBy("crawl_id", "stretch", "part")
+            .agg(F.date_format(F.min("day"), "yyyyMMdd").alias("start_date"), F.date_format(F.max("day"), "yyyyMMdd").alias("end_date"),
+                 F.count(F.lit(1)).cast("int").alias("days"))
+            .select("crawl_id", "start_date", "end_date", "days"))
+
+
 def feed_sales_agreement(daily: DataFrame, movie_sales: DataFrame) -> DataFrame:
     """Per movie and month, the feed's daily figures summed beside the stored monthly ones.
 

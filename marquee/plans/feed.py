@@ -57,6 +57,11 @@ def weekly_box_office(spark: SparkSession, root: str) -> DataFrame:
     return OF.weekly_box_office(_responses(spark, root))
 
 
+def recrawl_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Date ranges with which each crawl must be started again to fetch its failed days."""
+    return OF.recrawl_ranges(_responses(spark, root))
+
+
 def feed_sales_agreement(spark: SparkSession, root: str) -> DataFrame:
     """The feed's daily figures summed per movie and month beside the stored monthly sales."""
     return OF.feed_sales_agreement(OF.daily_feed_sales(_responses(spark, root)),
@@ -238,3 +243,34 @@ FEED_SALES_AGREEMENT_SQL = f"""
            f.feed_audience_count, s.audience_count AS stored_audience_count
     FROM f JOIN s ON f.movie_id = s.movie_id AND f.month = s.month
 """
+
+RECRAWL_RANGES_SQL = f"""
+    WITH f AS (SELECT DISTINCT crawl_id, CAST(try_strptime(target_date, '%Y%m%d') AS DATE) AS day
+               FROM ({_CLASSIFIED}) WHERE status <> 'ok' AND try_strptime(target_date, '%Y%m%d') IS NOT NULL),
+    g AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY crawl_id ORDER BY day) AS INTEGER) AS stretch FROM f),
+    p AS (SELECT *, (day - min(day) OVER (PARTITION BY crawl_id, stretch)) // 7 AS part FROM g)
+    SELECT crawl_id, strftime(min(day), '%Y%m%d') AS start_date, strftime(max(day), '%Y%m%d') AS end_date,
+           CAST(count(*) AS INTEGER) AS days
+    FROM p GROUP BY crawl_id, stretch, part
+"""
+
+CHART_MOVES_SQL = f"""
+    WITH c AS ({_CLASSIFIED}),
+    newest AS (SELECT target_date, arg_max(vb, (fetched_at, crawl_id)) AS vb FROM c WHERE status = 'ok' GROUP BY 1),
+    e AS (SELECT CAST(try_strptime(target_date, '%Y%m%d') AS DATE) AS day,
+                 unnest(CASE WHEN json_type(vb, '$.boxOfficeResult.dailyBoxOfficeList') = 'ARRAY'
+                             THEN CAST(json_extract(vb, '$.boxOfficeResult.dailyBoxOfficeList[*]') AS JSON[]) END) AS e
+          FROM newest),
+    k AS (SELECT DISTINCT day, json_extract_string(e, '$.movieCd') AS movie_cd FROM e
+          WHERE day IS NOT NULL AND length(json_extract_string(e, '$.movieCd')) > 0
+            AND length(json_extract_string(e, '$.movieNm')) > 0
+            AND json_type(e, '$.movieCd') = 'VARCHAR' AND json_type(e, '$.movieNm') = 'VARCHAR'),
+    d AS (SELECT day, row_number() OVER (ORDER BY day) AS at FROM (SELECT DISTINCT day FROM k)),
+    x AS (SELECT k.movie_cd, d.day, d.at FROM k JOIN d ON k.day = d.day)
+    SELECT x.day, x.movie_cd,
+           CASE WHEN EXISTS (SELECT 1 FROM x y WHERE y.movie_cd = x.movie_cd AND y.at < x.at) THEN 'returned' ELSE 'entered' END AS move
+    FROM x WHERE NOT EXISTS (SELECT 1 FROM x y WHERE y.movie_cd = x.movie_cd AND y.at = x.at - 1)
+    UNION ALL
+    SELECT d.day, x.movie_cd, 'left' FROM x JOIN d ON d.at = x.at + 1
+    WHERE NOT EXISTS (SELECT 1 FROM x y WHERE y.movie_cd = x.movie_cd AND y.at = x.at + 1)
+"""

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans.feed import COLLECT_FIRST_SIGHTINGS_SQL, CRAWL_DAY_STATUS_SQL
+from marquee.plans.feed import CHART_MOVES_SQL, COLLECT_FIRST_SIGHTINGS_SQL, CRAWL_DAY_STATUS_SQL
 from marquee.plans.registry import UPSERT_MOVIE_CODES_SQL
 from marquee.session import run_dir
 from marquee.sources.tables import read_table, table_path
-from marquee.streaming.feed_stream import run_crawl_status_stream, run_first_sightings_stream
+from marquee.streaming.feed_stream import run_chart_moves_stream, run_crawl_status_stream, run_first_sightings_stream
 from marquee.streaming.registry_stream import run_code_upsert_stream
 
 
@@ -32,6 +32,12 @@ def stream_first_sightings(spark: SparkSession, root: str) -> DataFrame:
                                       f"{base}/table", f"{base}/checkpoint")
 
 
+def stream_chart_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Movies entering, leaving and returning to the daily chart, from a stream of responses."""
+    base = run_dir(spark, "stream-chart-moves")
+    return run_chart_moves_stream(spark, table_path(root, "feed_responses"), f"{base}/table", f"{base}/checkpoint")
+
+
 def stream_upsert_movie_codes(spark: SparkSession, root: str) -> DataFrame:
     """The movie code table, with registry batches applied as they stream in."""
     base = run_dir(spark, "stream-code-upsert")
@@ -43,3 +49,4 @@ def stream_upsert_movie_codes(spark: SparkSession, root: str) -> DataFrame:
 STREAM_CRAWL_DAY_STATUS_SQL = CRAWL_DAY_STATUS_SQL
 STREAM_FIRST_SIGHTINGS_SQL = COLLECT_FIRST_SIGHTINGS_SQL
 STREAM_UPSERT_MOVIE_CODES_SQL = UPSERT_MOVIE_CODES_SQL
+STREAM_CHART_MOVES_SQL = CHART_MOVES_SQL

@@ -1,21 +1,18 @@
-"""Streaming forms of the crawl status table and the first-sightings registry.
+"""Streaming forms of the crawl status table, the first-sightings registry and the moves of the daily chart.
 
 Landed feed responses arrive as files in any order, late back-fills for
-early days included. Both queries keep their progress in a checkpoint, so a
+early days included. All queries keep their progress in a checkpoint, so a
 stopped query resumes where it left off without losing or repeating rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee import schemas
 from marquee.operators import feed as OF
-from marquee.streaming.versioned import VersionedTable, stream_source
-
-REGISTRY_COLUMNS = ("movie_cd", "movie_nm", "open_dt", "first_collected_dt")
+from marquee.streaming.change_log import start_log, stream_source
 
 
 def read_feed_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -59,38 +56,39 @@ def run_crawl_status_stream(spark: SparkSession, source: str, table: str, checkp
     return spark.read.parquet(table).select("crawl_id", "target_date", "status", "n_rows")
 
 
-def _registry(spark: SparkSession, table: str) -> VersionedTable:
-    columns = ", ".join(f"{c} string" for c in REGISTRY_COLUMNS)
-    return VersionedTable(table, "movie_cd", spark.createDataFrame([], columns))
-
-
 def start_first_sightings_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
                                  files_per_batch: int | None = None,
                                  processing_time: str | None = None) -> StreamingQuery:
     """Start keeping the registry of first sightings current from responses under ``source``.
 
-    The stream keeps, per code, the smallest (day, position, fetch time,
-    crawl) sighting in its state store; each batch emits the codes it
-    touched with their current best sighting, and those codes are replaced
-    in the registry table. A later-arriving but earlier sighting therefore
-    replaces the stored one; arrival order never decides.
+    Each batch logs, per code, its smallest (day, position, fetch time, crawl) sighting. A
+    later-arriving but earlier sighting therefore counts; arrival order never decides.
     """
-    stream = read_feed_stream(spark, source, files_per_batch)
-    best = (OF.sighting_candidates(stream)
-            .groupBy("movie_cd")
-            .agg(F.min(F.struct("target_date", "position", "fetched_at", "crawl_id",
-                                "movie_nm", "open_dt")).alias("b"))
-            .select("movie_cd", "b.movie_nm", F.coalesce("b.open_dt", F.lit("")).alias("open_dt"),
-                    F.col("b.target_date").alias("first_collected_dt")))
-    return (best.writeStream.outputMode("update")
-            .option("checkpointLocation", checkpoint)
-            .foreachBatch(_registry(spark, table).merge)
-            .trigger(**_trigger(processing_time))
-            .start())
+    def learn(responses: DataFrame) -> DataFrame:
+        return OF.earliest_candidates(OF.sighting_candidates(responses))
+
+    return start_log(read_feed_stream(spark, source, files_per_batch), learn, table, checkpoint, processing_time)
 
 
 def run_first_sightings_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
                                files_per_batch: int | None = None) -> DataFrame:
     """Process every response available under ``source``; returns the newest registry."""
     start_first_sightings_stream(spark, source, table, checkpoint, files_per_batch).awaitTermination()
-    return _registry(spark, table).read()
+    return OF.first_sightings(spark.read.parquet(table))
+
+
+def start_chart_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
+                       files_per_batch: int | None = None, processing_time: str | None = None) -> StreamingQuery:
+    """Start logging the daily charts in the responses that land under ``source``, one row for each day and batch."""
+    return start_log(read_feed_stream(spark, source, files_per_batch), OF.daily_charts, table, checkpoint, processing_time)
+
+
+def run_chart_moves_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
+                           files_per_batch: int | None = None) -> DataFrame:
+    """Process every response available under ``source``; returns who entered, left and returned on each day.
+
+    Moves follow from the newest chart of every day, so a late day or a newer fetch also
+    corrects the moves around it.
+    """
+    start_chart_stream(spark, source, table, checkpoint, files_per_batch).awaitTermination()
+    return OF.chart_moves(spark.read.parquet(table))

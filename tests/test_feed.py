@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 
+from marquee import schemas
+from marquee.operators import feed as OF
 from marquee.plans import feed as P
 from tests.conftest import sf_dir
 from tests.oracle import assert_matches
@@ -17,6 +20,7 @@ CASES = [
     (P.feed_gap_days, P.FEED_GAP_DAYS_SQL, True),
     (P.daily_feed_sales, P.DAILY_FEED_SALES_SQL, False),
     (P.feed_sales_agreement, P.FEED_SALES_AGREEMENT_SQL, False),
+    (P.recrawl_ranges, P.RECRAWL_RANGES_SQL, False),
 ]
 
 
@@ -56,3 +60,13 @@ def test_readers_see_only_the_newest_export(spark, tmp_path):
     assert sorted(os.path.join(folder, d) for d in os.listdir(folder)) == [first, second]
     current = P.current_registry(spark, folder)
     assert current.columns == registry.columns and current.count() == n2
+
+
+def test_recrawl_ranges_are_cut_after_seven_days(spark):
+    # Made-up crawl: it failed from 27 January to 5 February and on 8 February, and succeeded on the 6th.
+    days = [*(f"202601{d}" for d in range(27, 32)), *(f"2026020{d}" for d in (1, 2, 3, 4, 5, 8, 8)), "no date"]
+    rows = [(1, d, dt.datetime(2026, 3, 1), 500, "HTTP 500", None) for d in days]
+    rows += [(1, "20260206", dt.datetime(2026, 3, 1), 200, None, '{"boxOfficeResult": {}}'), (2, "20260207", dt.datetime(2026, 3, 1), None, "timeout", None)]
+    got = OF.recrawl_ranges(spark.createDataFrame(rows, schemas.FEED_RESPONSES)).collect()
+    assert sorted(map(tuple, got)) == [(1, "20260127", "20260202", 7), (1, "20260203", "20260205", 3), (1, "20260208", "20260208", 1),
+                                       (2, "20260207", "20260207", 1)]

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from marquee import schemas
 from marquee.operators import feed as OF
 from marquee.operators import registry as OR
 from marquee.plans import streams as P
-from marquee.streaming import versioned
-from marquee.streaming.feed_stream import run_crawl_status_stream, run_first_sightings_stream
+from marquee.streaming.change_log import stream_source
+from marquee.streaming.feed_stream import run_chart_moves_stream, run_crawl_status_stream, run_first_sightings_stream
 from marquee.streaming.registry_stream import refused_log, run_code_upsert_stream
 from tests.conftest import sf_dir
 from tests.oracle import assert_matches
@@ -19,6 +23,7 @@ CASES = [
     (P.stream_crawl_day_status, P.STREAM_CRAWL_DAY_STATUS_SQL),
     (P.stream_first_sightings, P.STREAM_FIRST_SIGHTINGS_SQL),
     (P.stream_upsert_movie_codes, P.STREAM_UPSERT_MOVIE_CODES_SQL),
+    (P.stream_chart_moves, P.STREAM_CHART_MOVES_SQL),
 ]
 
 
@@ -78,23 +83,24 @@ def test_code_upsert_resume_with_late_batches(spark, tmp_path):
         sorted(r.batch_id for r in OR.refused_batches(reg).collect())
 
 
-def test_table_stores_changes_and_compacts_them(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "COMPACT_AFTER", 3)
-    table = versioned.VersionedTable(str(tmp_path / "t"), "k", spark.createDataFrame([("a", 0), ("b", 0)], "k string, x int"))
-    assert sorted(table.read().collect()) == [("a", 0), ("b", 0)]
-    for batch in range(6):
-        table.merge(spark.createDataFrame([("a", batch), (f"n{batch}", batch)], "k string, x int"), batch)
-        (tmp_path / "t" / f"d{batch + 1:012d}-dead").mkdir()  # an attempt that died before its commit
-        assert table.committed(batch) and not table.committed(batch + 1)
-    table.merge(spark.createDataFrame([("a", 99)], "k string, x int"), 5)  # a replay
-    assert sorted(table.read().collect()) == [("a", 5), ("b", 0), *[(f"n{i}", i) for i in range(6)]]
-    whole = [p.name for p in (tmp_path / "t").iterdir() if p.name.startswith("v")]
-    assert [name[:13] for name in whole] == ["v000000000003"]
+def test_chart_moves_are_corrected_by_late_days_and_newer_fetches(spark, tmp_path):
+    # Made-up charts: day, hour of the fetch, movie codes.
+    def land(i, *charts):
+        rows = [(1, f"2026010{day}", dt.datetime(2026, 2, 1, hour), 200, None, json.dumps({"boxOfficeResult": {"dailyBoxOfficeList": [
+            {"movieCd": c, "movieNm": "x"} for c in codes]}})) for day, hour, codes in charts]
+        spark.createDataFrame(rows, schemas.FEED_RESPONSES).write.parquet(str(tmp_path / "landing" / f"arrival={i}"))
+        got = run_chart_moves_stream(spark, str(tmp_path / "landing"), str(tmp_path / "table"), str(tmp_path / "ck"))
+        return sorted((r["day"].day, r["movie_cd"], r["move"]) for r in got.collect())
 
+    assert land(1, (1, 1, "AB"), (5, 1, "A"), (6, 1, "")) == [(1, "A", "entered"), (1, "B", "entered"), (5, "B", "left")]
+    # A late day between the two: B stays a day longer, A drops out and comes back.
+    late = [(1, "A", "entered"), (1, "B", "entered"), (3, "A", "left"), (5, "A", "returned"), (5, "B", "left")]
+    assert land(2, (3, 1, "B"), (1, 1, "AB")) == late
+    # A newer fetch of the first day, and an older one of the last day that changes nothing.
+    assert land(3, (1, 2, "B"), (5, 0, "C")) == [(1, "B", "entered"), (5, "A", "entered"), (5, "B", "left")]
 
-def test_stream_source_globs_a_single_file(spark, tmp_path):
-    from marquee.streaming.versioned import stream_source
 
+def test_stream_source_globs_a_single_file(spark, tmp_path):
     folder = str(tmp_path / "landing")
     spark.createDataFrame([(1,)], "x int").write.parquet(folder)
     assert stream_source(spark, folder) == folder
