@@ -15,7 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import dashboard, feed, load, maintenance, registry, reports, streams
+from marquee.plans import analyses, dashboard, feed, load, maintenance, registry, reports, streams
 from marquee.session import build_session
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -24,7 +24,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 def jobs() -> dict[str, Job]:
     """Every job that reads the tables under a root folder."""
     out: dict[str, Job] = {}
-    for module in (reports, feed, registry, load, maintenance, streams):
+    for module in (reports, analyses, feed, registry, load, maintenance, streams):
         for name in dir(module):
             fn = getattr(module, name)
             if (callable(fn) and getattr(fn, "__module__", "") == module.__name__

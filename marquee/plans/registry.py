@@ -93,7 +93,7 @@ _ROWS = """
     FROM registry_rows
 """
 
-_APPLIED = f"""
+APPLIED_ROWS_SQL = f"""
     SELECT * FROM ({_ROWS}) r
     WHERE batch_id NOT IN (SELECT batch_id FROM registry_rows GROUP BY batch_id, movie_cd
                            HAVING count(*) > 1)
@@ -111,7 +111,7 @@ REFUSED_REGISTRY_BATCHES_SQL = """
 """
 
 UPSERT_MOVIE_CODES_SQL = f"""
-    WITH a AS ({_APPLIED}),
+    WITH a AS ({APPLIED_ROWS_SQL}),
     ranked AS (SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY batch_at DESC, batch_id DESC) AS rn,
                       min(batch_at) OVER (PARTITION BY movie_id) AS first_at
                FROM a),
@@ -125,7 +125,7 @@ UPSERT_MOVIE_CODES_SQL = f"""
 """
 
 REGISTRY_BATCH_EFFECTS_SQL = f"""
-    WITH a AS ({_APPLIED}),
+    WITH a AS ({APPLIED_ROWS_SQL}),
     firsts AS (SELECT movie_id, arg_min(batch_id, (batch_at, batch_id)) AS batch_id FROM a
                WHERE movie_id NOT IN (SELECT movie_id FROM movie_code) GROUP BY movie_id),
     ins AS (SELECT batch_id, count(*) AS inserted FROM firsts GROUP BY batch_id),
@@ -136,7 +136,7 @@ REGISTRY_BATCH_EFFECTS_SQL = f"""
 """
 
 REGISTRY_NAME_CHANGES_SQL = f"""
-    WITH a AS ({_APPLIED}),
+    WITH a AS ({APPLIED_ROWS_SQL}),
     v AS (SELECT movie_id FROM a GROUP BY movie_id
           HAVING count(DISTINCT {{'n': movie_name, 'd': release_date}}) > 1)
     SELECT movie_id, batch_id, batch_at, movie_name, release_date

@@ -167,7 +167,7 @@ def approx_monthly_movies(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------- DuckDB statements
 
 # Rows of the dashboard: sales in the window joined to master.
-_JOINED = """
+JOINED_SQL = """
     SELECT s.movie_id, s.month, s.sales_amount, s.audience_count, s.screen_count,
            m.movie_name, m.genre_production_status, m.main_nation, m.production_year
     FROM movie_sales s JOIN movie_master m ON s.movie_id = m.movie_id
@@ -175,13 +175,13 @@ _JOINED = """
 """
 
 # Genres of a movie: cut the last slash part, split on commas, strip, drop blanks.
-_GENRES = """list_filter(
+GENRES_SQL = """list_filter(
         list_transform(
             string_split(regexp_replace(coalesce(genre_production_status, ''), '\\s*/\\s*[^/]+$', ''), ','),
             lambda x: trim(x)),
         lambda x: x <> '')"""
 
-_NATION_GROUP = """CASE WHEN trim(main_nation, ' ') IN ('한국', '미국') THEN trim(main_nation, ' ')
+NATION_GROUP_SQL = """CASE WHEN trim(main_nation, ' ') IN ('한국', '미국') THEN trim(main_nation, ' ')
                        ELSE '기타' END"""
 
 _DETAIL = f"""
@@ -195,7 +195,7 @@ _DETAIL = f"""
                     '미분류') AS genre,
            movie_name AS raw_name,
            genre_production_status
-    FROM ({_JOINED}) j
+    FROM ({JOINED_SQL}) j
     WHERE trim(month, ' ') <> ''
 """
 
@@ -223,26 +223,26 @@ GENRE_LIST_SQL = f"""
         SELECT m.genre_production_status FROM movie_master m
         WHERE EXISTS (SELECT 1 FROM movie_sales s WHERE s.movie_id = m.movie_id
                       AND s.month BETWEEN '2026-01' AND '2026-06'))
-    SELECT DISTINCT unnest({_GENRES}) AS genre FROM movies ORDER BY genre
+    SELECT DISTINCT unnest({GENRES_SQL}) AS genre FROM movies ORDER BY genre
 """
 
 MONTHLY_AUDIENCE_SQL = f"""
     SELECT month, CAST(sum(audience_count) AS BIGINT) AS audience_count
-    FROM ({_JOINED}) j GROUP BY month ORDER BY month
+    FROM ({JOINED_SQL}) j GROUP BY month ORDER BY month
 """
 
 NATION_AUDIENCE_SQL = f"""
-    SELECT {_NATION_GROUP} AS nation_group, CAST(sum(audience_count) AS BIGINT) AS audience_count
-    FROM ({_JOINED}) j GROUP BY 1
+    SELECT {NATION_GROUP_SQL} AS nation_group, CAST(sum(audience_count) AS BIGINT) AS audience_count
+    FROM ({JOINED_SQL}) j GROUP BY 1
 """
 
 NATION_SALES_SQL = f"""
-    SELECT {_NATION_GROUP} AS nation_group, CAST(sum(sales_amount) AS BIGINT) AS sales_amount
-    FROM ({_JOINED}) j GROUP BY 1
+    SELECT {NATION_GROUP_SQL} AS nation_group, CAST(sum(sales_amount) AS BIGINT) AS sales_amount
+    FROM ({JOINED_SQL}) j GROUP BY 1
 """
 
 GENRE_SALES_SQL = f"""
-    WITH g AS (SELECT unnest({_GENRES}) AS genre, sales_amount FROM ({_JOINED}) j)
+    WITH g AS (SELECT unnest({GENRES_SQL}) AS genre, sales_amount FROM ({JOINED_SQL}) j)
     SELECT genre, CAST(sum(sales_amount) AS BIGINT) AS sales_amount FROM g
     GROUP BY genre ORDER BY sales_amount DESC, genre
 """
@@ -272,37 +272,37 @@ SCREEN_AUDIENCE_POINTS_SQL = f"""
 
 MONTHLY_AUDIENCE_ANY_GENRE_SQL = f"""
     SELECT month, CAST(sum(audience_count) AS BIGINT) AS audience_count
-    FROM ({_JOINED}) j
-    WHERE len(list_filter({_GENRES}, lambda g: g IN ('드라마', '액션'))) > 0
+    FROM ({JOINED_SQL}) j
+    WHERE len(list_filter({GENRES_SQL}, lambda g: g IN ('드라마', '액션'))) > 0
     GROUP BY month
 """
 
 GENRE_SALES_SELECTED_SQL = f"""
-    WITH g AS (SELECT unnest({_GENRES}) AS genre, sales_amount FROM ({_JOINED}) j)
+    WITH g AS (SELECT unnest({GENRES_SQL}) AS genre, sales_amount FROM ({JOINED_SQL}) j)
     SELECT genre, CAST(sum(sales_amount) AS BIGINT) AS sales_amount FROM g
     WHERE genre IN ('드라마', '액션') GROUP BY genre
 """
 
 NATION_SALES_MONTH_RANGE_SQL = f"""
     WITH months AS (SELECT month FROM ({MONTH_LIST_SQL}) ml WHERE month BETWEEN '2026-02' AND '2026-04')
-    SELECT {_NATION_GROUP} AS nation_group, CAST(sum(sales_amount) AS BIGINT) AS sales_amount
-    FROM ({_JOINED}) j WHERE month IN (SELECT month FROM months) GROUP BY 1
+    SELECT {NATION_GROUP_SQL} AS nation_group, CAST(sum(sales_amount) AS BIGINT) AS sales_amount
+    FROM ({JOINED_SQL}) j WHERE month IN (SELECT month FROM months) GROUP BY 1
 """
 
 KPIS_ALL_GENRES_SELECTED_SQL = _kpi_sql(f"""
     SELECT * FROM ({_DETAIL}) d
-    WHERE list_has_any({_GENRES}, (SELECT list(genre) FROM ({GENRE_LIST_SQL}) gl))
+    WHERE list_has_any({GENRES_SQL}, (SELECT list(genre) FROM ({GENRE_LIST_SQL}) gl))
 """)
 
 DETAIL_MONTHS_AND_GENRE_SQL = f"""
     SELECT month, movie_id, movie_name, screen_count, audience_count, sales_amount, main_nation, genre
     FROM ({_DETAIL}) d
     WHERE month IN ('2026-01', '2026-05', '2026-07')
-      AND len(list_filter({_GENRES}, lambda g: g IN ('코미디'))) > 0
+      AND len(list_filter({GENRES_SQL}, lambda g: g IN ('코미디'))) > 0
 """
 
 GENRE_SALES_MONTHS_SQL = f"""
-    WITH g AS (SELECT unnest({_GENRES}) AS genre, sales_amount FROM ({_JOINED}) j
+    WITH g AS (SELECT unnest({GENRES_SQL}) AS genre, sales_amount FROM ({JOINED_SQL}) j
                WHERE month IN ('2026-02', '2026-03'))
     SELECT genre, CAST(sum(sales_amount) AS BIGINT) AS sales_amount FROM g GROUP BY genre
 """
@@ -311,19 +311,19 @@ AUDIENCE_BY_PRODUCTION_YEAR_SQL = f"""
     SELECT production_year, CAST(sum(audience_count) AS BIGINT) AS audience_count,
            CAST(sum(sales_amount) AS BIGINT) AS sales_amount,
            CAST(count(DISTINCT movie_id) AS BIGINT) AS movie_count
-    FROM ({_JOINED}) j GROUP BY production_year
+    FROM ({JOINED_SQL}) j GROUP BY production_year
 """
 
 SALES_BY_DISTRIBUTOR_SQL = f"""
     SELECT d.distributor, CAST(sum(j.sales_amount) AS BIGINT) AS sales_amount,
            CAST(sum(j.audience_count) AS BIGINT) AS audience_count,
            CAST(count(DISTINCT j.movie_id) AS BIGINT) AS movie_count
-    FROM ({_JOINED}) j JOIN movie_distribution d ON j.movie_id = d.movie_id
+    FROM ({JOINED_SQL}) j JOIN movie_distribution d ON j.movie_id = d.movie_id
     GROUP BY d.distributor
 """
 
 DISTRIBUTOR_MONTHLY_SHARE_SQL = f"""
-    WITH j AS ({_JOINED}),
+    WITH j AS ({JOINED_SQL}),
     mt AS (SELECT month, sum(sales_amount) AS month_sales FROM j GROUP BY month),
     bd AS (SELECT j.month, d.distributor, sum(j.sales_amount) AS sales_amount
            FROM j JOIN movie_distribution d ON j.movie_id = d.movie_id GROUP BY j.month, d.distributor)
@@ -336,14 +336,14 @@ DISTRIBUTOR_MONTHLY_SHARE_SQL = f"""
 """
 
 GENRE_MONTHLY_AUDIENCE_SQL = f"""
-    WITH g AS (SELECT month, unnest({_GENRES}) AS genre, audience_count FROM ({_JOINED}) j)
+    WITH g AS (SELECT month, unnest({GENRES_SQL}) AS genre, audience_count FROM ({JOINED_SQL}) j)
     SELECT month, genre, CAST(sum(audience_count) AS BIGINT) AS audience_count FROM g
     GROUP BY month, genre
 """
 
 NATION_MONTHLY_SALES_SQL = f"""
-    SELECT month, {_NATION_GROUP} AS nation_group, CAST(sum(sales_amount) AS BIGINT) AS sales_amount
-    FROM ({_JOINED}) j GROUP BY 1, 2
+    SELECT month, {NATION_GROUP_SQL} AS nation_group, CAST(sum(sales_amount) AS BIGINT) AS sales_amount
+    FROM ({JOINED_SQL}) j GROUP BY 1, 2
 """
 
 RELEASE_COHORT_SALES_SQL = """

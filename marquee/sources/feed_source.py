@@ -7,6 +7,11 @@ is parsed here -- classification is a separate, repeatable job over the
 landed rows -- so a rerun task only refetches, and the landed table is the
 one record of what the service said.
 
+The feed can also be read as a Spark data source, by name and options:
+
+    spark.dataSource.register(DailyFeed)
+    spark.read.format("daily_feed").options(start="20260101", end="20260131", url="https://...", key="...").load()
+
 The request rate is a budget for the whole crawl: with ``n`` tasks each
 pauses ``n`` times the per-request pause, so the service sees the same rate
 as a single serial crawler. The service key travels in the request URL, so
@@ -29,6 +34,8 @@ import sys
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.types import StructType
 
 from marquee import schemas
 
@@ -91,6 +98,65 @@ class FolderTransport:
         return Response(200, body.rstrip("\n"), None)
 
 
+def _response_row(transport, crawl_id: int, day: str) -> tuple:
+    """One raw response as a row, with the service key scrubbed from its error text."""
+    r = transport.fetch(day)
+    key = getattr(transport, "key", None)
+    error = r.error.replace(key, "***") if r.error and key else r.error
+    return crawl_id, day, dt.datetime.now(), r.http_status, error, r.body
+
+
+@dataclass
+class DayGroup(InputPartition):
+    """Consecutive days that one task fetches."""
+
+    days: tuple[str, ...]
+
+
+class FeedReader(DataSourceReader):
+    def __init__(self, transport, start: dt.date, end: dt.date, crawl_id: int, tasks: int, pause_s: float):
+        self.transport, self.crawl_id, self.tasks, self.pause_s = transport, crawl_id, tasks, pause_s
+        self.days = [f"{start + dt.timedelta(i):%Y%m%d}" for i in range((end - start).days + 1)]
+
+    def partitions(self) -> list[DayGroup]:
+        size = max(1, -(-len(self.days) // self.tasks))
+        return [DayGroup(tuple(self.days[i:i + size])) for i in range(0, len(self.days), size)] or [DayGroup(())]
+
+    def read(self, partition: DayGroup) -> Iterator[tuple]:
+        for day in partition.days:
+            yield _response_row(self.transport, self.crawl_id, day)
+            time.sleep(self.pause_s * self.tasks)
+
+
+class DailyFeed(DataSource):
+    """The daily feed from ``start`` to ``end`` (``yyyyMMdd``, inclusive), one raw response for each day.
+
+    Days after yesterday are not asked for. Options: ``url`` and ``key`` of the service, or
+    ``folder`` with responses saved earlier (see ``FolderTransport``); ``crawl_id`` (0),
+    ``tasks`` (8 groups of consecutive days, fetched side by side) and ``pause`` (0.2 s
+    for each request of the whole crawl). Every read fetches anew, so land the result first.
+    """
+
+    @classmethod
+    def name(cls) -> str:
+        return "daily_feed"
+
+    def schema(self) -> StructType:
+        return schemas.FEED_RESPONSES
+
+    def transport(self):
+        if "folder" in self.options:
+            return FolderTransport(self.options["folder"])
+        return HttpTransport(self.options["url"], self.options["key"])
+
+    def reader(self, schema: StructType) -> FeedReader:
+        start, end = (dt.datetime.strptime(self.options[o], "%Y%m%d").date() for o in ("start", "end"))
+        if start > end:
+            raise ValueError(f"start {start} is after end {end}")
+        return FeedReader(self.transport(), start, min(end, dt.date.today() - dt.timedelta(1)), int(self.options.get("crawl_id", 0)),
+                          int(self.options.get("tasks", 8)), float(self.options.get("pause", 0.2)))
+
+
 def fetch_daily_feed(spark: SparkSession, days: DataFrame, transport, crawl_id: int,
                      pause_s: float = 0.2, tasks: int | None = None) -> DataFrame:
     """Raw responses for every ``target_date`` of ``days``, fetched in ``tasks`` parallel tasks."""
@@ -102,12 +168,7 @@ def fetch_daily_feed(spark: SparkSession, days: DataFrame, transport, crawl_id:
         for pdf in batches:
             rows = []
             for day in pdf["target_date"]:
-                r = transport.fetch(day)
-                error = r.error
-                key = getattr(transport, "key", None)
-                if error and key:
-                    error = error.replace(key, "***")
-                rows.append((crawl_id, day, dt.datetime.now(), r.http_status, error, r.body))
+                rows.append(_response_row(transport, crawl_id, day))
                 if per_task_pause:
                     time.sleep(per_task_pause)
             out = pd.DataFrame(rows, columns=cols)

@@ -40,6 +40,11 @@ def _norm(v):
     return v
 
 
+def _same(a, b) -> bool:
+    """Equal, or floats that differ in their last digits only."""
+    return a == b or (isinstance(a, float) and isinstance(b, float) and math.isclose(a, b, rel_tol=1e-13))
+
+
 def _key(row):
     return tuple((x is None, str(type(x).__name__), str(x)) for x in row)
 
@@ -53,4 +58,4 @@ def assert_matches(df, root: str, sql: str, ordered: bool = False) -> None:
         got, exp = sorted(got, key=_key), sorted(exp, key=_key)
     assert len(got) == len(exp), (len(got), len(exp))
     for g, e in zip(got, exp):
-        assert g == e, (g, e)
+        assert len(g) == len(e) and all(map(_same, g, e)), (g, e)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import pytest
 
 from marquee.operators import feed as OF
-from marquee.sources.feed_source import Response, fetch_daily_feed
+from marquee.sources.feed_source import DailyFeed, Response, fetch_daily_feed
 
 
 @dataclass(frozen=True)
@@ -47,6 +47,32 @@ def test_fetch_lands_one_row_per_day_and_scrubs_key(spark):
                       "20260104": "request_error", "20260105": "http_error"}
 
 
+class ScriptedFeed(DailyFeed):
+    """The feed with scripted answers instead of a service."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "scripted_feed"
+
+    def transport(self):
+        return ScriptedTransport()
+
+
+def test_feed_is_a_data_source(spark):
+    spark.dataSource.register(ScriptedFeed)
+    feed = spark.read.format("scripted_feed").options(start="20260101", end="20260105", crawl_id="7", tasks="2", pause="0").load()
+    assert feed.rdd.getNumPartitions() == 2
+    rows = {r.target_date: r for r in feed.collect()}
+    assert sorted(rows) == ["20260101", "20260102", "20260103", "20260104", "20260105"]
+    assert rows["20260101"].http_status == 200 and rows["20260102"].http_status is None and rows["20260101"].crawl_id == 7
+    assert "made-up-key" not in rows["20260104"].error
+    assert {r.status for r in OF.crawl_day_status(feed).collect()} == {"ok", "timeout", "http_error", "request_error"}
+    future = spark.read.format("scripted_feed").options(start="29990101", end="29990105", pause="0").load()
+    assert future.count() == 0
+    with pytest.raises(Exception, match="is after end"):
+        spark.read.format("scripted_feed").options(start="20260105", end="20260101").load().count()
+
+
 def test_month_predicates_cover_every_row_once():
     from marquee.sources.jdbc import month_predicates
 
