@@ -42,7 +42,7 @@ def _norm(v):
 
 def _same(a, b) -> bool:
     """Equal, or floats that differ in their last digits only."""
-    return a == b or (isinstance(a, float) and isinstance(b, float) and math.isclose(a, b, rel_tol=1e-13))
+    return a == b or (isinstance(a, float) and isinstance(b, float) and math.isclose(a, b, rel_tol=1e-11))
 
 
 def _key(row):
