@@ -31,7 +31,7 @@ from marquee.session import work_dir
 WORD = r"[A-Za-zÀ-ÿ]+"
 #: Letters are counted in so many classes, by code point. Merging letters only brings words closer.
 CLASSES = 32
-#: Words drawn to lay out the cells, cells for each length at most, and words in a block. They decide the load, not the result.
+#: Words drawn to lay out the cells (about), cells for each length at most, and words in a block. They decide the load, not the result.
 SAMPLE = 1 << 16
 MAX_CELLS = 1 << 10
 BLOCK_WORDS = 1 << 14
@@ -174,7 +174,8 @@ class Block:
 def _layout(words: DataFrame) -> dict[int, Node]:
     """A tree of cells for each length, from a sample of the words."""
     total = words.count()
-    drawn = words.select("word").orderBy(F.xxhash64("word")).limit(SAMPLE).toPandas()["word"]
+    one_in = F.lit(-(-total // SAMPLE) or 1)
+    drawn = words.where(F.pmod(F.xxhash64("word"), one_in) == 0).select("word").toPandas()["word"]
     per_word = total / max(len(drawn), 1) / BLOCK_WORDS
     return {int(length): grow(letter_counts(letters_of(own.tolist())), min(MAX_CELLS, 1 + int(len(own) * per_word)))
             for length, own in drawn.groupby(drawn.str.len())}
