@@ -137,11 +137,8 @@ def common_counts(a: np.ndarray, size_a: np.ndarray, b: np.ndarray, size_b: np.n
 
 def _across(labelled: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between components that share a bucket; ``labelled`` has bucket, node, component."""
-    # Two independent sums of 64-bit hashes tell sets of members apart.
-    hashes = [F.xxhash64(F.lit(seed), F.col("node")).cast("decimal(20,0)") for seed in range(2)]
-    parts = labelled.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("size"), *[F.sum(h).alias(f"sum{i}") for i, h in enumerate(hashes)])
-    split = (parts.groupBy("bucket").agg(F.count(F.lit(1)).alias("parts"), F.sum("size").alias("size"),
-                                         F.struct(F.sum("sum0"), F.sum("sum1")).alias("members"),
+    parts = labelled.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("node")).alias("members"))
+    split = (parts.groupBy("bucket").agg(F.count(F.lit(1)).alias("parts"), F.sum("size").alias("size"), F.bit_xor("members").alias("members"),
                                          F.max(F.struct("size", "component"))["component"].alias("main"))
              # The only pair of a bucket of two has been compared. Of buckets with the same members, one is enough.
              .where("parts > 1 and size > 2").groupBy("members", "size").agg(F.min(F.struct("bucket", "main")).alias("x")).select("x.*"))
