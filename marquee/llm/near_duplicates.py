@@ -12,10 +12,12 @@ reaches a threshold. Links are found in four steps.
    share a bucket.
 3. In every bucket, all nodes are compared with the one that shares most buckets. Copies
    of one text are connected this way with one comparison for each copy.
-4. Where a bucket still holds several components, the nodes outside its main component
-   are compared with all others, block by block: a block holds a limited number of
-   shingles, and the common shingles of all pairs of two blocks are one matrix product.
-   So any two nodes of a bucket are in one component or shown not to be linked.
+4. Where a bucket still holds several components, its nodes are grouped by their rarest
+   shingles: linked nodes share one of them, while pages made from one template differ
+   there. In each group, the nodes outside its main component are compared with the
+   others, block by block: a block holds a limited number of shingles, and the common
+   shingles of all pairs of two blocks are one matrix product. So any two nodes of a
+   bucket are in one component or shown not to be linked.
 
 All comparisons use the full sets. The only loss is a linked pair that shares no bucket,
 with a probability below ``MISSED``.
@@ -41,6 +43,8 @@ MISSED = 1e-5
 BLOCK_SHINGLES = 1 << 16
 _COLUMNS = 1 << 12
 _ROUND_SHIFT = 54
+#: Shingles are counted by so many of their first bits, to tell rare ones.
+_SLOT_BITS = 20
 
 
 def banding(percent: int) -> tuple[int, int]:
@@ -135,20 +139,67 @@ def common_counts(a: np.ndarray, size_a: np.ndarray, b: np.ndarray, size_b: np.n
     return total.astype(np.int64)
 
 
+def rare_first(sets: list[np.ndarray], levels: np.ndarray, percent: int) -> tuple[list[np.ndarray], list[int]]:
+    """The shingles of each set of which every linked set shares one, rarest first, and how many suffice for larger sets.
+
+    All sets are put in one order. Two linked sets of x >= y shingles have at least
+    ``percent * (x + y) / (100 + percent)`` in common, so the first shingles of both
+    must have one in common: as many as that number leaves out, and one more.
+    """
+    firsts, short = [], []
+    for s in sets:
+        n = len(s)
+        order = np.lexsort((s, levels[s.view(np.uint64) >> np.uint64(64 - _SLOT_BITS)]))
+        firsts.append(s[order[:n + 1 + -percent * n // 100]])
+        short.append(n + 1 + -2 * percent * n // (100 + percent))
+    return firsts, short
+
+
+def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """(node, shingle, short) for the rarest shingles of every set; ``short`` marks those that suffice for larger sets.
+
+    How common a shingle is, is counted by its first bits over all sets. The order is
+    exact for any counts; good ones keep the shingles of templates out.
+    """
+    counts = (sets.select(F.explode("shingles").alias("s")).groupBy(F.shiftrightunsigned("s", 64 - _SLOT_BITS).alias("slot"))
+              .agg(F.log2(F.count(F.lit(1))).cast("tinyint").alias("level")).toArrow())
+    levels = np.zeros(1 << _SLOT_BITS, np.int8)
+    levels[counts["slot"].to_numpy()] = counts["level"].to_numpy()
+
+    def pick(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            firsts, short = rare_first(list(batch), levels, percent)
+            yield pd.DataFrame({"firsts": pd.Series(firsts, dtype=object), "short": pd.Series(short, dtype="int64")})
+
+    picked = F.pandas_udf(pick, "firsts array<long>, short long")("shingles")
+    return (sets.select("node", picked.alias("x")).select("node", "x.short", F.posexplode("x.firsts").alias("place", "shingle"))
+            .select("node", "shingle", (F.col("place") < F.col("short")).alias("short")))
+
+
 def _across(labelled: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between components that share a bucket; ``labelled`` has bucket, node, component."""
-    parts = labelled.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("node")).alias("members"))
-    split = (parts.groupBy("bucket").agg(F.count(F.lit(1)).alias("parts"), F.sum("size").alias("size"), F.bit_xor("members").alias("members"),
-                                         F.max(F.struct("size", "component"))["component"].alias("main"))
-             # The only pair of a bucket of two has been compared. Of buckets with the same members, one is enough.
-             .where("parts > 1 and size > 2").groupBy("members", "size").agg(F.min(F.struct("bucket", "main")).alias("x")).select("x.*"))
-    rows = labelled.join(split, "bucket").join(sets, "node").withColumn("size", F.size("shingles"))
-    blocks = rows.groupBy("bucket").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"))
-    rows = rows.join(blocks, "bucket").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks"))).checkpoint()
+    # The only pair of a bucket of two has been compared.
+    split = (labelled.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("size > 2 and low < high"))
+    open_nodes = labelled.join(split, "bucket", "left_semi").select("node", "component").distinct()
+    rare = _rare_shingles(sets, percent).join(open_nodes, "node").checkpoint()
+    parts = rare.groupBy("shingle", "component").agg(
+        F.count(F.lit(1)).alias("size"), F.bool_or("short").alias("short"),
+        *[F.bit_xor(F.xxhash64("node", "short", F.lit(k))).alias(f"members{k}") for k in (0, 1)])
+    groups = (parts.groupBy("shingle").agg(F.count(F.lit(1)).alias("parts"), F.bool_or("short").alias("short"), F.bit_xor("members0").alias("members0"),
+                                           F.bit_xor("members1").alias("members1"), F.max(F.struct("size", "component"))["component"].alias("main"))
+              # Of shingles with the same sets, one is enough.
+              .where("parts > 1 and short").groupBy("members0", "members1").agg(F.min(F.struct("shingle", "main")).alias("x")).select("x.*"))
+    rows = rare.join(groups, "shingle").join(sets, "node").withColumn("size", F.size("shingles"))
+    blocks = rows.groupBy("shingle").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"))
+    rows = (rows.join(blocks, "shingle").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+            .withColumn("slices", F.ceil(F.sqrt("blocks"))).checkpoint())
 
     def in_blocks(some: DataFrame, side: str) -> DataFrame:
-        held = some.groupBy("bucket", "block").agg(F.collect_list(F.struct("node", "component", "size", "shingles")).alias("x"))
-        return held.select("bucket", *[F.col(f"x.{c}").alias(f"{c}_{side}") for c in ("node", "component", "size")],
+        held = some.groupBy("shingle", "meets_all", "block", "slices").agg(F.collect_list(F.struct("node", "component", "size", "shingles")).alias("x"))
+        # All blocks of one side meet those of the other in as many tasks as there are slices.
+        part = F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)) if side == "a" else F.pmod("block", "slices")
+        return held.select("shingle", "meets_all", part.alias("slice"), *[F.col(f"x.{c}").alias(f"{c}_{side}") for c in ("node", "component", "size")],
                            F.flatten("x.shingles").alias(f"shingles_{side}"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -159,7 +210,10 @@ def _across(labelled: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 i, j = np.nonzero(linked & (r.component_a[:, None] != r.component_b[None, :]))
                 yield pd.DataFrame({"a": r.node_a[i], "b": r.node_b[j]})
 
-    return (in_blocks(rows.where("component <> main"), "a").join(in_blocks(rows, "b"), "bucket").drop("bucket")
+    # One of two sets has the shingle among those that suffice, so the others need not meet each other.
+    outside = rows.where("component <> main").withColumn("meets_all", F.col("short"))
+    others = rows.withColumn("meets_all", F.explode(F.when(F.col("short"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))))
+    return (in_blocks(outside, "a").join(in_blocks(others, "b"), ["shingle", "meets_all", "slice"]).drop("shingle", "meets_all", "slice")
             .mapInPandas(compare, "a long, b long"))
 
 

@@ -136,6 +136,35 @@ def test_near_duplicates_match_all_pairs(spark):
     assert near_duplicates.near_duplicates(documents(spark, texts).where("false")).count() == 0
 
 
+def test_near_duplicates_among_pages_of_one_template(spark):
+    rng = random.Random(8)
+    template = [f"t{i}" for i in range(120)]
+    texts = []
+    for i in range(250):
+        words = list(template)
+        for k in range(rng.choice([1, 2, 3, 4, 5])):
+            words[rng.randrange(len(words))] = f"own{i}x{k}"
+        texts.append(" ".join(words))
+    _, label = brute_components(texts, 3, 85)
+    assert 2 < len(set(label)) < 250
+    got = dict(near_duplicates.near_duplicates(documents(spark, texts), 3, 85).select("doc_id", "component_id").collect())
+    assert [got[i] for i in range(len(texts))] == label
+
+
+def test_linked_sets_share_a_rare_shingle():
+    rng = np.random.default_rng(2)
+    pool = rng.integers(-2**62, 2**62, 60)
+    sets = [np.sort(rng.permutation(pool)[:rng.integers(1, 60)]) for _ in range(400)]
+    for percent in (80, 85, 100):
+        firsts, short = near_duplicates.rare_first(sets, rng.integers(0, 5, 1 << 20).astype(np.int8), percent)
+        for i, a in enumerate(sets):
+            for j, b in enumerate(sets[:i]):
+                common = len(np.intersect1d(a, b))
+                if 100 * common >= percent * (len(a) + len(b) - common):
+                    small, large = (i, j) if len(a) <= len(b) else (j, i)
+                    assert np.isin(firsts[small][:short[small]], firsts[large]).any()
+
+
 def test_sketches_estimate_similarity_and_fill_every_bin():
     rng = np.random.default_rng(3)
     pool = rng.integers(0, 2**63, 900).astype(np.uint64)
