@@ -14,7 +14,8 @@ reaches a threshold. Links are found in four steps.
    of one text are connected this way with one comparison for each copy.
 4. Where a bucket still holds several components, its nodes are grouped by their rarest
    shingles: linked nodes share one of them, while pages made from one template differ
-   there. In each group, the nodes outside its main component are compared with the
+   there. Small groups list their pairs of different components, each pair once. In
+   large ones, the nodes outside the main component are compared with the
    others, block by block: a block holds a limited number of shingles, and the common
    shingles of all pairs of two blocks are one matrix product. So any two nodes of a
    bucket are in one component or shown not to be linked.
@@ -45,6 +46,8 @@ _COLUMNS = 1 << 12
 _ROUND_SHIFT = 54
 #: Shingles are counted by so many of their first bits, to tell rare ones.
 _SLOT_BITS = 20
+#: Up to this size, a group's candidates are listed as pairs of ids; in larger ones, blocks of sets meet.
+_LISTED = 64
 
 
 def banding(percent: int) -> tuple[int, int]:
@@ -156,7 +159,7 @@ def rare_first(sets: list[np.ndarray], levels: np.ndarray, percent: int) -> tupl
 
 
 def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
-    """(node, shingle, short) for the rarest shingles of every set; ``short`` marks those that suffice for larger sets.
+    """(node, n, shingle, short) for the rarest shingles of every set of ``n``; ``short`` marks those that suffice for larger sets.
 
     How common a shingle is, is counted by its first bits over all sets. The order is
     exact for any counts; good ones keep the shingles of templates out.
@@ -172,8 +175,9 @@ def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
             yield pd.DataFrame({"firsts": pd.Series(firsts, dtype=object), "short": pd.Series(short, dtype="int64")})
 
     picked = F.pandas_udf(pick, "firsts array<long>, short long")("shingles")
-    return (sets.select("node", picked.alias("x")).select("node", "x.short", F.posexplode("x.firsts").alias("place", "shingle"))
-            .select("node", "shingle", (F.col("place") < F.col("short")).alias("short")))
+    return (sets.select("node", F.size("shingles").alias("n"), picked.alias("x"))
+            .select("node", "n", "x.short", F.posexplode("x.firsts").alias("place", "shingle"))
+            .select("node", "n", "shingle", (F.col("place") < F.col("short")).alias("short")))
 
 
 def _across(labelled: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -187,10 +191,19 @@ def _across(labelled: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         F.count(F.lit(1)).alias("size"), F.bool_or("short").alias("short"),
         *[F.bit_xor(F.xxhash64("node", "short", F.lit(k))).alias(f"members{k}") for k in (0, 1)])
     groups = (parts.groupBy("shingle").agg(F.count(F.lit(1)).alias("parts"), F.bool_or("short").alias("short"), F.bit_xor("members0").alias("members0"),
-                                           F.bit_xor("members1").alias("members1"), F.max(F.struct("size", "component"))["component"].alias("main"))
-              # Of shingles with the same sets, one is enough.
-              .where("parts > 1 and short").groupBy("members0", "members1").agg(F.min(F.struct("shingle", "main")).alias("x")).select("x.*"))
-    rows = rare.join(groups, "shingle").join(sets, "node").withColumn("size", F.size("shingles"))
+                                           F.bit_xor("members1").alias("members1"), F.max(F.struct("size", "component"))["component"].alias("main"),
+                                           F.sum("size").alias("size"))
+              .where("parts > 1 and short").checkpoint())
+    listed = rare.join(groups.where(F.col("size") <= _LISTED).select("shingle"), "shingle")
+    a, b = (listed.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "component", "short")]) for side in "ab")
+    pairs = (a.join(b, "shingle").where("node_a < node_b and component_a <> component_b and (short_a or short_b)")
+             .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+             .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
+
+    # Of large groups with the same sets, one is enough.
+    large = (groups.where(F.col("size") > _LISTED).groupBy("members0", "members1")
+             .agg(F.min(F.struct("shingle", "main")).alias("x")).select("x.*"))
+    rows = rare.drop("n").join(large, "shingle").join(sets, "node").withColumn("size", F.size("shingles"))
     blocks = rows.groupBy("shingle").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"))
     rows = (rows.join(blocks, "shingle").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
             .withColumn("slices", F.ceil(F.sqrt("blocks"))).checkpoint())
@@ -213,8 +226,8 @@ def _across(labelled: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     # One of two sets has the shingle among those that suffice, so the others need not meet each other.
     outside = rows.where("component <> main").withColumn("meets_all", F.col("short"))
     others = rows.withColumn("meets_all", F.explode(F.when(F.col("short"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))))
-    return (in_blocks(outside, "a").join(in_blocks(others, "b"), ["shingle", "meets_all", "slice"]).drop("shingle", "meets_all", "slice")
-            .mapInPandas(compare, "a long, b long"))
+    met = in_blocks(outside, "a").join(in_blocks(others, "b"), ["shingle", "meets_all", "slice"]).drop("shingle", "meets_all", "slice")
+    return _confirmed(pairs, sets, percent).union(met.mapInPandas(compare, "a long, b long"))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
