@@ -129,15 +129,14 @@ def read_records(spark: SparkSession, path: str, with_block: bool = True) -> Dat
 def assemble_captures(records: DataFrame) -> DataFrame:
     """One nested row for each response or revisit: ``response``, ``request`` and ``metadata``.
 
-    Requests and metadata are joined through the record that they are concurrent to; a
-    capture without one has null there. If several name the same response, the one with the
-    smallest record id is taken. Repeated records count once.
+    Requests and metadata meet the record that they are concurrent to in one shuffle, so the
+    archives are read once. A capture without one has null there. If several name the same
+    response, the one with the smallest record id is taken. Repeated records count once.
     """
-    def side(kind: str) -> DataFrame:
-        of_kind = records.where(F.col("record_type") == kind)
-        return of_kind.groupBy(F.col("concurrent_to").alias("of")).agg(
-            F.min(F.struct(*[c for c in records.columns if c != "concurrent_to"])).alias(kind))
-
-    captures = (records.where(F.col("record_type").isin("response", "revisit"))
-                .select(F.struct(*records.columns).alias("response"), F.col("record_id").alias("of")).dropDuplicates(["of"]))
-    return captures.join(side("request"), "of", "left").join(side("metadata"), "of", "left").drop("of")
+    answers = F.col("record_type").isin("response", "revisit")
+    record = F.struct(*[c for c in records.columns if c != "concurrent_to"])
+    captures = records.where(answers | F.col("record_type").isin("request", "metadata")).groupBy(
+        F.when(answers, F.col("record_id")).otherwise(F.col("concurrent_to")).alias("of")).agg(
+        F.min(F.when(answers, record)).alias("response"),
+        *[F.min(F.when(F.col("record_type") == kind, record)).alias(kind) for kind in ("request", "metadata")])
+    return captures.where("response is not null").drop("of")

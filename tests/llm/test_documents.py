@@ -230,8 +230,35 @@ def test_licence_notices_in_all_wordings(spark):
     assert {r["doc_id"]: r["family"] for r in got} == dict(enumerate(families))
 
 
+def test_licence_notices_in_wordings_of_their_own(spark):
+    # Notices made up for the test; none of the wordings is among the trained ones.
+    notices = {
+        "// SPDX-License-Identifier: MIT": "MIT", "SPDX-License-Identifier: Apache-2.0": "Apache-2.0",
+        "Everything in this folder may be used under the Apache License,\nVersion 2.0, a copy of which is enclosed.": "Apache-2.0",
+        "# This library is free software; you can redistribute it under the\n# terms of the GNU General Public License as published.": "GPL",
+        "All photos on this page are licensed under CC BY-SA 4.0.": "CC-BY-SA",
+        "SPDX-License-Identifier: BSL-1.0": "unknown", "Distributed under the Boost Software License, Version 1.0.": "unknown",
+        "Made available under the terms of the Eclipse Public License 2.0.": "unknown",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.": "unknown",
+        "Use of the product is governed by the vendor's software license agreement.": "unknown"}
+    prose = ["Her license to drive a bus was renewed in May.", "The public may visit the source of the river.", "The court granted him permission to leave.",
+             "A copy of the letter was distributed among the members of the club.", "This version of the story is free of errors."]
+    rng = random.Random(3)
+    prose += [" ".join(rng.choices("the a public driver work of under went home and city was free this is to in".split(), k=30)) for _ in range(200)]
+    got = license_scan.scan(documents(spark, [*notices, *prose])).collect()
+    assert {r["doc_id"]: r["family"] for r in got} == dict(enumerate(notices.values()))
+    assert len(got) == len(notices) and all(0.5 <= r["probability"] <= 1 for r in got)
+
+
+def test_sharpness_is_that_of_the_best_likelihood(spark):
+    # Scores that are three times too sure: of those 95% sure (odds of e to the 3), only 73% (odds of e) are right.
+    rows = [(0.0 if i < 73 else 1.0, 1.0, [3.0, 0.0]) for i in range(100)]
+    by = license_scan._sharpness(spark.createDataFrame(rows, "label double, weight double, scores array<double>"))
+    assert by == min(license_scan.SHARPNESS, key=lambda b: abs(b - 3))
+
+
 def test_licence_evidence_may_be_spread_over_many_words(spark):
-    names = [license_scan.UNKNOWN, *license_scan.NOTICES]
+    names = ["ordinary text", *license_scan.NAMES]
 
     def weights(family, weight):
         return [weight if n == family else 0.0 for n in names]
