@@ -8,8 +8,9 @@ there. Only blocks where it reaches the threshold are searched, from pivot to pi
 Retrieved items are confirmed by the shingles that the document shares with the item's
 question and answer.
 
-The index is split into shards of limited size. Each shard goes to all tasks, and every
-document is held against every shard.
+The index is split into shards of limited size. They are built and sent to all tasks one
+after the other; every document is held against every shard. So no process holds more
+than one shard, however large the benchmark.
 """
 
 from __future__ import annotations
@@ -20,11 +21,12 @@ from operator import itemgetter
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.core.broadcast import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.words import Texts, buffers, shingles
-from marquee.session import work_dir
+from marquee.session import run_dir, work_dir
 
 #: Items are indexed in parts of about this many words, so that a part fits into a passage.
 PART_WORDS = 48
@@ -154,8 +156,8 @@ def _terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     yield pd.DataFrame({"item_key": key, "part": part, "term": term.view(np.int64), "times": times, "size": len(own)})
 
 
-def build_indexes(items: DataFrame) -> list[Index]:
-    """Index ``items``, with ``item_id``, ``question`` and ``answer``, in shards of limited size.
+def build_indexes(items: DataFrame) -> Iterator[Index]:
+    """Index ``items``, with ``item_id``, ``question`` and ``answer``, in shards of limited size, each built when it is asked for.
 
     Null and empty fields have no words. An item without words matches nothing. Rows
     that are repeated, or share an id, are indexed once for each different text.
@@ -177,14 +179,22 @@ def build_indexes(items: DataFrame) -> list[Index]:
     shard = F.pmod("item_key", F.lit(shards))
     scored = weighted.join(own, ["item_key", "part"]).select(
         "item_key", "part", "term", (F.col("weight") / F.col("own")).alias("score")).checkpoint()
-    return [Index(scored.where(shard == i).toPandas(), items.where(shard == i).toPandas()) for i in range(shards)]
+    for i in range(shards):
+        yield Index(scored.where(shard == i).toPandas(), items.where(shard == i).toPandas())
 
 
-def find_items(text: Column, indexes: list[Index]) -> Column:
-    """Array of the benchmark items found in a text, with score and overlaps; empty for a null text."""
-    kind = "array<struct<item_id long, score double, question_overlap double, answer_overlap double>>"
+def find_items(documents: DataFrame, items: DataFrame) -> DataFrame:
+    """One row for each row of ``documents`` (``doc_id``, ``text``) and item found in it.
 
-    def of_shard(sent) -> Column:
+    Columns: ``doc_id``, ``item_id``, ``score``, ``question_overlap`` and ``answer_overlap`` (null
+    for a part without words). Both ids can have any type. Nothing is found in a null or
+    empty text. Repeated documents give repeated rows.
+    """
+    spark = documents.sparkSession
+    folder = run_dir(spark, "benchmark-items")
+    match = f"item_id {items.schema['item_id'].dataType.simpleString()}, score double, question_overlap double, answer_overlap double"
+
+    def search(sent: Broadcast) -> Column:
         def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             index = sent.value
             for batch in batches:
@@ -196,7 +206,11 @@ def find_items(text: Column, indexes: list[Index]) -> Column:
                     found += here
                 yield pd.Series(found, dtype=object)
 
-        return F.pandas_udf(run, kind)(text.cast("binary"))
+        return F.pandas_udf(run, f"array<struct<{match.replace(' ', ':').replace(',:', ',')}>>")(F.col("text").cast("binary"))
 
-    context = SparkSession.active().sparkContext
-    return F.concat(*[of_shard(context.broadcast(index)) for index in indexes])
+    for number, index in enumerate(build_indexes(items)):
+        sent = spark.sparkContext.broadcast(index)
+        (documents.select("doc_id", F.explode(search(sent)).alias("match")).select("doc_id", "match.*")
+         .write.parquet(f"{folder}/shard={number}"))
+        sent.destroy()
+    return spark.read.parquet(folder).drop("shard")

@@ -71,15 +71,13 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
 
 
-def _index(spark: SparkSession, root: str) -> list[decontamination.Index]:
-    items = _table(spark, root, "benchmark").select("item_id", F.col("text").alias("question"), F.lit("").alias("answer"))
-    return decontamination.build_indexes(items)
+def _benchmark(spark: SparkSession, root: str) -> DataFrame:
+    return _table(spark, root, "benchmark").select("item_id", F.col("text").alias("question"), F.lit("").alias("answer"))
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Benchmark items found in documents, one row for each document and item."""
-    found = decontamination.find_items(F.col("text"), _index(spark, root))
-    return _table(spark, root, "documents").select("doc_id", F.explode(found).alias("match")).select("doc_id", "match.*")
+    return decontamination.find_items(_table(spark, root, "documents"), _benchmark(spark, root))
 
 
 def duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -146,7 +144,7 @@ def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the documents that pass the quality rules of their language."""
+    """Keep the documents that pass the quality rules of their language. Null and empty texts fail them."""
     work_dir(spark)
     stats = docs.select("doc_id", F.col("lang").alias("stratum"), text_statistics(F.col("text")).alias("stats")).checkpoint()
     cutoffs = _cutoffs(stats, _table(spark, root, "labels"))
@@ -157,14 +155,23 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each near-duplicate group: 80% common shingles of five words."""
+    """Keep one document of each near-duplicate group: 80% common shingles of five words.
+
+    A document is known by its id: rows that share one are kept or dropped together, and
+    rows with a null id are kept.
+    """
     dropped = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the documents that hold no benchmark item."""
-    return docs.where(F.size(decontamination.find_items(F.col("text"), _index(spark, root))) == 0)
+    """Keep the documents that hold no benchmark item, those with null texts among them.
+
+    Texts are known by their digest, so ids may be null or repeated.
+    """
+    digest = F.md5(F.col("text").cast("binary")).alias("doc_id")
+    found = decontamination.find_items(docs.select(digest, "text"), _benchmark(spark, root)).select("doc_id").distinct()
+    return docs.select(digest, F.struct("*").alias("document")).join(found, "doc_id", "left_anti").select("document.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -181,11 +183,58 @@ def test_benchmark_items_are_found_once_and_clean_texts_are_not(spark):
     items = spark.createDataFrame([(i, q, None) for i, q in enumerate(questions)] * 2, "item_id long, question string, answer string")
     noise = [" ".join(rng.choices(words, k=500)) for _ in range(20)]
     texts = [noise[0] + "\n" + questions[0].upper() + " " + noise[1], questions[1] + " " + questions[1], LONG + " " + questions[2], None, "", *noise]
-    found = decontamination.find_items(F.col("text"), decontamination.build_indexes(items))
-    got = documents(spark, texts).select("doc_id", F.explode(found).alias("m")).select("doc_id", "m.item_id").collect()
+    got = decontamination.find_items(documents(spark, texts), items).select("doc_id", "item_id").collect()
     assert sorted(map(tuple, got)) == [(0, 0), (1, 1), (2, 2)]
-    none = decontamination.find_items(F.col("text"), decontamination.build_indexes(items.where("false")))
-    assert documents(spark, texts).select(F.size(none).alias("n")).agg(F.max("n")).first()[0] == 0
+    assert decontamination.find_items(documents(spark, texts), items.where("false")).count() == 0
+    assert decontamination.find_items(documents(spark, texts).where("false"), items).count() == 0
+
+
+def exhaustive_matches(texts, items):
+    """(text, item) for every item with a passage of enough BM25 score and enough common shingles, all pairs tried."""
+    d = decontamination
+    parts = []
+    for item, question in enumerate(items):
+        words = question.split()
+        parts += [(item, Counter(map(str, own)), len(own)) for own in np.array_split(words, max(1, round(len(words) / d.PART_WORDS)))]
+    found_in = Counter(w for _, own, _ in parts for w in own)
+    mean = sum(size for *_, size in parts) / len(parts)
+
+    def weight(word, times, size):
+        rarity = math.log1p((len(parts) - found_in[word] + 0.5) / (found_in[word] + 0.5))
+        return rarity * times * (d.K1 + 1) / (times + d.K1 * (1 - d.B + d.B * size / mean))
+
+    weights = [(item, {w: weight(w, n, size) for w, n in own.items()}) for item, own, size in parts]
+
+    def windows(words):
+        return {tuple(words[i:i + d.SHINGLE]) for i in range(len(words) - d.SHINGLE + 1)}
+
+    for i, text in enumerate(texts):
+        words = text.split()
+        passages = [set(words[max(0, at - d.STRIDE):at + d.STRIDE]) for at in range(0, len(words) + d.STRIDE, d.STRIDE)]
+        for item in {item for item, own in weights for p in passages
+                     if sum(w for word, w in own.items() if word in p) >= d.MIN_SCORE * sum(own.values())}:
+            wanted = windows(items[item].split())
+            if len(wanted & windows(words)) >= d.MIN_OVERLAP * len(wanted):
+                yield i, item
+
+
+def test_benchmark_items_in_several_shards_match_an_exhaustive_search(spark, monkeypatch):
+    rng = random.Random(12)
+    vocabulary = [f"v{i}" for i in range(300)]
+    questions = [" ".join(rng.choices(vocabulary, k=rng.randrange(8, 120))) for _ in range(60)]
+    texts = []
+    for _ in range(150):
+        words = rng.choices(vocabulary, k=rng.randrange(1, 300))
+        leaked = rng.choice(questions).split()
+        for _ in range(rng.randrange(0, 1 + len(leaked) // 10)):
+            leaked[rng.randrange(len(leaked))] = "changed"
+        texts.append(" ".join(words + leaked[:rng.choice([len(leaked), rng.randrange(len(leaked))])] + words[:40]))
+    monkeypatch.setattr(decontamination, "SHARD_POSTINGS", 1000)
+    items = spark.createDataFrame([(f"item {i}", q, None) for i, q in enumerate(questions)], "item_id string, question string, answer string")
+    assert len(list(decontamination.build_indexes(items))) > 3
+    got = decontamination.find_items(documents(spark, texts), items).select("doc_id", "item_id").collect()
+    expected = {(i, f"item {item}") for i, item in exhaustive_matches(texts, questions)}
+    assert 50 < len(expected) < 150 and sorted(map(tuple, got)) == sorted(expected)
 
 
 def base_spans(text):
