@@ -102,7 +102,7 @@ ORDINARY = ["The driver lost his license after the accident.", "This work is und
             "The common agreement was signed by both sides.", "An Apache helicopter was released to the museum.", "The commission attributed the loss to creative accounting.",
             "Copies of the report were distributed to the public.", "The work was made available to all members.", "The project is under way."]
 #: A line of some length that breaks off within a sentence goes on in the next line, behind a comment sign.
-_WRAPPED = r"(?<=[^\r\n]{20}[^\r\n.!?:;])\r?\n[ \t]*(?:#+|\*+|//+|--+|;+)?[ \t]*(?=\S)"
+_WRAPPED = r"\n(?<=[^\r\n]{20}[^\r\n.!?:;]\r?\n)[ \t]*(?:#+|\*+|//+|--+|;+)?[ \t]*(?=\S)"
 
 
 def _grams(text: Column) -> Column:
@@ -191,8 +191,13 @@ def scan(documents: DataFrame, weights: DataFrame | None = None) -> DataFrame:
     known = weights.where("gram is not null")
     # No family can score more than the best weight of every gram and the best weight of no gram.
     best_weights = {r["gram"]: max(r["families"]) for r in table if r["gram"] is not None and max(r["families"]) > 0}
-    weight_of = F.create_map(*[F.lit(x) for pair in best_weights.items() for x in pair])
-    at_most = F.aggregate(F.filter("grams", lambda g: g.isin(*best_weights)), F.lit(0.0), lambda a, g: a + weight_of[g])
+    # Weights are rounded up, so that a gram is looked up in a few sets.
+    steps = {w: [g for g, x in best_weights.items() if math.ceil(x) == w] for w in sorted({math.ceil(x) for x in best_weights.values()})}
+
+    def weight_of(gram: Column) -> Column:
+        return F.coalesce(*[F.when(gram.isin(*grams), float(w)) for w, grams in steps.items()], F.lit(0.0))
+
+    at_most = F.aggregate(F.filter("grams", lambda g: g.isin(*best_weights)), F.lit(0.0), lambda a, g: a + weight_of(g))
     # All families together must reach the weight of ordinary text.
     rows = paragraphs(documents).where(at_most + max(bias[1:]) > -math.log(len(NAMES)) - 1e-6)
     found = rows.select("doc_id", "paragraph", F.xxhash64("grams").alias("line"), "grams", F.explode("grams").alias("gram"))
