@@ -191,11 +191,13 @@ def scan(documents: DataFrame, weights: DataFrame | None = None) -> DataFrame:
     known = weights.where("gram is not null")
     # No family can score more than the best weight of every gram and the best weight of no gram.
     best_weights = {r["gram"]: max(r["families"]) for r in table if r["gram"] is not None and max(r["families"]) > 0}
-    # Weights are rounded up, so that a gram is looked up in a few sets.
-    steps = {w: [g for g, x in best_weights.items() if math.ceil(x) == w] for w in sorted({math.ceil(x) for x in best_weights.values()})}
+    # Weights are rounded up by a quarter at most, so that a gram is looked up in a few sets.
+    steps: dict[int, list[str]] = {}
+    for gram, weight in best_weights.items():
+        steps.setdefault(math.ceil(math.log(weight, 1.25)), []).append(gram)
 
     def weight_of(gram: Column) -> Column:
-        return F.coalesce(*[F.when(gram.isin(*grams), float(w)) for w, grams in steps.items()], F.lit(0.0))
+        return F.coalesce(*[F.when(gram.isin(*grams), 1.25 ** step) for step, grams in steps.items()], F.lit(0.0))
 
     at_most = F.aggregate(F.filter("grams", lambda g: g.isin(*best_weights)), F.lit(0.0), lambda a, g: a + weight_of(g))
     # All families together must reach the weight of ordinary text.
