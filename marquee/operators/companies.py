@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,20 +43,34 @@ def company_directory(distribution: DataFrame, production: DataFrame, sales: Dat
     return spellings.join(totals, "company_key").select("company_key", "spellings", "distributed", "produced", "sales_amount")
 
 
+def common_sets(members: DataFrame, least: int) -> DataFrame:
+    """``items``, ``freq``: each set of items that at least ``least`` groups have in common, in order.
+
+    ``members`` has one row for each ``group`` and ``item``. Sets grow by one item at a
+    time: two common sets of a group that differ only in their last item make the next
+    one. So every step is a join and a count by set, and no task holds all groups or sets.
+    """
+    # A group is a struct, so that rows without one are a group as well.
+    held = members.select(F.struct("group").alias("group"), F.array("item").alias("items")).distinct()
+    found = None
+    while True:
+        counts = held.groupBy("items").agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= least).checkpoint()
+        found = counts if found is None else found.union(counts)
+        if counts.isEmpty():
+            return found
+        size = F.size("items")
+        common = held.join(counts, "items").select(F.struct("group", F.slice("items", F.lit(1), size - 1).alias("start")).alias("key"), F.element_at("items", -1).alias("last")).checkpoint()
+        longer = common.join(common.withColumnRenamed("last", "next"), "key").where("last < next")
+        held = longer.select("key.group", F.concat("key.start", F.array("last", "next")).alias("items"))
+
+
 def company_partnerships(distribution: DataFrame, production: DataFrame, min_movies: int = MIN_MOVIES) -> DataFrame:
     """Sets of companies and a further one that work on at least ``min_movies`` common movies.
 
-    ``confidence`` is the share of the set's movies that also have the partner. Frequent
-    sets are found by FP-growth.
+    ``confidence`` is the share of the set's movies that also have the partner.
     """
-    baskets = company_movies(distribution, production).groupBy("movie_id").agg(F.collect_set("company_key").alias("items")).select("items").checkpoint()
-    total = baskets.count()
-    schema = "companies string, partner string, movies bigint, confidence double"
-    if not total:
-        return baskets.sparkSession.createDataFrame([], schema)
-    # Half a movie below the limit, so that rounding cannot lift it.
-    model = FPGrowth(minSupport=(min_movies - 0.5) / total, minConfidence=0.0).fit(baskets)
-    sets = model.freqItemsets.select(F.array_join(F.array_sort("items"), ",").alias("companies"), F.array_sort("items").alias("items"), "freq").checkpoint()
-    larger = sets.where(F.size("items") > 1).select("freq", "items", F.explode("items").alias("partner")).select(
-        F.array_join(F.array_remove("items", F.col("partner")), ",").alias("companies"), "partner", F.col("freq").alias("movies"))
-    return larger.join(sets.select("companies", "freq"), "companies").select("companies", "partner", "movies", (F.col("movies") / F.col("freq")).alias("confidence"))
+    movies = company_movies(distribution, production).select(F.col("movie_id").alias("group"), F.col("company_key").alias("item"))
+    sets = common_sets(movies, min_movies)
+    larger = sets.where(F.size("items") > 1).select(F.col("freq").alias("movies"), "items", F.explode("items").alias("partner")).select(
+        F.array_remove("items", F.col("partner")).alias("items"), "partner", "movies")
+    return larger.join(sets, "items").select(F.array_join("items", ",").alias("companies"), "partner", "movies", (F.col("movies") / F.col("freq")).alias("confidence"))

@@ -132,3 +132,13 @@ def test_partnerships_match_all_sets(spark):
     got = companies.company_partnerships(distribution, production).collect()
     assert len(got) == len(expected) and {(r["companies"], r["partner"]): (r["movies"], r["confidence"]) for r in got} == expected
     assert companies.company_partnerships(distribution.where("false"), production.where("false")).count() == 0
+
+
+def test_common_sets_grow_within_groups(spark):
+    # Made-up groups: two share four items, a third has many items that are common only one by one; the group of rows without one counts.
+    wide = [f"w{i:02}" for i in range(40)]
+    groups = {"a": "pqrs", "b": "pqrst", None: "pt", "wide": wide} | {w: [w] for w in wide}
+    members = spark.createDataFrame([(g, i) for g, items in groups.items() for i in items] + [("a", "p")], "group string, item string")
+    got = companies.common_sets(members, 2)
+    expected = {some: 2 for size in range(1, 5) for some in combinations("pqrs", size)} | {("t",): 2, ("p", "t"): 2, ("p",): 3} | {(w,): 2 for w in wide}
+    assert {tuple(r["items"]): r["freq"] for r in got.collect()} == expected and got.count() == len(expected)
