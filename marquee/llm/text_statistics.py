@@ -83,4 +83,5 @@ def text_statistics(text: Column) -> Column:
     - ``n_lines``: lines with a word
     """
     kind = ", ".join(f"{name} long" for name in COUNTS)
-    return F.pandas_udf(_statistics, kind)(text.cast("binary"))
+    # Else Spark may count once more, in a second Python process of each task, to filter by a count.
+    return F.pandas_udf(_statistics, kind).asNondeterministic()(text.cast("binary"))

@@ -44,6 +44,12 @@ def test_text_statistics_match_plain_python(spark):
     assert [r["s"]["n_words"] for r in null] == [0, 60_000]
 
 
+def test_filtering_by_counts_does_not_count_again(spark):
+    few = documents(spark, ["one two", "three"]).select("text", text_statistics(F.col("text")).alias("s")).where("s.n_words > 1")
+    assert few._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert [r["text"] for r in few.collect()] == ["one two"]
+
+
 def test_binomial_tail_is_exact():
     assert quality_rules.binomial_tail(0, 10, 0.1) == pytest.approx(0.9 ** 10)
     assert quality_rules.binomial_tail(1, 100, 0.05) == pytest.approx(0.95 ** 100 + 100 * 0.05 * 0.95 ** 99)
