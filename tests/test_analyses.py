@@ -50,6 +50,34 @@ def test_close_titles_match_all_pairs(spark):
     assert len(expected) > 50 and len(got) == len(expected) and set(map(tuple, got)) == expected
 
 
+def test_close_long_titles_match_all_pairs(spark):
+    # Made-up titles around the length up to which titles have marks, each with altered copies.
+    rng = random.Random(2)
+    letters = "가나다라마바사아자차🎬abcdefghi"
+    left = {"".join(rng.choice(letters) for _ in range(rng.choice([15, 17, 20, 23, 24, 25, 26, 30, 36, 60]))) for _ in range(40)}
+    right = set()
+    for title in sorted(left):
+        for edits in (1, len(title) // 4, len(title) // 3, len(title) // 3 + 1, len(title) // 2):
+            altered = list(title)
+            for _ in range(edits):
+                at = rng.randrange(len(altered))
+                altered[at:at + 1] = rng.choice([[], [rng.choice(letters)], [altered[at], rng.choice(letters)]])
+            right.add("".join(altered))
+    frames = [spark.createDataFrame([(w,) for w in sorted(side)], "title_key string") for side in (left, right)]
+    expected = {(a, b, distance(a, b)) for a in left for b in right if 3 * distance(a, b) <= max(len(a), len(b))}
+    got = titles.close_titles(*frames).collect()
+    assert len(expected) > 100 and len(got) == len(expected) and set(map(tuple, got)) == expected
+
+
+def test_few_titles_are_compared(spark):
+    # Made-up titles that all share a pair of characters but are hardly ever close.
+    rng = random.Random(3)
+    letters = [chr(ord("가") + 28 * i) for i in range(80)]
+    sides = [{"".join(rng.choices(letters, k=6)) + "가나" for _ in range(1500)} for _ in range(2)]
+    frames = [spark.createDataFrame([(w,) for w in sorted(side)], "title_key string") for side in sides]
+    assert titles._marked_candidates(*frames).distinct().count() < 1500
+
+
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
 def test_suggestions_are_the_closest_titles(spark, sf):
     root = sf_dir(sf)
