Sales trend breaks: take median slopes by a window (sales_trend_breaks)

Symptom: sales_trend_breaks spills to disk on large sales tables.
Evidence: On 11.3 million sales rows (6 cores, 2 GB of memory, 48 shuffle partitions) the last stage spilled 949 MB. Grouping all pairs of months for a median falls back to sorting them as soon as a task has more than a few movies.
Fix: The join already leaves the pairs of a movie together, so a window takes their median movie by movie. Each row also meets itself in that join and goes on from there, which saves the second join with the sales.
Effect: at 1 GB of input CPU 440 -> 326 s, shuffle 0.48 -> 0.48 GB, spill 0.31 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 29 -> 16 s, peak JVM execution memory of a task 371 -> 235 MB; at 6 GB of input CPU 1435 -> 1048 s, shuffle 2.86 -> 2.86 GB, spill 3.56 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 31 -> 21 s, peak JVM execution memory of a task 371 -> 302 MB; with hot keys, at 1 GB of input CPU 422 -> 331 s, shuffle 0.48 -> 0.48 GB, spill 0.31 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 30 -> 19 s, peak JVM execution memory of a task 371 -> 235 MB.

@@ -25,11 +25,14 @@ def sales_trend_breaks(sales: DataFrame) -> DataFrame:
         F.ln("sales_amount").alias("y"), "month", "sales_amount")
     # A movie has one row for each calendar month at most, so all its rows fit one task.
     own = Window.partitionBy("movie_id")
-    rows = rows.withColumn("months", F.count(F.lit(1)).over(own)).where(F.col("months") >= MIN_MONTHS)
-    earlier = rows.select("movie_id", F.col("t").alias("t0"), F.col("y").alias("y0"))
-    slopes = (rows.join(earlier, "movie_id").where("t0 < t").groupBy("movie_id")
-              .agg(F.median((F.col("y") - F.col("y0")) / (F.col("t") - F.col("t0"))).alias("slope")))
-    lines = rows.join(slopes, "movie_id").withColumn("level", F.median(F.col("y") - F.col("slope") * F.col("t")).over(own))
+    rows = (rows.withColumn("n", F.row_number().over(own.orderBy("t")))
+            .withColumn("months", F.count(F.lit(1)).over(own)).where(F.col("months") >= MIN_MONTHS))
+    earlier = rows.select("movie_id", F.col("n").alias("n0"), F.col("t").alias("t0"), F.col("y").alias("y0"))
+    # The join leaves a movie's pairs together, so a window takes them movie by movie; grouping would sort the pairs of all movies.
+    # Each row also meets itself: that pair has no slope and stands for the row from then on.
+    slope = F.when(F.col("t0") < F.col("t"), (F.col("y") - F.col("y0")) / (F.col("t") - F.col("t0")))
+    lines = rows.join(earlier, "movie_id").where("n0 <= n").withColumn("slope", F.median(slope).over(own)).where("n0 = n")
+    lines = lines.withColumn("level", F.median(F.col("y") - F.col("slope") * F.col("t")).over(own))
     lines = lines.withColumn("line", F.col("level") + F.col("slope") * F.col("t"))
     lines = lines.withColumn("spread", F.median(F.abs(F.col("y") - F.col("line"))).over(own)).where(F.col("spread") >= MIN_SPREAD)
     return (lines.select("movie_id", "month", "sales_amount", F.exp("line").alias("expected_sales"),

@@ -5,16 +5,19 @@ from __future__ import annotations
 import datetime as dt
 import random
 from itertools import combinations
+from math import exp, log
+from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.operators import companies, summaries, titles
+from marquee.operators import companies, summaries, titles, trends
 from marquee.plans import analyses as P
 from marquee.plans import reports
 from marquee.sources.tables import read_table
 from tests.conftest import sf_dir
 from tests.oracle import assert_matches, duckdb_rows
+from tests.test_plans import physical
 
 CASES = [
     (P.sales_title_audit, P.SALES_TITLE_AUDIT_SQL),
@@ -170,3 +173,29 @@ def test_common_sets_grow_within_groups(spark):
     got = companies.common_sets(members, 2)
     expected = {some: 2 for size in range(1, 5) for some in combinations("pqrs", size)} | {("t",): 2, ("p", "t"): 2, ("p",): 3} | {(w,): 2 for w in wide}
     assert {tuple(r["items"]): r["freq"] for r in got.collect()} == expected and got.count() == len(expected)
+
+
+def test_trend_breaks_with_repeated_and_odd_rows(spark):
+    # Made-up sales: movies with breaks, one with every row twice, one with a single month, rows without a movie or a valid month.
+    rng = random.Random(4)
+    rows = [(movie, f"20{20 + t // 12}-{t % 12 + 1:02}", round(10**6 * 0.8**t * rng.uniform(0.9, 1.1)) * (40 if t == 5 else 1)) for movie in "abcd" for t in range(rng.randrange(8, 20))]
+    rows += [r for r in rows if r[0] == "b"] + [("same", "2021-01", n) for n in range(1, 9)] + [("few", f"2021-0{m}", m) for m in range(1, 5)]
+    odd = [(None, m, n) for _, m, n in rows if _ == "a"] + [("a", None, 5), ("a", "2021-13", 5), ("a", "2021-01", 0), ("a", "2021-02", None)]
+    expected = []
+    for movie in "abcd":
+        points = [(12 * int(m[:4]) + int(m[5:]), log(n), m, n) for x, m, n in rows if x == movie]
+        slope = median((b[1] - a[1]) / (b[0] - a[0]) for a in points for b in points if a[0] < b[0])
+        level = median(y - slope * t for t, y, _, _ in points)
+        spread = median(abs(y - level - slope * t) for t, y, _, _ in points)
+        found = [(movie, m, n, exp(level + slope * t), 0.6745 * (y - level - slope * t) / spread) for t, y, m, n in points]
+        expected += [r for r in found if abs(r[-1]) > 3.5]
+    got = trends.sales_trend_breaks(spark.createDataFrame(rows + odd, "movie_id string, month string, sales_amount long")).collect()
+    assert len([r for r in expected if r[0] == "b"]) >= 2 and len(got) == len(expected)
+    for a, b in zip(sorted(map(tuple, got)), sorted(expected), strict=True):
+        assert a[:3] == b[:3] and a[3:] == pytest.approx(b[3:])
+
+
+def test_trend_breaks_do_not_sort_pairs(spark):
+    # Grouping for a median falls back to sorting its input, here all pairs of months, as soon as a task has many movies.
+    plan = physical(P.sales_trend_breaks(spark, sf_dir("sf0.001")))
+    assert "ObjectHashAggregate" not in plan and "SortAggregate" not in plan, plan
