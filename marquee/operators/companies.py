Company partnerships: drop rare sets by their hashes (company_partnerships)

Symptom: company_partnerships shuffles many times what it reads.
Evidence: On 612,000 rows (about 0.01 GB) it wrote and read 96 MB. Each step computed the held sets twice, with their shuffles, sent whole sets just to count them, and sent both sides of a self-join. Nearly all sets of two companies occur in one movie only.
Fix: Count sets by their hashes and drop those that are too rare; count the remaining ones exactly at the end. Keep the sets of a movie that differ only in the last company in one row, so that longer sets come from that row and need no join.
Effect: at 1 GB of input CPU 499 -> 357 s, shuffle 1.10 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.06 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 235 -> 69 MB; at 6 GB of input CPU 1575 -> 1036 s, shuffle 6.60 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.38 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 772 -> 310 MB; with hot keys, at 1 GB of input CPU 465 -> 408 s, shuffle 1.10 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.06 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 235 -> 69 MB.

@@ -50,18 +50,20 @@ def common_sets(members: DataFrame, least: int) -> DataFrame:
     time: two common sets of a group that differ only in their last item make the next
     one. So every step is a join and a count by set, and no task holds all groups or sets.
     """
-    # A group is a struct, so that rows without one are a group as well.
-    held = members.select(F.struct("group").alias("group"), F.array("item").alias("items")).distinct()
-    found = None
+    held = members.select("group", F.array("item").alias("items"))
+    found = held.select("items").where("false")
     while True:
-        counts = held.groupBy("items").agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= least).checkpoint()
-        found = counts if found is None else found.union(counts)
-        if counts.isEmpty():
-            return found
-        size = F.size("items")
-        common = held.join(counts, "items").select(F.struct("group", F.slice("items", F.lit(1), size - 1).alias("start")).alias("key"), F.element_at("items", -1).alias("last")).checkpoint()
-        longer = common.join(common.withColumnRenamed("last", "next"), "key").where("last < next")
-        held = longer.select("key.group", F.concat("key.start", F.array("last", "next")).alias("items"))
+        # Most sets are in one group only, and their hashes are enough to drop them. The count at the end is exact.
+        likely = held.groupBy(F.xxhash64("items").alias("hash")).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least).select("hash").checkpoint()
+        if likely.isEmpty():
+            return found.groupBy("items").agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= least).checkpoint()
+        start = F.slice("items", F.lit(1), F.size("items") - 1).alias("start")
+        common = (held.join(likely, F.xxhash64("items") == F.col("hash"), "left_semi").groupBy("group", start)
+                  .agg(F.array_sort(F.collect_set(F.element_at("items", -1))).alias("ends")).checkpoint())
+        found = found.union(common.select(F.explode("ends").alias("end"), "start").select(F.concat("start", F.array("end"))))
+        held = (common.select("group", "start", "ends", F.posexplode("ends").alias("at", "end"))
+                .select("group", "start", "end", F.explode(F.slice("ends", F.col("at") + 2, F.size("ends"))).alias("next"))
+                .select("group", F.concat("start", F.array("end", "next")).alias("items")))
 
 
 def company_partnerships(distribution: DataFrame, production: DataFrame, min_movies: int = MIN_MOVIES) -> DataFrame:

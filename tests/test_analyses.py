@@ -175,6 +175,17 @@ def test_common_sets_grow_within_groups(spark):
     assert {tuple(r["items"]): r["freq"] for r in got.collect()} == expected and got.count() == len(expected)
 
 
+def test_common_sets_count_hashes_in_one_shuffle(spark, monkeypatch):
+    # Made-up groups; "z" comes twice in its only group, so it is not common.
+    members = spark.createDataFrame([(g, i) for g in "abc" for i in "pqr"] + [("a", "z"), ("a", "z"), ("b", "y")], "group string, item string")
+    plans, checkpoint = [], type(members).checkpoint
+    monkeypatch.setattr(type(members), "checkpoint", lambda df, *args: plans.append((df.columns, physical(df))) or checkpoint(df, *args))
+    got = {tuple(r["items"]): r["freq"] for r in companies.common_sets(members, 2).collect()}
+    assert got == {some: 3 for size in (1, 2, 3) for some in combinations("pqr", size)}
+    counts = [plan for columns, plan in plans if columns == ["hash"]]
+    assert len(counts) == 4 and all(plan.count("Exchange hashpartitioning(") == 1 for plan in counts)
+
+
 def test_trend_breaks_with_repeated_and_odd_rows(spark):
     # Made-up sales: movies with breaks, one with every row twice, one with a single month, rows without a movie or a valid month.
     rng = random.Random(4)
