@@ -81,6 +81,19 @@ def test_few_titles_are_compared(spark):
     assert titles._marked_candidates(*frames).distinct().count() < 1500
 
 
+def test_marks_with_one_hash_do_not_matter(spark, monkeypatch):
+    # Made-up titles; every mark gets one of three hashes, so most titles meet by chance.
+    marked = titles._marked
+    monkeypatch.setattr(titles, "_marked", lambda *args: marked(*args).withColumn("mark", F.pmod("mark", F.lit(3))))
+    frames = [spark.createDataFrame([(w,) for w in side], "title_key string") for side in (["가나다라", "abcdef", "xyz"], ["가나다마", "abcdeg", "qrstuv", "x"])]
+    assert {tuple(r) for r in titles.close_titles(*frames).collect()} == {("가나다라", "가나다마", 1), ("abcdef", "abcdeg", 1)}
+
+
+def test_marks_are_short_hashes(spark):
+    keys, rarity = spark.createDataFrame([("가나다라",)], "title_key string"), spark.createDataFrame([("가", 9.0)], "character string, bits double")
+    assert titles._marked(keys, rarity).schema["mark"].dataType.typeName() == "integer"
+
+
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
 def test_suggestions_are_the_closest_titles(spark, sf):
     root = sf_dir(sf)
